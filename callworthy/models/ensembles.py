@@ -1,0 +1,139 @@
+"""Random forests and gradient-boosted trees, grown by MLlib over all rows and kept as node tables."""
+
+from dataclasses import dataclass, replace
+from typing import ClassVar, Self
+
+import numpy as np
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from callworthy.campaign import PROBABILITY, SEED
+from callworthy.functions.measures import sigmoid
+from callworthy.models.base import TrainingSet, mllib_rows
+from callworthy.models.trees import TreeEnsemble
+from callworthy.runtime import checkpoint, scratch_folder
+
+# MLlib numbers a tree's nodes with 32-bit integers, so this is what "no limit on depth" comes to.
+DEEPEST_TREE = 30
+
+
+@dataclass(frozen=True)
+class TreeModel:
+    trees: TreeEnsemble
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        return cls(TreeEnsemble.from_table(spark.read.parquet(f"{folder}/trees")))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        self.trees.to_table(spark).write.parquet(f"{folder}/trees")
+
+
+class ForestModel(TreeModel):
+    """Trees whose leaves hold probabilities, which are averaged."""
+
+    def score(self, inputs: DataFrame, key: str, output: str = PROBABILITY) -> DataFrame:
+        mean = F.least(F.col(output) / len(self.trees.roots), F.lit(1.0))
+        return self.trees.with_output(inputs, output).withColumn(output, mean)
+
+
+class BoostedModel(TreeModel):
+    """Trees whose leaves hold log-odds, which are summed."""
+
+    def score(self, inputs: DataFrame, key: str, output: str = PROBABILITY) -> DataFrame:
+        return self.trees.with_output(inputs, output).withColumn(output, sigmoid(F.col(output)))
+
+
+@dataclass(frozen=True)
+class ForestLearner:
+    """A class-balanced random forest on bootstrap samples. A ``max_depth`` of None sets no limit."""
+
+    name: ClassVar[str] = "random_forest"
+    needs_scaling: ClassVar[bool] = False
+
+    n_trees: int = 300
+    max_depth: int | None = 12
+    min_split_rows: int = 2
+    min_leaf_rows: int = 1
+    slots_per_split: str = "sqrt"
+    seed: int = SEED
+
+    @property
+    def depth(self) -> int:
+        return DEEPEST_TREE if self.max_depth is None else self.max_depth
+
+    def fit(self, train: TrainingSet) -> ForestModel:
+        # On a 0/1 label, variance picks the same splits as Gini impurity. MLlib's classifier would also
+        # merge sibling leaves that vote alike, and so lose the probabilities that ranking depends on.
+        forest = RandomForestRegressor(
+            weightCol="weight",
+            numTrees=self.n_trees,
+            maxDepth=self.depth,
+            minInstancesPerNode=self.min_leaf_rows,
+            featureSubsetStrategy=self.slots_per_split,
+            seed=self.seed,
+        ).fit(mllib_rows(train.rows, train.design.unscaled, train.counts.balanced_weight()))
+        return self.cut_from(ForestModel(_node_table(forest, train)))
+
+    def cut_from(self, larger: ForestModel) -> ForestModel:
+        """This forest out of one that was grown alike, but with more trees or looser limits on growth."""
+        return ForestModel(larger.trees.first(self.n_trees).pruned(self.depth, self.min_split_rows))
+
+
+@dataclass(frozen=True)
+class BoostingLearner:
+    """Gradient-boosted trees under log loss, with positives weighted up to balance the classes."""
+
+    name: ClassVar[str] = "boosted_trees"
+    needs_scaling: ClassVar[bool] = False
+
+    n_rounds: int = 300
+    max_depth: int = 6
+    learning_rate: float = 0.05
+    row_share: float = 0.8
+    slot_share: float = 0.8
+    min_child_weight: int = 1
+    seed: int = SEED
+
+    def fit(self, train: TrainingSet) -> BoostedModel:
+        counts = train.counts
+        boosted = GBTClassifier(
+            weightCol="weight",
+            maxIter=self.n_rounds,
+            maxDepth=self.max_depth,
+            stepSize=self.learning_rate,
+            subsamplingRate=self.row_share,
+            featureSubsetStrategy=str(float(self.slot_share)),
+            minWeightFractionPerNode=min(self.min_child_weight / (2 * counts.negatives), 0.49),
+            seed=self.seed,
+        ).fit(checkpoint(mllib_rows(train.rows, train.design.unscaled, counts.boosting_weight())))
+        # MLlib's margin is half the log-odds.
+        return BoostedModel(_node_table(boosted, train).scaled(2.0))
+
+    def cut_from(self, longer: BoostedModel) -> BoostedModel:
+        """This model out of one that was boosted alike, but for longer."""
+        return BoostedModel(longer.trees.first(self.n_rounds))
+
+
+def _node_table(model: RandomForestRegressionModel | GBTClassificationModel, train: TrainingSet) -> TreeEnsemble:
+    """An MLlib ensemble's nodes, by way of its saved form, which is the only public view of them."""
+    folder = f"{scratch_folder(train.spark)}/model"
+    model.save(folder)
+    nodes = train.spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+    table = nodes.select(
+        F.col("treeID").alias("tree_id"),
+        F.col("id").alias("node_no"),
+        (F.col("leftChild") < 0).alias("is_leaf"),
+        F.get(F.lit(train.design.slots), F.col("split.featureIndex")).alias("slot"),
+        F.zeroifnull(F.get("split.leftCategoriesOrThreshold", 0)).alias("split_at"),
+        F.lit(False).alias("missing_left"),
+        F.col("leftChild").alias("left_node"),
+        F.col("rightChild").alias("right_node"),
+        (F.col("prediction") * F.lit(np.array(model.treeWeights))[F.col("treeID")]).alias("leaf_value"),
+        F.col("rawCount").alias("cover"),
+    )
+    trees = TreeEnsemble.from_table(table)
+    # MLlib sends a value that equals the threshold to the left.
+    return replace(trees, split_at=np.nextafter(trees.split_at, np.inf))
