@@ -1,8 +1,17 @@
-"""Numbers as SQL text. Large expressions parse far faster as one string than they build column by column."""
+"""Constants and sums as text. A large expression parses far faster than it builds column by column."""
 
+import json
 import math
 from collections.abc import Iterable, Sequence
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def constant(value: list | dict, data_type: str) -> Column:
+    """An array or map literal of any size. Spark folds the parsing away while it plans the query."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
 
 def sql_double(number: float) -> str:
     """A literal that Spark reads back as exactly this double; a bare ``0.1`` would be a decimal."""

@@ -5,7 +5,6 @@ from dataclasses import asdict, dataclass, replace
 from functools import cached_property
 from typing import ClassVar, Protocol, Self
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,9 +22,10 @@ KEY = "client_index"
 MAX_INDICATORS = 2_000
 
 ROWS_PER_SHARD = 500_000
-# Iterative fits pay for every task in every pass, so small tables get only as many shards as they repay.
+# Iterative fits pay for every task in every pass, so a small table gets only as many shards as it repays.
 SMALL_SHARD_ROWS = 10_000
-SMALL_TABLE_SHARDS = range(2, 9)
+FEWEST_SHARDS = 2
+MOST_SMALL_SHARDS = 8
 
 
 class OneClassError(ValueError):
@@ -87,10 +87,9 @@ class TrainingSet:
         counts = ClassCounts.of(train)
         _require_both_classes(counts)
         n_rows = sum(counts)
-        few = min(max(math.ceil(n_rows / SMALL_SHARD_ROWS), SMALL_TABLE_SHARDS[0]), SMALL_TABLE_SHARDS[-1])
-        n_shards = max(few, math.ceil(n_rows / ROWS_PER_SHARD))
-        folded = stratified_folds(train.select(KEY, "y", *MODEL_INPUTS), KEY, n_folds)
-        rows = checkpoint(folded.repartition(n_shards, KEY).sortWithinPartitions(F.xxhash64(KEY), KEY))
+        n_small_shards = min(math.ceil(n_rows / SMALL_SHARD_ROWS), MOST_SMALL_SHARDS)
+        n_shards = max(FEWEST_SHARDS, n_small_shards, math.ceil(n_rows / ROWS_PER_SHARD))
+        rows = checkpoint(deal(stratified_folds(train.select(KEY, "y", *MODEL_INPUTS), KEY, n_folds), n_shards))
         fold_counts = {
             fold: ClassCounts(*(len(range(fold, size, n_folds)) for size in counts)) for fold in range(n_folds)
         }
@@ -121,10 +120,9 @@ class TrainingSet:
         return self.rows.where(F.col("fold") == fold)
 
 
-def mllib_rows(rows: DataFrame, slots: Column, weight: Column) -> DataFrame:
-    """Rows as MLlib's estimators expect them."""
-    label = F.col("y").cast("double").alias("label")
-    return rows.select(label, weight.alias("weight"), array_to_vector(slots).alias("features"))
+def deal(rows: DataFrame, n_shards: int) -> DataFrame:
+    """Shuffle rows into shards, in an order that their keys decide."""
+    return rows.repartition(n_shards, KEY).sortWithinPartitions(F.xxhash64(KEY), KEY)
 
 
 class Model(Protocol):

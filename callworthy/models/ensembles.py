@@ -5,13 +5,14 @@ from typing import ClassVar, Self
 
 import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callworthy.campaign import PROBABILITY, SEED
 from callworthy.functions.measures import sigmoid
-from callworthy.models.base import TrainingSet, mllib_rows
+from callworthy.models.base import MOST_SMALL_SHARDS, TrainingSet, deal
 from callworthy.models.trees import TreeEnsemble
 from callworthy.runtime import checkpoint, scratch_folder
 
@@ -65,6 +66,8 @@ class ForestLearner:
         return DEEPEST_TREE if self.max_depth is None else self.max_depth
 
     def fit(self, train: TrainingSet) -> ForestModel:
+        # A pass works on all trees at once, which repays every core even on a small table.
+        rows = deal(train.rows, MOST_SMALL_SHARDS) if train.n_shards < MOST_SMALL_SHARDS else train.rows
         # On a 0/1 label, variance picks the same splits as Gini impurity. MLlib's classifier would also
         # merge sibling leaves that vote alike, and so lose the probabilities that ranking depends on.
         forest = RandomForestRegressor(
@@ -73,8 +76,9 @@ class ForestLearner:
             maxDepth=self.depth,
             minInstancesPerNode=self.min_leaf_rows,
             featureSubsetStrategy=self.slots_per_split,
+            cacheNodeIds=True,
             seed=self.seed,
-        ).fit(mllib_rows(train.rows, train.design.unscaled, train.counts.balanced_weight()))
+        ).fit(_for_mllib(rows, train.design.unscaled, train.counts.balanced_weight()))
         return self.cut_from(ForestModel(_node_table(forest, train)))
 
     def cut_from(self, larger: ForestModel) -> ForestModel:
@@ -108,7 +112,7 @@ class BoostingLearner:
             featureSubsetStrategy=str(float(self.slot_share)),
             minWeightFractionPerNode=min(self.min_child_weight / (2 * counts.negatives), 0.49),
             seed=self.seed,
-        ).fit(checkpoint(mllib_rows(train.rows, train.design.unscaled, counts.boosting_weight())))
+        ).fit(checkpoint(_for_mllib(train.rows, train.design.unscaled, counts.boosting_weight())))
         # MLlib's margin is half the log-odds.
         return BoostedModel(_node_table(boosted, train).scaled(2.0))
 
@@ -117,6 +121,11 @@ class BoostingLearner:
         return BoostedModel(longer.trees.first(self.n_rounds))
 
 
+def _for_mllib(rows: DataFrame, slots: Column, weight: Column) -> DataFrame:
+    label = F.col("y").cast("double").alias("label")
+    return rows.select(label, weight.alias("weight"), array_to_vector(slots).alias("features"))
+
+
 def _node_table(model: RandomForestRegressionModel | GBTClassificationModel, train: TrainingSet) -> TreeEnsemble:
     """An MLlib ensemble's nodes, by way of its saved form, which is the only public view of them."""
     folder = f"{scratch_folder(train.spark)}/model"

@@ -29,10 +29,13 @@ class ClassCounts(NamedTuple):
     def of(cls, rows: DataFrame) -> Self:
         return cls(*rows.selectExpr("count_if(y = 0)", "count_if(y = 1)").first())
 
+    def balance(self) -> list[float]:
+        """The weights of a negative and of a positive under which each class makes up half of the rows."""
+        return [sum(self) / (2 * max(size, 1)) for size in self]
+
     def balanced_weight(self) -> Column:
-        """Weights under which each class makes up half of the rows."""
-        own_class = F.when(F.col("y") == 1, self.positives).otherwise(self.negatives)
-        return (self.negatives + self.positives) / (2.0 * own_class)
+        negative, positive = self.balance()
+        return F.when(F.col("y") == 1, positive).otherwise(negative)
 
     def boosting_weight(self) -> Column:
         """Weights that leave negatives at 1 and lift positives to the same total."""

@@ -4,12 +4,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from callworthy.runtime import checkpoint
 
+TINY_ROWS = 1_000
+TINY_ROW_BYTES = 16 * 2**10
 BROADCAST_BYTES = 64 * 2**20
 ROWS_PER_SALT = 2_000_000
 MAX_SALTED_KEYS = 1_000_000
@@ -20,11 +22,19 @@ _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 def row_bytes(rows: DataFrame) -> Column:
     """A generous estimate of each row's size in memory."""
-    size = F.lit(_BYTES_PER_FIELD * len(rows.columns)).cast("bigint")
-    for field in rows.schema:
-        if isinstance(field.dataType, _VARIABLE_WIDTH):
-            size += F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
-    return size
+    lengths = [
+        f"coalesce(octet_length(CAST(`{field.name}` AS string)), 0)"
+        for field in rows.schema
+        if isinstance(field.dataType, _VARIABLE_WIDTH)
+    ]
+    return F.expr(" + ".join([f"{_BYTES_PER_FIELD * len(rows.columns)}L", *lengths]))
+
+
+def fetch_if_tiny(rows: DataFrame) -> list[Row] | None:
+    """All rows if they are few and short enough to become literals, else None. Fetches a bounded amount."""
+    short_rows = rows.select(F.when(row_bytes(rows) <= TINY_ROW_BYTES, F.struct("*")))
+    fetched = [row[0] for row in short_rows.take(TINY_ROWS + 1)]
+    return fetched if len(fetched) <= TINY_ROWS and None not in fetched else None
 
 
 @dataclass(frozen=True)

@@ -14,10 +14,10 @@ class InvalidKeyError(ValueError):
 
 def require_primary_key(rows: DataFrame, key: str) -> DataFrame:
     """Return ``rows`` unchanged, or fail with an example of a null or repeated key."""
-    counts = rows.groupBy(key).agg(F.count("*").alias("n"))
-    offender = counts.where(F.col(key).isNull() | (F.col("n") > 1)).first()
+    counts = rows.groupBy(F.col(key).alias("value")).agg(F.count("*").alias("n"))
+    offender = counts.where("value IS NULL OR n > 1").first()
     if offender is not None:
-        raise InvalidKeyError(f"{key} is no primary key: the value {offender[key]} is in {offender.n} rows.")
+        raise InvalidKeyError(f"{key} is no primary key: the value {offender.value} is in {offender.n} rows.")
     return rows
 
 

@@ -1,13 +1,15 @@
 """Numbers learned per category: each month's conversion rate, and how common a job, education or month is."""
 
 from collections.abc import Iterable
+from statistics import fmean
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callworthy.campaign import LOOKUP_SOURCES, SEASONAL_PRIOR
-from callworthy.operators.joins import SideTable, row_bytes
+from callworthy.functions.literals import constant
+from callworthy.operators.joins import SideTable, fetch_if_tiny
 from callworthy.operators.reshape import long_categories
 from callworthy.runtime import checkpoint
 
@@ -15,20 +17,25 @@ from callworthy.runtime import checkpoint
 class Lookups:
     """A table ``(lookup_name, category, lookup_value)`` that turns categories into model inputs.
 
-    Free-text categories can make it grow with the data, so it stays a DataFrame and is measured before it
-    is broadcast. A null or unseen category gets frequency 0 and the plain mean of the monthly rates.
+    A tiny table is compiled into the query. Free-text categories can make it grow with the data, and
+    then it is joined. A null or unseen category gets frequency 0 and the plain mean of the monthly rates.
     """
 
     def __init__(self, table: DataFrame):
-        prior = F.when(F.col("lookup_name") == SEASONAL_PRIOR, F.col("lookup_value"))
-        known = F.when(F.col("lookup_name").isin(*LOOKUP_SOURCES), F.col("lookup_name"))
-        n_bytes, mean_prior, names = table.agg(
-            F.sum(row_bytes(table)), F.avg(prior), F.collect_set(known)
-        ).first()
         self.table = table
-        self.names = frozenset(names)
-        self._side = SideTable(table, n_bytes or 0)
-        self._mean_prior = mean_prior
+        entries = fetch_if_tiny(table)
+        if entries is None:
+            self._maps, self._side = None, SideTable.measure(table)
+            known = table.where(F.col("lookup_name").isin(*LOOKUP_SOURCES))
+            means = dict(known.groupBy("lookup_name").avg("lookup_value").collect())
+        else:
+            self._maps = {}
+            # A map literal is searched from the front, so the commonest categories go first.
+            for entry in sorted(entries, key=lambda entry: -entry.lookup_value):
+                self._maps.setdefault(entry.lookup_name, {})[entry.category] = entry.lookup_value
+            means = {name: fmean(values.values()) for name, values in self._maps.items()}
+        self.names = frozenset(means)
+        self._mean_prior = means.get(SEASONAL_PRIOR)
 
     @classmethod
     def fit(cls, train: DataFrame, names: Iterable[str] = tuple(LOOKUP_SOURCES)) -> Self:
@@ -39,11 +46,12 @@ class Lookups:
             .groupBy(F.col("column_name").alias("lookup_name"), "category")
             .agg(F.count("*").alias("n"), F.avg("y").alias("rate"))
         )
-        one_total_per_lookup = counts.groupBy("lookup_name").agg(F.sum("n").alias("total"))
-        is_prior = F.col("lookup_name") == SEASONAL_PRIOR
-        value = F.when(is_prior, F.col("rate")).otherwise(F.col("n") / F.col("total"))
-        fitted = counts.join(F.broadcast(one_total_per_lookup), "lookup_name")
-        return cls(checkpoint(fitted.select("lookup_name", "category", value.alias("lookup_value"))))
+        value = F.col("rate")
+        if sources.keys() != {SEASONAL_PRIOR}:
+            totals = constant(dict(counts.groupBy("lookup_name").sum("n").collect()), "map<string, bigint>")
+            share = F.col("n") / totals[F.col("lookup_name")]
+            value = F.when(F.col("lookup_name") == SEASONAL_PRIOR, value).otherwise(share)
+        return cls(counts.select("lookup_name", "category", value.alias("lookup_value")))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
@@ -54,13 +62,14 @@ class Lookups:
 
     def apply(self, rows: DataFrame, names: Iterable[str] = tuple(LOOKUP_SOURCES)) -> DataFrame:
         """Add one column per named lookup."""
+        looked_up = {}
         for name in names:
             source = LOOKUP_SOURCES[name]
-            entries = self._side.part(
-                F.col("lookup_name") == name,
-                F.col("category").alias(source),
-                F.col("lookup_value").alias(name),
-            )
-            unseen = F.lit(self._mean_prior if name == SEASONAL_PRIOR else 0.0).cast("double")
-            rows = entries.attach(rows, [source], "left").withColumn(name, F.coalesce(name, unseen))
-        return rows
+            if self._maps is None:
+                columns = F.col("category").alias(source), F.col("lookup_value").alias(name)
+                rows = self._side.part(F.col("lookup_name") == name, *columns).attach(rows, [source], "left")
+                found = F.col(name)
+            else:
+                found = F.try_element_at(constant(self._maps.get(name, {}), "map<string, double>"), source)
+            looked_up[name] = F.coalesce(found, F.lit(self._mean_prior if name == SEASONAL_PRIOR else 0.0))
+        return rows.withColumns(looked_up)

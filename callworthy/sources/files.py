@@ -24,6 +24,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, target = resolve(spark, path)
+    system.mkdirs(target)
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     system, target = resolve(spark, pattern)
     return [status.getPath().toString() for status in system.globStatus(target) or ()]

@@ -52,7 +52,8 @@ def _typed(name: str, kind: str) -> str:
     text = f"_fields.{field}"
     if kind == "string":
         # Read as text, 12 and "12" look alike. Only such rare values are parsed again to tell them apart.
-        is_string = f"schema_of_variant(from_json(body, '{field} variant').{field}) = 'STRING'"
+        variant = f"from_json(body, '{field} variant').{field}"
+        is_string = f"schema_of_variant({variant}) = 'STRING' AND string({variant}) = {text}"
         return f"CASE WHEN {text} NOT RLIKE r'{_MAYBE_NOT_A_STRING}' THEN {text} WHEN {is_string} THEN {text} END"
     number = f"try_cast({text} AS double)"
     value = f"try_cast({number} AS {kind})"

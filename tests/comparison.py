@@ -1,5 +1,7 @@
 """Comparing result tables as unordered sets of rows, and running SQL over a folder of input tables."""
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -41,3 +43,9 @@ def _in_order(table: pa.Table) -> pa.Table:
     keys = {name: table[name] for name in table.column_names if name not in doubles}
     keys |= {name: pc.round(table[name], 7) for name in doubles}
     return table.take(pc.sort_indices(pa.table(keys), [(name, "ascending") for name in keys]))
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
