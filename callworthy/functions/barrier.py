@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 
 def computed_once(expression: Column) -> Column:
-    """The same value, as a column that later filters refer to instead of repeating.
+    """The same value, as a column whose origin the optimiser does not look into.
 
     Spark pushes a filter below a projection by copying the projected expressions into it, which would
-    parse a line again for every field that the filter tests. It does not push one through a generator.
+    parse a line again for every field that the filter tests. It also derives constraints from them, whose
+    number can double with each aliased input of a model's formula. It does neither through a generator.
     """
     return F.explode(F.array(expression))

@@ -80,7 +80,6 @@ class TrainingSet:
     rows: DataFrame
     design: Design
     fold_counts: dict[int, ClassCounts]
-    n_shards: int
 
     @classmethod
     def of(cls, train: DataFrame, n_folds: int = N_FOLDS) -> Self:
@@ -89,11 +88,12 @@ class TrainingSet:
         n_rows = sum(counts)
         n_small_shards = min(math.ceil(n_rows / SMALL_SHARD_ROWS), MOST_SMALL_SHARDS)
         n_shards = max(FEWEST_SHARDS, n_small_shards, math.ceil(n_rows / ROWS_PER_SHARD))
-        rows = checkpoint(deal(stratified_folds(train.select(KEY, "y", *MODEL_INPUTS), KEY, n_folds), n_shards))
+        folded = stratified_folds(train.select(KEY, "y", *MODEL_INPUTS), KEY, n_folds)
+        rows = checkpoint(folded.repartition(n_shards, KEY).sortWithinPartitions(F.xxhash64(KEY), KEY))
         fold_counts = {
             fold: ClassCounts(*(len(range(fold, size, n_folds)) for size in counts)) for fold in range(n_folds)
         }
-        return cls(rows, Design.fit(rows), fold_counts, n_shards)
+        return cls(rows, Design.fit(rows), fold_counts)
 
     @property
     def spark(self) -> SparkSession:
@@ -120,11 +120,6 @@ class TrainingSet:
         return self.rows.where(F.col("fold") == fold)
 
 
-def deal(rows: DataFrame, n_shards: int) -> DataFrame:
-    """Shuffle rows into shards, in an order that their keys decide."""
-    return rows.repartition(n_shards, KEY).sortWithinPartitions(F.xxhash64(KEY), KEY)
-
-
 class Model(Protocol):
     def score(self, inputs: DataFrame, key: str, output: str = PROBABILITY) -> DataFrame:
         """Add the probability of subscribing to rows that have the model inputs and a unique bigint key."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from callworthy.campaign import PROBABILITY, SEED
 from callworthy.functions.measures import sigmoid
-from callworthy.models.base import MOST_SMALL_SHARDS, TrainingSet, deal
+from callworthy.models.base import TrainingSet
 from callworthy.models.trees import TreeEnsemble
 from callworthy.runtime import checkpoint, scratch_folder
 
@@ -66,8 +66,6 @@ class ForestLearner:
         return DEEPEST_TREE if self.max_depth is None else self.max_depth
 
     def fit(self, train: TrainingSet) -> ForestModel:
-        # A pass works on all trees at once, which repays every core even on a small table.
-        rows = deal(train.rows, MOST_SMALL_SHARDS) if train.n_shards < MOST_SMALL_SHARDS else train.rows
         # On a 0/1 label, variance picks the same splits as Gini impurity. MLlib's classifier would also
         # merge sibling leaves that vote alike, and so lose the probabilities that ranking depends on.
         forest = RandomForestRegressor(
@@ -78,7 +76,7 @@ class ForestLearner:
             featureSubsetStrategy=self.slots_per_split,
             cacheNodeIds=True,
             seed=self.seed,
-        ).fit(_for_mllib(rows, train.design.unscaled, train.counts.balanced_weight()))
+        ).fit(_for_mllib(train, train.counts.balanced_weight()))
         return self.cut_from(ForestModel(_node_table(forest, train)))
 
     def cut_from(self, larger: ForestModel) -> ForestModel:
@@ -88,7 +86,11 @@ class ForestLearner:
 
 @dataclass(frozen=True)
 class BoostingLearner:
-    """Gradient-boosted trees under log loss, with positives weighted up to balance the classes."""
+    """Gradient-boosted trees under log loss, with positives weighted up to balance the classes.
+
+    ``learning_rate`` is, as is usual in boosting, the share of a Newton step that each tree takes. MLlib
+    takes plain gradient steps, which for balanced classes are twice as long, so its step size is half of it.
+    """
 
     name: ClassVar[str] = "boosted_trees"
     needs_scaling: ClassVar[bool] = False
@@ -107,12 +109,12 @@ class BoostingLearner:
             weightCol="weight",
             maxIter=self.n_rounds,
             maxDepth=self.max_depth,
-            stepSize=self.learning_rate,
+            stepSize=self.learning_rate / 2,
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.slot_share)),
             minWeightFractionPerNode=min(self.min_child_weight / (2 * counts.negatives), 0.49),
             seed=self.seed,
-        ).fit(checkpoint(_for_mllib(train.rows, train.design.unscaled, counts.boosting_weight())))
+        ).fit(checkpoint(_for_mllib(train, counts.boosting_weight())))
         # MLlib's margin is half the log-odds.
         return BoostedModel(_node_table(boosted, train).scaled(2.0))
 
@@ -121,9 +123,9 @@ class BoostingLearner:
         return BoostedModel(longer.trees.first(self.n_rounds))
 
 
-def _for_mllib(rows: DataFrame, slots: Column, weight: Column) -> DataFrame:
-    label = F.col("y").cast("double").alias("label")
-    return rows.select(label, weight.alias("weight"), array_to_vector(slots).alias("features"))
+def _for_mllib(train: TrainingSet, weight: Column) -> DataFrame:
+    label, features = F.col("y").cast("double"), array_to_vector(train.design.unscaled)
+    return train.rows.select(label.alias("label"), weight.alias("weight"), features.alias("features"))
 
 
 def _node_table(model: RandomForestRegressionModel | GBTClassificationModel, train: TrainingSet) -> TreeEnsemble:

@@ -4,6 +4,7 @@ A record goes left at a node if its slot value is below ``split_at``; a null fol
 The ensemble's output is the sum of the leaf values that the record reaches, one per tree.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
@@ -14,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callworthy.functions.barrier import computed_once
 from callworthy.functions.features import slot_value
 from callworthy.functions.literals import sql_double, sql_sum
 from callworthy.functions.matrices import to_matrix, to_vector
@@ -24,8 +26,10 @@ NODE_TYPES = TABLE_TYPES["champion_trees"]
 
 # The largest ensemble that is fetched and broadcast, at about 50 bytes a node.
 MAX_NODES = 30_000_000
-# Up to this size the trees are compiled into the query; beyond it they would outgrow a JVM method.
-MAX_COMPILED_NODES = 3_200
+# Up to this size the trees are compiled into the query; beyond it, planning costs more than it saves.
+MAX_COMPILED_NODES = 4_000
+# Compiled trees are added in steps, each of which stays below the size at which the JVM stops optimising a method.
+NODES_PER_STEP = 300
 
 LEAF = -1
 
@@ -121,8 +125,17 @@ class TreeEnsemble:
             return records.withColumn(name, walk_trees(self.slot_values()))
 
         slots = {f"_slot_{number}": slot_value(slot) for number, slot in enumerate(self.slots)}
-        total = F.expr(sql_sum([self._node_sql(root) for root in self.roots]))
-        return records.withColumns(slots).withColumn(name, total).drop(*slots)
+        # With nulls replaced by an infinity on the side they take, every node is one plain comparison.
+        filled = {
+            f"{slot}_{side}": f"coalesce({slot}, {sql_double(stand_in)}) AS {slot}_{side}"
+            for slot in slots
+            for side, stand_in in (("left", -np.inf), ("right", np.inf))
+        }
+        rows = records.withColumns(slots | {name: F.lit(0.0)}).selectExpr("*", *filled.values())
+        n_steps = min(len(self.roots), math.ceil(len(self.left) / NODES_PER_STEP))
+        for roots in np.array_split(self.roots, n_steps):
+            rows = rows.withColumn(name, computed_once(F.expr(sql_sum([name, *map(self._node_sql, roots)]))))
+        return rows.drop(*slots, *filled)
 
     def output(self, slots: np.ndarray) -> np.ndarray:
         """The ensemble's output for a batch of slot values, one record per row."""
@@ -149,9 +162,7 @@ class TreeEnsemble:
     def _node_sql(self, node: int) -> str:
         if self.left[node] == LEAF:
             return sql_double(self.value[node])
-        slot, split_at = f"_slot_{self.slot[node]}", sql_double(self.split_at[node])
+        can_be_null = "=" not in self.slots[self.slot[node]]
+        slot = f"_slot_{self.slot[node]}_{'left' if can_be_null and self.missing_left[node] else 'right'}"
         left, right = self._node_sql(self.left[node]), self._node_sql(self.right[node])
-        # A comparison with null takes the second branch, so that is where the side for nulls goes.
-        if self.missing_left[node]:
-            return f"IF({slot} >= {split_at}, {right}, {left})"
-        return f"IF({slot} < {split_at}, {left}, {right})"
+        return f"IF({slot} < {sql_double(self.split_at[node])}, {left}, {right})"

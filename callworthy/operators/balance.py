@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from callworthy.campaign import CATEGORY_FEATURES, FREQUENCY_SOURCES, NUMERIC_FEATURES, SEED
 from callworthy.functions.hashing import uniform
-from callworthy.operators.distances import Euclidean
+from callworthy.operators.distances import Metric
 from callworthy.operators.joins import join_side
 from callworthy.operators.neighbours import nearest_neighbours
 from callworthy.operators.ordering import number_rows
@@ -106,7 +106,7 @@ def _neighbourhoods(minority: DataFrame, numeric: Sequence[str], text: Sequence[
     A differing category costs as much as one typical standard deviation in a numeric feature.
     """
     deviations = minority.selectExpr(*(f"stddev_pop(record.{name})" for name in numeric)).first()
-    metric = Euclidean(n_codes=len(text), mismatch_cost=statistics.median(deviations) ** 2)
+    metric = Metric(power=2, n_codes=len(text), mismatch_cost=statistics.median(deviations) ** 2)
     codes = (uniform("category", f"record.{name}") for name in text)
     points = minority.select("id", "y", F.array(*(f"record.{name}" for name in numeric), *codes).alias("vector"))
 

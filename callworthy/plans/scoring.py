@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callworthy.campaign import CALL_THRESHOLD, FREQUENCY_SOURCES, PROBABILITY, REQUEST_TYPES
-from callworthy.functions.barrier import computed_once
 from callworthy.functions.features import lenient_label
 from callworthy.functions.measures import passes_gate, settled
 from callworthy.models.base import KEY, Model, RecordScorer
@@ -41,7 +40,7 @@ def score_leads(warehouse: Warehouse, scorer: RecordScorer, threshold: float = C
 
 def score_with_challenger(records: DataFrame, key: str, champion: Champion, challenger: Model) -> DataFrame:
     """Add both models' probabilities to raw records, in one scan."""
-    return challenger.score(champion.score_records(records, key), key, CHALLENGER_PROBABILITY)
+    return champion.score_inputs(challenger.score(champion.prepare(records), key, CHALLENGER_PROBABILITY), key)
 
 
 def call_lists(
@@ -49,7 +48,7 @@ def call_lists(
 ) -> DataFrame:
     """Each branch's most promising prospects among those that are worth a call."""
     scored = scorer.score_records(prospects.where(F.col("branch_id").isNotNull()), "prospect_id")
-    scores = scored.select("branch_id", "prospect_id", computed_once(settled(PROBABILITY)).alias(PROBABILITY))
+    scores = scored.select("branch_id", "prospect_id", settled(PROBABILITY).alias(PROBABILITY))
     worth_a_call = scores.where(F.col(PROBABILITY) >= threshold)
     listed = top_per_group(worth_a_call, ["branch_id"], [F.desc(PROBABILITY), "prospect_id"], length, "call_rank")
     return listed.select("branch_id", "call_rank", "prospect_id", PROBABILITY)

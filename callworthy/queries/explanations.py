@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from callworthy.campaign import CALL_THRESHOLD, PROBABILITY, REQUEST_TYPES
 from callworthy.explain import shapley
 from callworthy.explain.surrogate import Background, explain_locally
-from callworthy.functions.barrier import computed_once
 from callworthy.functions.measures import settled
 from callworthy.models.stored import Champion
 from callworthy.models.trees import TreeEnsemble
@@ -37,7 +36,7 @@ def shapley_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
     champion = Champion.load(spark, data_dir)
     prospects = read_table(spark, data_dir, "prospects")
     first = prospects.orderBy("prospect_id").limit(1).withColumn("chosen_as", F.lit("first"))
-    distance = computed_once(settled(F.abs(F.col(PROBABILITY) - CALL_THRESHOLD))).alias("distance")
+    distance = settled(F.abs(F.col(PROBABILITY) - CALL_THRESHOLD)).alias("distance")
     scored = champion.score_records(prospects, "prospect_id").select(*prospects.columns, distance)
     borderline = scored.orderBy("distance", "prospect_id").limit(1).withColumn("chosen_as", F.lit("borderline"))
 
@@ -64,8 +63,7 @@ def surrogate_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight conditions that weigh most for each prospect whose score is close to the calling threshold."""
     champion = Champion.load(spark, data_dir)
     scored = champion.score_records(spread(read_table(spark, data_dir, "prospects")), "prospect_id")
-    is_borderline = F.abs(F.col(PROBABILITY) - CALL_THRESHOLD) <= thresholds.BORDERLINE_BAND
-    borderline = scored.withColumn(PROBABILITY, computed_once(F.col(PROBABILITY))).where(is_borderline)
+    borderline = scored.where(F.abs(F.col(PROBABILITY) - CALL_THRESHOLD) <= thresholds.BORDERLINE_BAND)
     score = partial(champion.score_inputs, key="draw_no")
     return explain_locally(borderline, "prospect_id", _background(spark, data_dir), score)
 

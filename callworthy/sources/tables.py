@@ -4,6 +4,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from callworthy.campaign import CONTACT_TYPES, REQUEST_TYPES
 
@@ -70,6 +71,8 @@ TABLE_TYPES = {
 # A backlog is worked off in micro-batches of this many files.
 FILES_PER_BATCH = 10_000
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 class MissingColumnsError(ValueError):
     """A table lacks columns that a job needs."""
@@ -97,11 +100,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return require_columns(spark.read.parquet(table_path(data_dir, name)), TABLE_TYPES[name], name)
 
 
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader for files as they arrive.
+
+    Spark would start one task per file of a micro-batch just to look it up. Unless the session has its own
+    limit, this sets one task per core.
+    """
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Read one input table as a stream with its declared schema; files added to it later are picked up."""
-    reader = spark.readStream.schema(ddl(TABLE_TYPES[name])).option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, files_per_batch).schema(ddl(TABLE_TYPES[name]))
     # A stream cannot name a single file, but a glob matches the table whether it is a file or a folder.
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))
 

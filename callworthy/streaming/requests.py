@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from callworthy.campaign import DEFAULT_THRESHOLD, PROBABILITY
-from callworthy.functions.barrier import computed_once
 from callworthy.models.base import RecordScorer
 from callworthy.runtime import checkpoint, local_table
 from callworthy.sources.requests import parse_requests
@@ -60,7 +59,7 @@ def track_request_health(
     outcomes = scored.select(
         F.to_date(_requested_at()).alias("request_date"),
         "is_valid",
-        computed_once(F.when(F.col("is_valid"), F.col(PROBABILITY))).alias(PROBABILITY),
+        F.when(F.col("is_valid"), F.col(PROBABILITY)).alias(PROBABILITY),
     )
     days = outcomes.groupBy("request_date").agg(
         F.count("*").alias("n_requests"),

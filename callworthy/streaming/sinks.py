@@ -33,6 +33,7 @@ def start_stream(
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(on_batch).trigger(**trigger)
     settings = rows.sparkSession.conf
     is_chosen = settings.get(_STATE_STORE, None) is not None
+    # A stream copies the session's settings as it starts, so the choice needs to hold only for that moment.
     if not is_chosen:
         settings.set(_STATE_STORE, _ON_DISK)
     try:

@@ -90,7 +90,7 @@ def test_newton_reaches_the_optimum_that_mllib_approaches(train, unseen):
 @pytest.mark.parametrize("max_compiled_nodes", [0, 10_000], ids=["walked", "compiled"])
 def test_node_tables_score_as_the_mllib_model_that_they_came_from(train, unseen, monkeypatch, max_compiled_nodes):
     monkeypatch.setattr(trees, "MAX_COMPILED_NODES", max_compiled_nodes)
-    same = GBTClassifier(maxIter=4, maxDepth=3, stepSize=0.2, seed=42)
+    same = GBTClassifier(maxIter=4, maxDepth=3, stepSize=BOOSTING.learning_rate / 2, seed=42)
     expected = mllib_scores(same, train, unseen, train.design.unscaled, train.counts.boosting_weight())
     model = replace(BOOSTING, row_share=1.0, slot_share=1.0).fit(train)
     np.testing.assert_allclose(scores(model, unseen)[PROBABILITY], expected, rtol=1e-12)
