@@ -74,7 +74,8 @@ def _answer_requests(options: argparse.Namespace) -> None:
 
 
 def _session() -> SparkSession:
-    return SparkSession.builder.appName("callworthy").getOrCreate()
+    builder = SparkSession.builder.appName("callworthy")
+    return builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true").getOrCreate()
 
 
 def _warehouse(options: argparse.Namespace) -> Warehouse:
@@ -125,5 +126,5 @@ def _parser() -> argparse.ArgumentParser:
     bundle.add_argument("--bundle", required=True, help="new folder for the bundle")
     command("score-leads", _score_leads, warehouse, model)
     answer = command("answer-requests", _answer_requests, data, warehouse, model)
-    answer.add_argument("--every", metavar="INTERVAL", help='keep running, such as "10 seconds"; else stop when caught up')
+    answer.add_argument("--every", metavar="INTERVAL", help='keep running at this pace, such as "10 seconds"')
     return parser

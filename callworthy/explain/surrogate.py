@@ -8,20 +8,21 @@ draws do not depend on the row, so one set is drawn and scored and serves all ro
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from statistics import NormalDist
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callworthy.campaign import CATEGORY_FEATURES, NUMERIC_SLOTS, PROBABILITY, SEED
 from callworthy.functions.hashing import uniform
-from callworthy.functions.literals import sql_count_true, sql_double
+from callworthy.functions.literals import constant, sql_count_true, sql_double
 from callworthy.functions.matrices import from_matrix, to_vector
-from callworthy.operators.ordering import running_totals, top_per_group
+from callworthy.operators.ordering import running_totals
 from callworthy.operators.quantiles import even_quantiles
 from callworthy.operators.reshape import long_categories
 from callworthy.runtime import checkpoint, collect_bounded
@@ -91,25 +92,25 @@ class Background:
         Each bin gets its share of a feature's draws, and the features are shuffled independently. Within a
         numeric bin, values follow a normal distribution that is cut off at the bin's extremes.
         """
-        start, stop = (F.round(seen / F.col("seen_total") * n).cast("int") for seen in (F.expr("seen - n_rows"), F.col("seen")))
-        tickets = self.bins.where(stop > start).withColumn("ticket", F.explode(F.sequence(start + 1, stop)))
-        shuffle = uniform(f"perturbation:{seed}:order", "feature", "ticket")
-        level = uniform(f"perturbation:{seed}:value", "feature", "ticket")
-        value = F.udf(_truncated_normal, "double", useArrow=True)(level, "mean", "std_dev", "min_value", "max_value")
-        cells = top_per_group(tickets, ["feature"], [shuffle, "ticket"], n, "draw_no").withColumn("value", value)
-        return cells.groupBy(F.col("draw_no").cast("bigint").alias("draw_no")).agg(
-            *(
-                F.expr(f"max(IF(feature = '{name}', {'value' if name in self.cuts else 'category'}, NULL)) AS {name}")
-                for name in self.features
-            )
+        first, last = F.expr(f"int((seen - n_rows) / seen_total * {n}) + 1"), F.expr(f"int(seen / seen_total * {n})")
+        tickets = self.bins.where(first <= last).withColumn("ticket", F.explode(F.sequence(first, last)))
+        shuffled = Window.partitionBy("feature").orderBy(uniform(f"order:{seed}", "feature", "ticket"), "ticket")
+        level = uniform(f"level:{seed}", "feature", "ticket")
+        value = F.arrow_udf(_truncated_normal, "double")(level, "mean", "std_dev", "min_value", "max_value")
+        cells = tickets.withColumns({"draw_no": F.row_number().over(shuffled).cast("bigint"), "value": value})
+        held_in = dict.fromkeys(self.cuts, "value") | dict.fromkeys(self.categorical, "category")
+        return cells.groupBy("draw_no").agg(
+            *(F.expr(f"max({cell}) FILTER (WHERE feature = '{name}') AS {name}") for name, cell in held_in.items())
         )
 
     def conditions(self) -> Column:
         """For a record with the model inputs, the bin of each feature in words, such as ``30 < age <= 39``."""
-        described = [F.get(F.lit(_range_labels(name, cuts)), F.expr(_bin_sql(name, cuts))) for name, cuts in self.cuts.items()]
-        described += [F.concat(F.lit(f"{name}="), F.col(name)) for name in self.categorical]
-        named = zip(self.features, described, strict=True)
-        return F.array(*(F.coalesce(condition, F.lit(f"{name} is null")) for name, condition in named))
+        described = {
+            name: F.get(constant(_range_labels(name, cuts), "array<string>"), F.expr(_bin_sql(name, cuts)))
+            for name, cuts in self.cuts.items()
+        }
+        described |= {name: F.concat(F.lit(f"{name}="), name) for name in self.categorical}
+        return F.array(*(F.coalesce(condition, F.lit(f"{name} is null")) for name, condition in described.items()))
 
 
 def explain_locally(
@@ -153,7 +154,7 @@ def explain_locally(
         key,
         PROBABILITY,
         (F.col("place") + 1).alias("condition_rank"),
-        F.lit(background.features)[F.col("feature_no")].alias("feature"),
+        constant(background.features, "array<string>")[F.col("feature_no")].alias("feature"),
         F.expr("conditions[feature_no] AS condition"),
         F.expr("weights[place] AS weight"),
         "intercept",
@@ -177,7 +178,8 @@ def _local_fit(
     scatter = moments - np.outer(means, moments[n_features])
 
     def ridge(features: np.ndarray, penalty: float) -> np.ndarray:
-        return np.linalg.solve(scatter[np.ix_(features, features)] + penalty * np.eye(len(features)), scatter[features, -1])
+        penalised = scatter[np.ix_(features, features)] + penalty * np.eye(len(features))
+        return np.linalg.solve(penalised, scatter[features, -1])
 
     chosen = np.argsort(-np.abs(ridge(np.arange(n_features), SELECTION_PENALTY)), kind="stable")[:n_conditions]
     weights = ridge(chosen, FINAL_PENALTY)
@@ -195,14 +197,14 @@ def _range_labels(name: str, cuts: Sequence[float]) -> list[str]:
     if not cuts:
         return [f"any {name}"]
     bounds = [f"{cut:.6g}" for cut in cuts]
-    between = [f"{low} < {name} <= {high}" for low, high in zip(bounds, bounds[1:], strict=False)]
+    between = [f"{low} < {name} <= {high}" for low, high in pairwise(bounds)]
     return [f"{name} <= {bounds[0]}", *between, f"{name} > {bounds[-1]}"]
 
 
-def _truncated_normal(level: float, mean: float | None, deviation: float | None, low: float, high: float) -> float | None:
-    """The value at a quantile level of a normal distribution that is cut off at ``low`` and ``high``."""
-    if mean is None or not deviation > 0:
-        return low
-    normal = NormalDist(mean, deviation)
-    value = normal.inv_cdf(max(normal.cdf(low) + level * (normal.cdf(high) - normal.cdf(low)), 1e-300))
-    return min(max(value, low), high)
+def _truncated_normal(level: pa.Array, mean: pa.Array, deviation: pa.Array, low: pa.Array, high: pa.Array) -> pa.Array:
+    """The values at the given quantile levels of normal distributions that are cut off at ``low`` and ``high``."""
+    level, mean, deviation, low, high = map(to_vector, (level, mean, deviation, low, high))
+    z = np.linspace(-6, 6, 2401)
+    cumulative = np.array([NormalDist().cdf(point) for point in z])
+    start, stop = np.interp(([low, high] - mean) / np.where(deviation > 0, deviation, 1), z, cumulative)
+    return pa.array(np.clip(mean + deviation * np.interp(start + level * (stop - start), cumulative, z), low, high))

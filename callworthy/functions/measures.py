@@ -34,7 +34,7 @@ def digamma(count: Column) -> Column:
     shifted = count + 8.0
     inverse_square = 1 / (shifted * shifted)
     tail = inverse_square * (1 / 12 - inverse_square * (1 / 120 - inverse_square * (1 / 252 - inverse_square / 240)))
-    skipped = F.aggregate(F.sequence(F.lit(0), F.lit(7)), F.lit(0.0), lambda total, step: total + F.try_divide(F.lit(1), count + step))
+    skipped = sum(F.try_divide(F.lit(1), count + step) for step in range(8))
     return F.log(shifted) - 0.5 / shifted - tail - skipped
 
 

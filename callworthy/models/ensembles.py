@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callworthy.campaign import PROBABILITY, SEED
+from callworthy.functions.literals import constant
 from callworthy.functions.measures import sigmoid
 from callworthy.models.base import TrainingSet
 from callworthy.models.trees import TreeEnsemble
@@ -86,11 +87,7 @@ class ForestLearner:
 
 @dataclass(frozen=True)
 class BoostingLearner:
-    """Gradient-boosted trees under log loss, with positives weighted up to balance the classes.
-
-    ``learning_rate`` is, as is usual in boosting, the share of a Newton step that each tree takes. MLlib
-    takes plain gradient steps, which for balanced classes are twice as long, so its step size is half of it.
-    """
+    """Gradient-boosted trees under log loss, with positives weighted up to balance the classes."""
 
     name: ClassVar[str] = "boosted_trees"
     needs_scaling: ClassVar[bool] = False
@@ -109,7 +106,7 @@ class BoostingLearner:
             weightCol="weight",
             maxIter=self.n_rounds,
             maxDepth=self.max_depth,
-            stepSize=self.learning_rate / 2,
+            stepSize=self.learning_rate,
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.slot_share)),
             minWeightFractionPerNode=min(self.min_child_weight / (2 * counts.negatives), 0.49),
@@ -137,12 +134,12 @@ def _node_table(model: RandomForestRegressionModel | GBTClassificationModel, tra
         F.col("treeID").alias("tree_id"),
         F.col("id").alias("node_no"),
         (F.col("leftChild") < 0).alias("is_leaf"),
-        F.get(F.lit(train.design.slots), F.col("split.featureIndex")).alias("slot"),
+        F.get(constant(train.design.slots, "array<string>"), F.col("split.featureIndex")).alias("slot"),
         F.zeroifnull(F.get("split.leftCategoriesOrThreshold", 0)).alias("split_at"),
         F.lit(False).alias("missing_left"),
         F.col("leftChild").alias("left_node"),
         F.col("rightChild").alias("right_node"),
-        (F.col("prediction") * F.lit(np.array(model.treeWeights))[F.col("treeID")]).alias("leaf_value"),
+        (F.col("prediction") * constant(model.treeWeights, "array<double>")[F.col("treeID")]).alias("leaf_value"),
         F.col("rawCount").alias("cover"),
     )
     trees = TreeEnsemble.from_table(table)

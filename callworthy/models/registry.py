@@ -92,8 +92,8 @@ class ModelRegistry:
         """Register a logged run. It becomes the champion if it passes the gate, or is left for a person to judge."""
         bar, roc_auc = self._champion_roc_auc(apart_from=training_id), run.metrics["roc_auc"]
         status = PROMOTED if roc_auc is not None and roc_auc >= bar - GATE_TOLERANCE else NEEDS_REVIEW
-        entry = (self.name, training_id, run.run_id, run.learner.name, self._model_path(run), run.started_at, roc_auc, bar, status)
-        registration = local_table(self.warehouse.spark, [entry], _REGISTRATION_SCHEMA)
+        identity = (self.name, training_id, run.run_id, run.learner.name, self._model_path(run), run.started_at)
+        registration = local_table(self.warehouse.spark, [(*identity, roc_auc, bar, status)], _REGISTRATION_SCHEMA)
         self.warehouse.append(REGISTRATIONS, training_id, registration)
         return registration.first()
 

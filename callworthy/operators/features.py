@@ -37,6 +37,14 @@ def is_complete() -> Column:
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in NUMERIC_FEATURES if name != SEASONAL_PRIOR))
 
 
+def describe_splits(features: DataFrame) -> DataFrame:
+    return features.groupBy("split").agg(
+        F.count("*").alias("n_rows"),
+        F.avg("y").alias("positive_rate"),
+        F.count_if(~is_complete()).alias("n_incomplete"),
+    )
+
+
 def fit_frequencies(features: DataFrame) -> Lookups:
     """The category shares of all train rows, the incomplete ones included."""
     return Lookups.fit(in_split(features, "train"), FREQUENCY_SOURCES)

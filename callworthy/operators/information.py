@@ -26,6 +26,8 @@ from callworthy.runtime import checkpoint, collect_bounded, local_table
 N_NEIGHBOURS = 3
 VALUES_PER_SLICE = 10_000_000
 
+_SETTLED = -1
+
 
 def neighbour_mutual_information(
     rows: DataFrame,
@@ -77,24 +79,28 @@ def _closer_counts(sliced: DataFrame, k: int, n_runs: int) -> DataFrame:
                 from_end = np.minimum(np.arange(len(own)), np.arange(len(own))[::-1])
                 near = from_end < 2 * k
                 rim = {"value": own[near].real, "noise": own[near].imag, "is_unsettled": from_end[near] < k}
-                yield pa.RecordBatch.from_pandas(pd.DataFrame({"feature_no": feature_no, "y": y, **rim}))
+                yield _batch(feature_no=feature_no, y=y, **rim)
 
     schema = "feature_no long, y long, value double, noise double, is_unsettled boolean"
     ends = collect_bounded(sliced.mapInArrow(slice_ends, schema), 8 * k * n_runs, "The set of slice ends")
-    unsettled = sliced.sparkSession.sparkContext.broadcast(_unsettled_intervals(ends.to_pandas(), k))
+    unsettled = _unsettled_intervals(ends.to_pandas(), k)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for feature_no, points, labels in _sorted_runs(batches):
             settled = np.hstack([_intervals(points[labels == y], k)[:, k:-k] for y in (0, 1)])
             closer, n = np.unique(_count_inside(points, settled), return_counts=True)
-            parts = _count_inside(points, unsettled.value[feature_no])
-            row_no = np.flatnonzero(parts)
-            for counts in ({"row_no": -1, "closer": closer, "n": n}, {"row_no": row_no, "closer": parts[row_no], "n": 1}):
-                yield pa.RecordBatch.from_pandas(pd.DataFrame({"feature_no": feature_no, **counts}))
+            yield _batch(feature_no=feature_no, row_no=_SETTLED, closer=closer, n=n)
+            parts = _count_inside(points, unsettled[feature_no])
+            yield _batch(feature_no=feature_no, row_no=np.flatnonzero(parts), closer=parts[parts > 0], n=1)
 
     counts = checkpoint(sliced.mapInArrow(count, "feature_no long, row_no long, closer long, n long"))
-    summed = counts.where("row_no >= 0").groupBy("feature_no", "row_no", "n").agg(F.sum("closer").alias("closer"))
-    return counts.where("row_no < 0").unionByName(summed)
+    is_settled = F.col("row_no") == _SETTLED
+    summed = counts.where(~is_settled).groupBy("feature_no", "row_no", "n").agg(F.sum("closer").alias("closer"))
+    return counts.where(is_settled).unionByName(summed)
+
+
+def _batch(**columns: np.ndarray | int) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pandas(pd.DataFrame(columns))
 
 
 def _sorted_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

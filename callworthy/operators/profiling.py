@@ -56,9 +56,11 @@ def overview(rows: DataFrame, columns: Sequence[str], label: Column) -> DataFram
 
 def preview(rows: DataFrame, key: str, n: int = 5) -> DataFrame:
     """One row for each of the ``n`` smallest keys, where rows that share a key are copies."""
-    smallest = rows.select(key).distinct().orderBy(key).limit(n)
-    # As literals the keys reach the scan, which then skips nearly every row group.
-    return rows.where(F.col(key).isin([row[key] for row in smallest.collect()])).distinct()
+    # The lowest keys of n different hash buckets are n distinct keys, so no larger key can be wanted.
+    lowest = rows.groupBy(F.pmod(F.xxhash64(key), F.lit(16 * n))).agg(F.min(key).alias(key)).collect()
+    if len(lowest) >= n:
+        rows = rows.where(F.col(key) <= sorted(row[key] for row in lowest)[n - 1])
+    return rows.distinct().orderBy(key).limit(n)
 
 
 def column_quality(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -134,7 +136,13 @@ def box_statistics_by_label(rows: DataFrame, columns: Sequence[str]) -> DataFram
     )
     boxes = box_statistics(per_class, quartiles(per_class, per_class.columns)).where(F.col("n") > 0)
     label_and_name = F.split("column_name", ":", 2)
-    return boxes.withColumns({"column_name": label_and_name[1], "y": label_and_name[0].cast("int")})
+    figures = ("n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "n_outliers")
+    return boxes.select(label_and_name[1].alias("column_name"), label_and_name[0].cast("int").alias("y"), *figures)
+
+
+def outlier_counts(rows: DataFrame, cuts: Quartiles) -> DataFrame:
+    """The interquartile fences of each column in ``cuts``, and how many values lie strictly beyond them."""
+    return box_statistics(rows, cuts).drop("median", "lower_whisker", "upper_whisker")
 
 
 def category_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -232,15 +240,19 @@ def kernel_density(rows: DataFrame, columns: Sequence[str], n_points: int = DENS
 
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's coefficient for every ordered pair of columns, over the rows where both have a value."""
-    entries = []
-    for a, b in combinations_with_replacement(columns, 2):
-        # corr() raises on a constant column under ANSI rules; its parts do not.
-        both = f"double(`{a}`), double(`{b}`)"
-        coefficient = f"try_divide(regr_sxy({both}), sqrt(regr_sxx({both}) * regr_syy({both})))"
-        figures = f"regr_count({both}) AS n, {coefficient} AS correlation"
-        for first, second in dict.fromkeys([(a, b), (b, a)]):
-            entries.append(f"struct('{first}' AS column_a, '{second}' AS column_b, {figures})")
-    return rows.selectExpr(f"array({', '.join(entries)}) AS entries").select(F.inline("entries"))
+    pairs = list(combinations_with_replacement(columns, 2))
+    cells = ", ".join(f"{number}, double(`{a}`), double(`{b}`)" for number, (a, b) in enumerate(pairs))
+    # corr() raises on a constant column under ANSI rules; its parts do not.
+    coefficient = F.try_divide(F.covar_pop("a", "b"), F.sqrt(F.var_pop("a") * F.var_pop("b")))
+    measured = (
+        rows.selectExpr(f"stack({len(pairs)}, {cells}) AS (pair_no, a, b)")
+        .where("a IS NOT NULL AND b IS NOT NULL")
+        .groupBy("pair_no")
+        .agg(F.count("*").alias("n"), coefficient.alias("correlation"))
+    )
+    both_ways = {(number, *ordered) for number, (a, b) in enumerate(pairs) for ordered in ((a, b), (b, a))}
+    matrix = local_table(rows.sparkSession, sorted(both_ways), "pair_no int, column_a string, column_b string")
+    return matrix.join(measured, "pair_no", "left").drop("pair_no").fillna(0, ["n"])
 
 
 def _extents(rows: DataFrame, columns: Iterable[str]) -> list[tuple[str, int, float, float, float | None]]:

@@ -26,9 +26,6 @@ RATED = ("job", "education", "month")
 COMPARED_BY_OUTCOME = ("balance", "age")
 OUTLIER_PRONE = ("balance", "campaign")
 
-BOX_COLUMNS = ("column_name", "y", "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "n_outliers")
-OUTLIER_COLUMNS = ("column_name", "n", "q1", "q3", "lower_fence", "upper_fence", "n_outliers")
-
 # The features whose link with the label is measured.
 NUMERIC_SIGNALS = (*MONITORED_FEATURES, "is_high_season")
 CATEGORY_SIGNALS = ("poutcome", "job", "contact", "age_life_stage", "contact_channel_trust")
@@ -47,7 +44,7 @@ def explore_contacts(warehouse: Warehouse, contacts: DataFrame) -> DataFrame:
     cuts = profiling.quartiles(rows, SUMMARISED)
     profiles = {
         "overview": lambda: profiling.overview(contacts, list(RAW_TYPES), lenient_label()),
-        "box_stats_by_outcome": lambda: profiling.box_statistics_by_label(rows, COMPARED_BY_OUTCOME).select(*BOX_COLUMNS),
+        "box_stats_by_outcome": lambda: profiling.box_statistics_by_label(rows, COMPARED_BY_OUTCOME),
         "kernel_density": lambda: profiling.kernel_density(rows, DISTRIBUTIONS),
         "column_quality": lambda: profiling.column_quality(contacts, list(RAW_TYPES)),
         "numeric_summary": lambda: profiling.numeric_summary(rows, cuts),
@@ -56,7 +53,7 @@ def explore_contacts(warehouse: Warehouse, contacts: DataFrame) -> DataFrame:
         "rate_by_category": lambda: profiling.rate_by_category(rows, RATED),
         "rate_by_calendar_month": lambda: profiling.rate_by_calendar_month(rows),
         "correlation_matrix": lambda: profiling.correlation_matrix(rows, CORRELATED),
-        "iqr_outliers": lambda: profiling.box_statistics(rows, {name: cuts[name] for name in OUTLIER_PRONE}).select(*OUTLIER_COLUMNS),
+        "iqr_outliers": lambda: profiling.outlier_counts(rows, {name: cuts[name] for name in OUTLIER_PRONE}),
     }
 
     def write(name: str) -> DataFrame:
@@ -90,7 +87,8 @@ def review_models(warehouse: Warehouse, holdout_scores: DataFrame, contacts: Dat
     scores = usable_scores(holdout_scores)
     best_first = [settled("pr_auc").desc_nulls_last(), "model_name"]
     ranked = number_rows(checkpoint(classification_metrics(scores, BY_MODEL)), [], best_first, "model_rank")
-    winner = warehouse.overwrite("leaderboard", ranked).where("model_rank = 1").select("model_name", "roc_auc", "pr_auc")
+    leaderboard = warehouse.overwrite("leaderboard", ranked)
+    winner = leaderboard.where("model_rank = 1").select("model_name", "roc_auc", "pr_auc")
     chosen = scores.where(F.col("model_name").isin([row.model_name for row in winner.collect()]))
 
     swept = checkpoint(thresholds.sweep(chosen, BY_MODEL))

@@ -60,7 +60,8 @@ def challenger_trial(contacts: DataFrame, champion: Champion, challenger: Model)
     scored = score_with_challenger(labelled, "contact_id", champion, challenger)
     roles = F.create_map(F.lit("champion"), settled(PROBABILITY), F.lit("challenger"), settled(CHALLENGER_PROBABILITY))
     comparable = F.when(F.col(CHALLENGER_PROBABILITY).isNotNull(), roles)
-    metrics = ranking_metrics(scored.select("y", F.explode(comparable).alias("model_role", "probability")), ["model_role"])
+    scores = scored.select("y", F.explode(comparable).alias("model_role", "probability"))
+    metrics = ranking_metrics(scores, ["model_role"])
 
     def roc_auc_of(role: str) -> Column:
         return F.max(F.when(F.col("model_role") == role, F.col("roc_auc"))).over(Window.partitionBy())

@@ -31,6 +31,11 @@ def shapley_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return shapley.importance(shapley_values(spark, data_dir))
 
 
+def shapley_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every input, how far it moves scores either way, and whether high values raise or lower them."""
+    return shapley.summary(*_trees_and_prospects(spark, data_dir))
+
+
 def shapley_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the base value to the score, step by step, for the first and for the most borderline prospect."""
     champion = Champion.load(spark, data_dir)

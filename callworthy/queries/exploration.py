@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from callworthy.campaign import CONTACT_TYPES, RAW_TYPES
 from callworthy.models.base import KEY
 from callworthy.operators import association, profiling
+from callworthy.operators.features import describe_splits
 from callworthy.operators.information import neighbour_mutual_information
 from callworthy.plans import reports
 from callworthy.queries import inputs
@@ -67,7 +68,7 @@ def rate_by_calendar_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def box_stats_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balance and age of subscribers and of others, by quartiles, whiskers and outliers."""
     rows = inputs.labelled_contacts(spark, data_dir)
-    return profiling.box_statistics_by_label(rows, reports.COMPARED_BY_OUTCOME).select(*reports.BOX_COLUMNS)
+    return profiling.box_statistics_by_label(rows, reports.COMPARED_BY_OUTCOME)
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +79,7 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many balances and call counts lie beyond the interquartile fences."""
     rows = read_table(spark, data_dir, "contacts")
-    return profiling.box_statistics(rows, profiling.quartiles(rows, reports.OUTLIER_PRONE)).select(*reports.OUTLIER_COLUMNS)
+    return profiling.outlier_counts(rows, profiling.quartiles(rows, reports.OUTLIER_PRONE))
 
 
 def feature_signal_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +87,11 @@ def feature_signal_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.report_feature_signal(Warehouse.temporary(spark), inputs.features(spark, data_dir))
 
 
+def split_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each split's size and subscription rate, and how many of its rows are too incomplete to learn from."""
+    return describe_splits(inputs.features(spark, data_dir))
+
+
 def seasonal_prior_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which months convert best, and whether the training rate holds on unseen rows."""
     return association.seasonal_prior_audit(inputs.features(spark, data_dir))

@@ -13,7 +13,7 @@ from callworthy.plans.export import export_splits
 from callworthy.plans.scoring import screen_requests
 from callworthy.queries import inputs
 from callworthy.runtime import checkpoint, scratch_folder
-from callworthy.sources.landing import check_headers
+from callworthy.sources.landing import check_headers, parse_exports, read_lines
 from callworthy.sources.tables import read_table, table_path
 from callworthy.sources.warehouse import Warehouse
 
@@ -30,6 +30,12 @@ def ingest_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze.select("file_id", *CONTACT_TYPES)
 
 
+def quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of acceptable files that ingestion sets aside, each with its place and what is wrong with it."""
+    lines = read_lines(spark, inputs.landing_folder(Warehouse.temporary(spark), data_dir))
+    return parse_exports(lines).quarantined_lines.drop("path")
+
+
 def clean_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver table: no leaking column, honest contact history, clipped outliers and no duplicates."""
     return layers.build_silver(Warehouse.temporary(spark), read_table(spark, data_dir, "contacts"))

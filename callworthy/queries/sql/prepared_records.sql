@@ -24,8 +24,8 @@ SELECT with_history.*,
        concat_ws('_', contact, poutcome) AS contact_channel_trust,
        coalesce((SELECT lookup_value FROM stored_lookups WHERE lookup_name = 'job_freq' AND category = job), 0)
            AS job_freq,
-       coalesce((SELECT lookup_value FROM stored_lookups WHERE lookup_name = 'education_freq' AND category = education), 0)
-           AS education_freq,
+       coalesce((SELECT lookup_value FROM stored_lookups WHERE lookup_name = 'education_freq' AND category = education),
+                0) AS education_freq,
        coalesce((SELECT lookup_value FROM stored_lookups WHERE lookup_name = 'month_freq' AND category = month), 0)
            AS month_freq
 FROM with_history LEFT JOIN rates USING (month)

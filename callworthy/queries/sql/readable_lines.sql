@@ -9,7 +9,8 @@ WITH texts AS (
 ), cells AS (
     SELECT file_id, exported_at, line_no, width, field_no,
            nullif(if(field LIKE '"%"', replace(field[2:-2], '""', '"'), field), '') AS text
-    FROM (SELECT *, len(fields) AS width, unnest(fields) AS field, generate_subscripts(fields, 1) AS field_no FROM lines)
+    FROM (SELECT *, len(fields) AS width, unnest(fields) AS field, generate_subscripts(fields, 1) AS field_no
+          FROM lines)
 ), named AS (
     SELECT body.*, head.text AS name
     FROM cells body JOIN cells head USING (file_id, width, field_no)

@@ -16,7 +16,9 @@ REJECTED_FILE_LOG = "rejected_file_log"
 QUARANTINED_LINE_LOG = "quarantined_line_log"
 
 
-def upsert_contacts(warehouse: Warehouse, lines: DataFrame, history: DataFrame, every: str | None = None) -> StreamingQuery:
+def upsert_contacts(
+    warehouse: Warehouse, lines: DataFrame, history: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Apply a stream of landed lines to the contacts, which start out as ``history``.
 
     The latest export has the last word on a contact, whenever it lands; any export outranks the history.

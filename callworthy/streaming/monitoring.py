@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from callworthy.campaign import CALL_THRESHOLD, COST_PER_CALL, REVENUE_PER_CONVERSION
+from callworthy.functions.literals import constant
 from callworthy.functions.measures import confusion_counts
 from callworthy.operators.drift import Buckets, contact_baseline, flag_drift, monitored_features, stability_index
 from callworthy.operators.evaluation import usable_scores
@@ -27,7 +28,7 @@ def track_weekly_drift(
     listed = prospects.where(F.col("listed_at").isNotNull()).withColumn("week_start", week_start)
     cells = buckets.assign(monitored_features(listed, lookups, keep=["week_start"]), keep=["week_start"])
     keys = ["week_start", "column_name"]
-    baseline_of_column = F.create_map(*(F.lit(part) for entry in baseline_counts.items() for part in entry))
+    baseline_of_column = constant(baseline_counts, "map<string, array<bigint>>")
 
     def against_baseline(counts: DataFrame) -> DataFrame:
         by_bucket = F.map_from_entries(F.collect_list(F.struct("bucket_no", "count"))).alias("by_bucket")
@@ -51,7 +52,9 @@ def track_daily_net_value(
     return keep_summary(warehouse, DAILY_NET_VALUE, valued, every)
 
 
-def _fixed_baseline(warehouse: Warehouse, contacts: DataFrame, lookups: Lookups) -> tuple[Buckets, dict[str, list[int]]]:
+def _fixed_baseline(
+    warehouse: Warehouse, contacts: DataFrame, lookups: Lookups
+) -> tuple[Buckets, dict[str, list[int]]]:
     """The buckets and each column's baseline counts, fitted at the first start and reread at every later one.
 
     The stream's state counts by bucket number, which would mean something else under refitted buckets.

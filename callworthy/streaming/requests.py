@@ -1,5 +1,9 @@
 """Streams over the log of scoring requests: answers, daily health figures and each prospect's newest score."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -83,8 +87,8 @@ def keep_latest_scores(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         valid = parse_requests(batch.where(F.col("prospect_id").isNotNull())).where("is_valid")
-        scored = scorer.score_records(valid, "request_id")
-        columns = ("prospect_id", "request_id", PROBABILITY, _decision(threshold), _requested_at().alias("requested_at"))
+        scored = scorer.score_records(valid, "request_id").withColumn("requested_at", _requested_at())
+        columns = ("prospect_id", "request_id", PROBABILITY, _decision(threshold), "requested_at")
         table.upsert(scored.select(*columns), batch_id)
 
     return start_stream(warehouse, LATEST_SCORES, requests, upsert, every)
@@ -95,8 +99,16 @@ def latest_scores(warehouse: Warehouse) -> UpsertTable:
 
 
 def _once_each(requests: DataFrame) -> DataFrame:
-    """Drop copies however late they come. The state holds one id per request and never expires."""
-    return requests.dropDuplicates(["request_id"])
+    """Drop copies however late they come. The state holds one id per request and never expires.
+
+    Spark shuffles a stream before it drops duplicates, so a flood of retries is thinned where it is read.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["request_id"], return_index=True)[1])
+
+    return requests.mapInArrow(thin, requests.schema).dropDuplicates(["request_id"])
 
 
 def _requested_at() -> Column:

@@ -43,7 +43,7 @@ ORDINARY_CONTACT = {
 
 ODD_VALUES = {
     "age": [0, 240],
-    "job": ["", "OVERALL", "Services ", "régisseur", "会社員", "😀", "￮"],
+    "job": ["", "OVERALL", "Services ", "régisseur", "会社員", "😀", "\uffee"],
     "marital": ["Single", "a=b"],
     "balance": [-0.0, 1e12, -1e9],
     "month": ["MAR", "may "],
@@ -143,6 +143,9 @@ def add_rows(folder: Path, **tables: Iterable[dict]) -> str:
     return str(folder)
 
 
+def sample_rows(data_dir: str, name: str) -> list[dict]:
+    return pq.read_table(table_path(data_dir, name)).to_pylist()
+
+
 def stored_models(data_dir: str) -> dict[str, list[dict]]:
-    names = ("stored_lookups", "champion_trees", "challenger_weights")
-    return {name: pq.read_table(table_path(data_dir, name)).to_pylist() for name in names}
+    return {name: sample_rows(data_dir, name) for name in ("stored_lookups", "champion_trees", "challenger_weights")}

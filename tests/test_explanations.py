@@ -48,6 +48,7 @@ class Game:
 
     def __init__(self, record):
         coalitions = [frozenset(team) for size in range(len(PLAYERS) + 1) for team in combinations(PLAYERS, size)]
+        self.record = record
         self.worth = {team: brute_force.tree_output(NODES, record, team) for team in coalitions}
 
     def shapley(self, a):
@@ -92,6 +93,15 @@ def test_importance_ranks_slots_by_mean_absolute_value(spark, folder, games):
     assert [tuple(row) for row in found] == [(slot, pytest.approx(means[slot]), rank) for rank, slot in ranked]
 
 
+def test_the_summary_tells_how_far_and_which_way_each_slot_pushes(spark, folder, games):
+    found = explanations.shapley_summary(spark, folder).collect()
+    assert sorted(row.slot for row in found) == PLAYERS
+    for slot, *figures in found:
+        pairs = np.array([(brute_force.slot_value(g.record, slot), g.shapley(slot)) for g in games.values()], float)
+        direction = np.corrcoef(pairs[~np.isnan(pairs[:, 0])].T)[0, 1]
+        assert figures == pytest.approx([np.abs(pairs[:, 1]).mean(), pairs[:, 1].min(), pairs[:, 1].max(), direction])
+
+
 def test_each_prospect_gets_its_three_strongest_interactions(spark, folder, games):
     expected = []
     for key, game in sorted(games.items()):

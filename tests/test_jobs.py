@@ -114,7 +114,8 @@ def test_lead_scores_follow_the_trees_and_a_rerun_replaces_them(built, data_dir)
 
 def test_a_shifted_split_raises_the_drift_flag(built, warehouse):
     gold = built.read(layers.GOLD)
-    warehouse.overwrite(layers.GOLD, gold.withColumns({"age": gold.age + 40 * (gold.split == "val").cast("int"), "previous": F.lit(None).cast("int")}))
+    changes = {"age": F.expr("IF(split = 'val', age + 40, age)"), "previous": F.lit(None).cast("int")}
+    warehouse.overwrite(layers.GOLD, gold.withColumns(changes))
     report = {row.column_name: row for row in monitoring.check_drift(warehouse).collect()}
     assert report["age"].status == "major_shift" and report["previous"][1:] == (1, None, None, True)
     assert monitoring.drift_detected(warehouse)
@@ -130,7 +131,8 @@ def test_a_prior_that_saw_other_rows_is_caught(built, warehouse):
 def test_the_champion_changes_only_when_the_gate_passes(built):
     metrics = dict.fromkeys(QUALITY_METRICS, 0.7)
     earlier = {"run_id": 1, "registry_name": "gated", "started_at": builders.START, "metrics": metrics}
-    registry = ModelRegistry(built, "gated", builders.table(built.spark, "model_runs", [earlier | {"run_alias": "champion"}]))
+    history = builders.table(built.spark, "model_runs", [earlier | {"run_alias": "champion"}])
+    registry = ModelRegistry(built, "gated", history)
     with pytest.raises(LookupError):
         registry.champion()
 
@@ -147,8 +149,8 @@ def test_the_champion_changes_only_when_the_gate_passes(built):
 
 def test_only_train_rows_are_learned_from(built):
     gold = built.read(layers.GOLD)
-    is_train = gold.split == "train"
-    tampered = gold.withColumns({"y": F.when(is_train, gold.y).otherwise(1 - gold.y), "job": F.when(is_train, gold.job)})
+    flipped, renamed = F.expr("IF(split = 'train', y, 1 - y)"), F.expr("IF(split = 'train', job, 'retired')")
+    tampered = gold.withColumns({"y": flipped, "job": renamed})
     (honest,), (other,) = (training.train_models(features, [LogisticLearner()]) for features in (gold, tampered))
     assert honest.bundle.model == other.bundle.model
 
@@ -192,8 +194,8 @@ def test_the_serving_bundle_holds_the_best_model_and_its_best_f1_threshold(wareh
     assert set(scored.contact_id[scored[PROBABILITY].isna()]) == incomplete != set()
 
     test = scored[scored.split == "test"].dropna()
-    grid = [step * 0.01 + 0.01 for step in range(99)]
-    best = max(grid, key=lambda t: test.y[test[PROBABILITY] >= t].sum() / ((test[PROBABILITY] >= t).sum() + test.y.sum()))
+    called = {threshold: test.y[test[PROBABILITY] >= threshold] for threshold in (i * 0.01 + 0.01 for i in range(99))}
+    best = max(called, key=lambda threshold: called[threshold].sum() / (len(called[threshold]) + test.y.sum()))
     bundle = ServingBundle.load(warehouse.spark, folder)
     assert (bundle.model_name, bundle.threshold) == ("logistic_regression", best)
 
@@ -206,7 +208,8 @@ def test_the_serving_bundle_holds_the_best_model_and_its_best_f1_threshold(wareh
 def test_the_nightly_chain_stops_at_a_failure_and_resumes_there(spark, warehouse, tmp_path):
     landing = str(tmp_path / "landing")
     correction = builders.delivery(1, builders.export_text([builders.contact(1, age=111)]), day=1)
-    land_files(builders.table(spark, "landing_files", [correction, builders.delivery(2, builders.export_text(CONTACTS))]), landing)
+    original = builders.delivery(2, builders.export_text(CONTACTS))
+    land_files(builders.table(spark, "landing_files", [correction, original]), landing)
 
     with pytest.raises(RuntimeError, match="out of order"):
         run_nightly(warehouse, landing, learners=[BrokenLearner()])

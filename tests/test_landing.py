@@ -4,11 +4,13 @@ import pytest
 
 from callworthy.campaign import CONTACT_TYPES, RAW_TYPES
 from callworthy.plans import layers
+from callworthy.queries import sql
+from callworthy.queries.preparation import quarantined_lines
 from callworthy.sources.flat_file import read_call_history
 from callworthy.sources.landing import check_headers, land_files
 from callworthy.sources.tables import MissingColumnsError
 from tests.builders import contact, delivery, export_text, table
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, connect
 
 
 def ingest(warehouse, deliveries):
@@ -26,7 +28,7 @@ def test_column_order_quoting_and_line_ends_do_not_matter(warehouse):
     rows = [contact(1, job='say "hi"; bye', marital=" single "), contact(2, job="会社員 \\", balance=None)]
     texts = [
         export_text(rows),
-        "﻿" + export_text(rows, line_end="\r\n"),
+        "\ufeff" + export_text(rows, line_end="\r\n"),
         export_text(rows, sorted(CONTACT_TYPES)).removesuffix("\n"),
         export_text([row | {"note;s": "x" * 50_000} for row in rows], ["note;s", *CONTACT_TYPES], "\n\n"),
     ]
@@ -57,6 +59,16 @@ def test_unreadable_lines_are_quarantined_with_their_place_and_reason(warehouse)
     assert sorted(quarantined.collect()) == [(7, no, *entry) for no, entry in enumerate(bad.items(), start=2)]
 
 
+def test_every_line_of_an_accepted_sample_file_is_either_loaded_or_quarantined(spark, data_dir):
+    database = connect(data_dir)
+    accepted = database.sql(sql.statement("landing_header_check")).filter("accepted").df().file_id
+    texts = database.table("landing_files").df().set_index("file_id").csv_text[accepted]
+    lines = {(key, no): line for key, text in texts.items() for no, line in enumerate(text.splitlines()[1:], 2) if line}
+    loaded = set(database.sql(sql.statement("readable_lines")).select("file_id, line_no").fetchall())
+    quarantined = {(row.file_id, row.line_no): row.line for row in quarantined_lines(spark, data_dir).collect()}
+    assert quarantined == {place: line for place, line in lines.items() if place not in loaded} != {}
+
+
 def test_files_without_the_required_columns_are_rejected_and_reported(warehouse):
     text = export_text([contact(1)])
     deliveries = [

@@ -90,7 +90,7 @@ def test_newton_reaches_the_optimum_that_mllib_approaches(train, unseen):
 @pytest.mark.parametrize("max_compiled_nodes", [0, 10_000], ids=["walked", "compiled"])
 def test_node_tables_score_as_the_mllib_model_that_they_came_from(train, unseen, monkeypatch, max_compiled_nodes):
     monkeypatch.setattr(trees, "MAX_COMPILED_NODES", max_compiled_nodes)
-    same = GBTClassifier(maxIter=4, maxDepth=3, stepSize=BOOSTING.learning_rate / 2, seed=42)
+    same = GBTClassifier(maxIter=4, maxDepth=3, stepSize=0.2, seed=42)
     expected = mllib_scores(same, train, unseen, train.design.unscaled, train.counts.boosting_weight())
     model = replace(BOOSTING, row_share=1.0, slot_share=1.0).fit(train)
     np.testing.assert_allclose(scores(model, unseen)[PROBABILITY], expected, rtol=1e-12)
@@ -108,8 +108,8 @@ def test_a_forest_cut_from_a_larger_one_keeps_its_limits_and_can_be_explained(sp
 
 
 def test_a_network_does_not_depend_on_input_order_or_on_how_shards_are_added_up(rows, train, monkeypatch):
-    first = NETWORK.fit(train)
-    np.testing.assert_array_equal(NETWORK.fit(TrainingSet.of(in_split(rows, "train").repartition(7))).weights, first.weights)
+    reordered = TrainingSet.of(in_split(rows, "train").repartition(7))
+    np.testing.assert_array_equal(NETWORK.fit(reordered).weights, NETWORK.fit(train).weights)
 
     many_shards = replace(train, rows=checkpoint(train.rows.repartition(9)))
     directly = LogisticLearner().fit(many_shards)
@@ -139,16 +139,19 @@ def test_out_of_fold_probabilities_cannot_know_their_own_label(train):
 def test_neighbour_search_scores_equal_a_direct_cross_validation(train):
     search = tuning.search_neighbours(train)
     table = train.rows.toPandas()
-    matrix, ids, labels, folds = brute_force.design_matrix(table, table), *(table[c].to_numpy() for c in (KEY, "y", "fold"))
-    nearest = {}
-    for metric, norm in (("euclidean", 2), ("manhattan", 1)):
-        distances = [np.where(folds == fold, np.inf, np.linalg.norm(matrix - row, norm, axis=1)) for row, fold in zip(matrix, folds, strict=True)]
-        nearest[metric] = [(row, brute_force.nearest(row, ids, 40)) for row in distances]
+    matrix = brute_force.design_matrix(table, table)
+    ids, labels, folds = (table[name].to_numpy() for name in (KEY, "y", "fold"))
+    voters = {"euclidean": [], "manhattan": []}
+    for row, fold in zip(matrix, folds, strict=True):
+        for metric, norm in (("euclidean", 2), ("manhattan", 1)):
+            distances = np.where(folds == fold, np.inf, np.linalg.norm(matrix - row, norm, axis=1))
+            nearest = brute_force.nearest(distances, ids, 40)
+            voters[metric].append((distances[nearest], labels[nearest]))
 
     assert len(search.candidates) == 20
     for learner, score in zip(search.candidates, search.scores, strict=True):
-        voters = [(row[found][: learner.n_neighbours], labels[found][: learner.n_neighbours]) for row, found in nearest[learner.metric]]
-        votes = np.round([brute_force.vote(*voter, learner.weighting) for voter in voters], 9)
+        k, weighting = learner.n_neighbours, learner.weighting
+        votes = np.round([brute_force.vote(far[:k], y[:k], weighting) for far, y in voters[learner.metric]], 9)
         expected = np.mean([brute_force.roc_auc(labels[folds == fold], votes[folds == fold]) for fold in range(5)])
         assert score == pytest.approx(expected, abs=1e-4)
 

@@ -22,7 +22,8 @@ from tests.comparison import assert_same_rows
 
 @pytest.fixture(scope="module")
 def contacts_dir(spark, tmp_path_factory):
-    return builders.add_rows(tmp_path_factory.mktemp("contacts"), contacts=builders.random_contacts(1_200, odd_share=0.02))
+    contacts = builders.random_contacts(1_200, odd_share=0.02)
+    return builders.add_rows(tmp_path_factory.mktemp("contacts"), contacts=contacts)
 
 
 @pytest.fixture(scope="module")

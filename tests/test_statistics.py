@@ -71,7 +71,8 @@ def test_approximate_drift_is_exact_for_the_deciles_that_it_reports(spark, data_
     report = production.approx_drift_report(spark, data_dir).collect()
     assert sorted(row.column_name for row in report) == sorted(MONITORED_FEATURES)
     for row in report:
-        sides = [cells.value[(cells.column_name == row.column_name) & (cells.is_baseline == side)] for side in (True, False)]
+        own = cells[cells.column_name == row.column_name]
+        sides = [own.value[own.is_baseline], own.value[~own.is_baseline]]
         assert [row.n_baseline, row.n_current] == [len(side) for side in sides]
         for level, decile in zip(np.arange(1, 10) / 10, row.deciles, strict=True):
             assert_near_quantile(sides[0], decile, level)
@@ -120,8 +121,8 @@ def test_the_replay_in_stretches_equals_the_replay_in_sequence(spark, stretch_le
         registry = draw.choice(["national"] * 5 + ["branch", f"small_{run_id % 7}"])
         roc_auc = draw.choice([None, float("nan"), -0.5, *(0.8 + draw.randint(-6, 6) * 0.005 for _ in range(9))])
         started_at = builders.START + timedelta(hours=run_id // 2)
-        metrics = {"pr_auc": 0.4, "roc_auc": roc_auc}
-        runs.append({"run_id": run_id, "training_id": -run_id, "registry_name": registry, "started_at": started_at, "metrics": metrics})
+        run = {"run_id": run_id, "training_id": -run_id, "registry_name": registry, "started_at": started_at}
+        runs.append(run | {"metrics": {"pr_auc": 0.4, "roc_auc": roc_auc}})
 
         champion_id, bar = champions.get(registry, (None, 0.0))
         promoted = roc_auc is not None and roc_auc >= bar - 0.01
