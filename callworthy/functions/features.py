@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from callworthy.campaign import HIGH_SEASON
+from callworthy.functions.literals import sql_string
 
 NEVER_CONTACTED = -1
 
@@ -80,8 +81,8 @@ def derived_features() -> dict[str, Column]:
     }
 
 
-def slot_value(slot: str) -> Column:
-    """The number that a model reads for a slot: a numeric column, or 1/0 for ``column=category``."""
-    column, is_indicator, category = slot.partition("=")
-    value = F.col(column).eqNullSafe(category) if is_indicator else F.col(column)
-    return value.cast("double")
+def slot_sql(slot: str) -> str:
+    """SQL for the number that a model reads for a slot: a numeric column, or 1/0 for ``column=category``."""
+    name, is_indicator, category = slot.partition("=")
+    column = "`" + name.replace("`", "``") + "`"
+    return f"double({column} <=> {sql_string(category)})" if is_indicator else f"double({column})"

@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
@@ -13,12 +14,21 @@ def constant(value: list | dict, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def array_of_doubles(elements: Iterable[str]) -> Column:
+    return F.expr(f"CAST(array({', '.join(elements)}) AS array<double>)")
+
+
 def sql_double(number: float) -> str:
     """A literal that Spark reads back as exactly this double; a bare ``0.1`` would be a decimal."""
     number = float(number)
     return f"{number!r}D" if math.isfinite(number) else f"double('{number}')"
 
 
+def sql_string(text: str) -> str:
+    """A literal for any text. Unusual text is given as bytes, which no escaping rule or variable can alter."""
+    return f"'{text}'" if re.fullmatch(r"[\w .-]*", text) else f"string(X'{text.encode().hex()}')"
+
+
 def sql_count_true(conditions: Iterable[str]) -> str:
     """How many of the conditions hold; null if one of them is null."""
     return " + ".join(f"int({condition})" for condition in conditions) or "0"

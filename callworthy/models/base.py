@@ -2,14 +2,14 @@
 
 import math
 from dataclasses import asdict, dataclass, replace
-from functools import cached_property
 from typing import ClassVar, Protocol, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callworthy.campaign import CATEGORY_FEATURES, MODEL_INPUTS, N_FOLDS, NUMERIC_SLOTS, PROBABILITY
-from callworthy.functions.features import slot_value
+from callworthy.functions.features import slot_sql
+from callworthy.functions.literals import array_of_doubles
 from callworthy.operators.balance import ClassCounts
 from callworthy.operators.encoding import Scaling, distinct_categories
 from callworthy.operators.lookups import Lookups
@@ -57,16 +57,15 @@ class Design:
     def slots(self) -> list[str]:
         return [*NUMERIC_SLOTS, *self.indicators]
 
-    @cached_property
+    @property
     def unscaled(self) -> Column:
         """The array of slot values, for a row with the model inputs."""
-        return F.array(*map(slot_value, self.slots))
+        return array_of_doubles(map(slot_sql, self.slots))
 
-    @cached_property
+    @property
     def scaled(self) -> Column:
         """The same with the numeric slots standardised."""
-        numbers = (F.expr(self.scaling.sql(name)) for name in NUMERIC_SLOTS)
-        return F.array(*numbers, *map(slot_value, self.indicators))
+        return array_of_doubles([*map(self.scaling.sql, NUMERIC_SLOTS), *map(slot_sql, self.indicators)])
 
 
 @dataclass(frozen=True)

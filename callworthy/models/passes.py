@@ -6,6 +6,7 @@ run again. Any number of fits, such as all candidates and folds of a search, can
 
 import math
 from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import Protocol
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callworthy.functions.matrices import pack, to_matrix, unpack
-from callworthy.runtime import checkpoint
+from callworthy.runtime import checkpoint, concurrently
 
 # About the most reports that one task, or the final collect, has to add up for a fit.
 FAN_IN = 32
@@ -42,10 +43,16 @@ def run_passes(rows: DataFrame, numbers: Column, width: int, fits: Sequence[Fit]
 
     shards = checkpoint(rows.select(numbers.alias("numbers")).mapInArrow(to_blocks, "block binary"))
     n_shards = shards.rdd.getNumPartitions()
-    while running := [fit for fit in fits if not fit.is_finished]:
-        reports = _one_pass(shards, n_shards, width, running)
-        for number, fit in enumerate(running):
-            fit.advance(unpack(reports.filter(pc.field("fit_no") == number)["sums"]).sum(axis=0))
+
+    def run(lane: Sequence[Fit]) -> None:
+        while running := [fit for fit in lane if not fit.is_finished]:
+            reports = _one_pass(shards, n_shards, width, running)
+            for number, fit in enumerate(running):
+                fit.advance(unpack(reports.filter(pc.field("fit_no") == number)["sums"]).sum(axis=0))
+
+    # All fits share one pass, unless there are so few shards that this would leave cores idle.
+    n_lanes = min(len(fits), max(1, rows.sparkSession.sparkContext.defaultParallelism // n_shards))
+    concurrently(rows.sparkSession, [partial(run, fits[lane::n_lanes]) for lane in range(n_lanes)])
 
 
 def _one_pass(shards: DataFrame, n_shards: int, width: int, fits: Sequence[Fit]) -> pa.Table:

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callworthy.functions.barrier import computed_once
-from callworthy.functions.features import slot_value
-from callworthy.functions.literals import sql_double, sql_sum
+from callworthy.functions.features import slot_sql
+from callworthy.functions.literals import array_of_doubles, sql_double, sql_sum
 from callworthy.functions.matrices import to_matrix, to_vector
 from callworthy.runtime import collect_bounded
 from callworthy.sources.tables import TABLE_TYPES, ddl
@@ -112,7 +112,7 @@ class TreeEnsemble:
 
     def slot_values(self) -> Column:
         """The array of this ensemble's slots, for a record with the model inputs."""
-        return F.array(*map(slot_value, self.slots)).cast("array<double>")
+        return array_of_doubles(map(slot_sql, self.slots))
 
     def with_output(self, records: DataFrame, name: str) -> DataFrame:
         """Add the ensemble's output to a table or stream with the model inputs."""
@@ -124,18 +124,17 @@ class TreeEnsemble:
 
             return records.withColumn(name, walk_trees(self.slot_values()))
 
-        slots = {f"_slot_{number}": slot_value(slot) for number, slot in enumerate(self.slots)}
         # With nulls replaced by an infinity on the side they take, every node is one plain comparison.
-        filled = {
-            f"{slot}_{side}": f"coalesce({slot}, {sql_double(stand_in)}) AS {slot}_{side}"
-            for slot in slots
+        slots = {
+            f"_slot_{number}_{side}": f"coalesce({slot_sql(slot)}, {sql_double(stand_in)})"
+            for number, slot in enumerate(self.slots)
             for side, stand_in in (("left", -np.inf), ("right", np.inf))
         }
-        rows = records.withColumns(slots | {name: F.lit(0.0)}).selectExpr("*", *filled.values())
+        rows = records.selectExpr("*", f"0D AS {name}", *(f"{value} AS {slot}" for slot, value in slots.items()))
         n_steps = min(len(self.roots), math.ceil(len(self.left) / NODES_PER_STEP))
         for roots in np.array_split(self.roots, n_steps):
             rows = rows.withColumn(name, computed_once(F.expr(sql_sum([name, *map(self._node_sql, roots)]))))
-        return rows.drop(*slots, *filled)
+        return rows.select(*records.columns, name)
 
     def output(self, slots: np.ndarray) -> np.ndarray:
         """The ensemble's output for a batch of slot values, one record per row."""
