@@ -74,6 +74,9 @@ MONITORED_FEATURES = (
 MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 HIGH_SEASON = ("mar", "sep", "oct", "dec")
 
+# The key of the feature table.
+KEY = "client_index"
+
 # The column in which every model gives its score.
 PROBABILITY = "subscription_probability"
 

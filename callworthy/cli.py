@@ -38,7 +38,7 @@ def _list(options: argparse.Namespace) -> None:
 
 def _query(options: argparse.Namespace) -> None:
     """Run a ready-made query, and show its first rows or write all of them."""
-    result = all_queries()[options.name](_session(), options.data)
+    result = all_queries()[options.name](_session(options), options.data)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -47,7 +47,7 @@ def _query(options: argparse.Namespace) -> None:
 
 def _nightly(options: argparse.Namespace) -> None:
     """Run or resume the chain from landed files to a retrained model and a drift check."""
-    history = _session().read.parquet(options.run_history) if options.run_history else None
+    history = _session(options).read.parquet(options.run_history) if options.run_history else None
     run_nightly(_warehouse(options), options.landing, history, stop_after=options.stop_after).show()
 
 
@@ -68,32 +68,34 @@ def _score_leads(options: argparse.Namespace) -> None:
 
 def _answer_requests(options: argparse.Namespace) -> None:
     """Answer scoring requests as a stream."""
-    requests = stream_table(_session(), options.data, "score_requests")
+    requests = stream_table(_session(options), options.data, "score_requests")
     scorer, threshold = _scorer_and_threshold(options, DEFAULT_THRESHOLD)
     answer_requests(_warehouse(options), requests, scorer, threshold, options.every).awaitTermination()
 
 
-def _session() -> SparkSession:
-    builder = SparkSession.builder.appName("callworthy")
-    return builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true").getOrCreate()
+def _session(options: argparse.Namespace) -> SparkSession:
+    settings = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+    settings |= dict(setting.split("=", 1) for setting in options.conf)
+    return SparkSession.builder.appName("callworthy").config(map=settings).getOrCreate()
 
 
 def _warehouse(options: argparse.Namespace) -> Warehouse:
-    return Warehouse(_session(), options.warehouse, options.database)
+    return Warehouse(_session(options), options.warehouse, options.database)
 
 
 def _scorer_and_threshold(options: argparse.Namespace, usual_threshold: float) -> tuple[RecordScorer, float]:
     if options.stored_models:
-        scorer, threshold = Champion.load(_session(), options.stored_models), usual_threshold
+        scorer, threshold = Champion.load(_session(options), options.stored_models), usual_threshold
     else:
         registry = ModelRegistry(_warehouse(options))
-        scorer = ServingBundle.load(_session(), options.bundle) if options.bundle else registry.champion()
+        scorer = ServingBundle.load(_session(options), options.bundle) if options.bundle else registry.champion()
         threshold = scorer.threshold
     return scorer, threshold if options.threshold is None else options.threshold
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="callworthy", description="Campaign propensity analytics on Spark.")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, run: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:

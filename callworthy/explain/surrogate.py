@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from callworthy.campaign import CATEGORY_FEATURES, NUMERIC_SLOTS, PROBABILITY, SEED
 from callworthy.functions.hashing import uniform
-from callworthy.functions.literals import constant, sql_count_true, sql_double
+from callworthy.functions.literals import constant, sql_bucket
 from callworthy.functions.matrices import from_matrix, to_vector
 from callworthy.operators.ordering import running_totals
 from callworthy.operators.quantiles import even_quantiles
@@ -190,7 +190,7 @@ def _local_fit(
 
 
 def _bin_sql(name: str, cuts: Sequence[float]) -> str:
-    return sql_count_true(f"{name} > {sql_double(cut)}" for cut in cuts)
+    return sql_bucket(name, cuts, right_closed=True)
 
 
 def _range_labels(name: str, cuts: Sequence[float]) -> list[str]:

@@ -29,9 +29,20 @@ def sql_string(text: str) -> str:
     return f"'{text}'" if re.fullmatch(r"[\w .-]*", text) else f"string(X'{text.encode().hex()}')"
 
 
-def sql_count_true(conditions: Iterable[str]) -> str:
-    """How many of the conditions hold; null if one of them is null."""
-    return " + ".join(f"int({condition})" for condition in conditions) or "0"
+def sql_bucket(column: str, edges: Sequence[float], right_closed: bool = False) -> str:
+    """The number, from 0, of a value's bucket between ascending edges, by binary search; null for null.
+
+    A value on an edge goes to the bucket above it, or with ``right_closed`` to the one below.
+    """
+
+    def search(first: int, last: int) -> str:
+        if first == last:
+            return str(first)
+        middle = (first + last) // 2
+        is_below = f"`{column}` {'<=' if right_closed else '<'} {sql_double(edges[middle])}"
+        return f"IF({is_below}, {search(first, middle)}, {search(middle + 1, last)})"
+
+    return f"IF(`{column}` IS NULL, NULL, {search(0, len(edges))})"
 
 
 def sql_sum(addends: Sequence[str]) -> str:

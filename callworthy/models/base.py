@@ -7,7 +7,7 @@ from typing import ClassVar, Protocol, Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callworthy.campaign import CATEGORY_FEATURES, MODEL_INPUTS, N_FOLDS, NUMERIC_SLOTS, PROBABILITY
+from callworthy.campaign import CATEGORY_FEATURES, KEY, MODEL_INPUTS, N_FOLDS, NUMERIC_SLOTS, PROBABILITY
 from callworthy.functions.features import slot_sql
 from callworthy.functions.literals import array_of_doubles
 from callworthy.operators.balance import ClassCounts
@@ -16,8 +16,6 @@ from callworthy.operators.lookups import Lookups
 from callworthy.operators.splitting import stratified_folds
 from callworthy.runtime import checkpoint, collect_bounded
 
-KEY = "client_index"
-
 # A one-hot column with more categories than a model can hold belongs among the frequency-encoded ones.
 MAX_INDICATORS = 2_000
 

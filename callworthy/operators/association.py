@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callworthy.campaign import SEASONAL_PRIOR
-from callworthy.functions.literals import sql_count_true, sql_double
+from callworthy.functions.literals import sql_bucket
 from callworthy.functions.measures import settled
 from callworthy.operators.ordering import top_per_group
 from callworthy.operators.quantiles import even_quantiles
@@ -41,10 +41,7 @@ def binned_mutual_information(rows: DataFrame, features: Sequence[str]) -> DataF
     """Each numeric feature's mutual information with the label, in nats, from counts per bin."""
     continuous = _continuous(rows, features)
     deciles = even_quantiles(rows, continuous, 10) if continuous else {}
-    bins = {
-        name: F.expr(sql_count_true(f"`{name}` >= {sql_double(edge)}" for edge in sorted(set(edges))))
-        for name, edges in deciles.items()
-    }
+    bins = {name: F.expr(sql_bucket(name, sorted(set(edges)))) for name, edges in deciles.items()}
     cells = (
         long_values(rows.withColumns(bins), features, keep=["y"])
         .groupBy(F.col("column_name").alias("feature"), "value", "y")

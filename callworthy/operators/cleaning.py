@@ -48,6 +48,12 @@ class ClipBounds(NamedTuple):
         }
 
 
+def winsorize(rows: DataFrame, column: str, lowest: int = 1, highest: int = 99, parts: int = 100) -> DataFrame:
+    """Clip any numeric column to its exact quantiles ``lowest / parts`` and ``highest / parts``."""
+    low, high = exact_quantiles(rows, {column: (lowest, highest)}, parts)[column] or (None, None)
+    return rows.withColumn(column, clip(column, low, high))
+
+
 def clean_contacts(contacts: DataFrame, rank_error: float | None = None) -> DataFrame:
     """Drop the leaking column, split the contact history, clip outliers, encode the label, merge duplicates.
 

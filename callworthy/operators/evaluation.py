@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callworthy.campaign import DEFAULT_THRESHOLD
-from callworthy.functions.literals import sql_count_true, sql_double
+from callworthy.functions.literals import sql_bucket
 from callworthy.functions.measures import (
     CONFUSION_COUNTS,
     QUALITY_METRICS,
@@ -108,7 +108,7 @@ def roc_pr_curve(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
 def calibration_curve(scores: DataFrame, groups: Sequence[str], n_bins: int = 10) -> DataFrame:
     """Mean score and observed positive share in equal-width, right-closed bins; empty bins are left out."""
     edges = [k * (1 / n_bins) for k in range(1, n_bins)]
-    bin_no = F.expr(sql_count_true(f"probability > {sql_double(edge)}" for edge in edges))
+    bin_no = F.expr(sql_bucket("probability", edges, right_closed=True))
     return scores.groupBy(*groups, bin_no.alias("bin_no")).agg(
         F.count("*").alias("n_rows"),
         F.avg("probability").alias("mean_probability"),

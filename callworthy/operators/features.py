@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from callworthy.campaign import FREQUENCY_SOURCES, MODEL_INPUTS, NUMERIC_FEATURES, SEASONAL_PRIOR
+from callworthy.campaign import FREQUENCY_SOURCES, KEY, MODEL_INPUTS, NUMERIC_FEATURES, SEASONAL_PRIOR
 from callworthy.functions.features import contact_history, derived_features
 from callworthy.operators.cleaning import CLEAN_COLUMNS
 from callworthy.operators.lookups import Lookups
@@ -19,17 +19,19 @@ FEATURE_COLUMNS = (
 )
 
 
-def add_features(cleaned: DataFrame, key: str) -> DataFrame:
-    """Add the six features to cleaned rows that have a ``split``. Only train rows shape the seasonal prior."""
-    prior = Lookups.fit(in_split(cleaned, "train"), [SEASONAL_PRIOR])
-    featured = prior.apply(cleaned.withColumns(derived_features()), [SEASONAL_PRIOR])
-    return featured.select(key, "split", *CLEAN_COLUMNS, *FEATURE_COLUMNS)
+def key_and_split(cleaned: DataFrame) -> DataFrame:
+    """Cleaned rows as the gold table has them: keyed by ``client_index`` and split by its hash."""
+    return hash_split(cleaned.withColumnRenamed("contact_id", KEY), KEY)
+
 
+def add_features(cleaned: DataFrame, key: str = KEY, lookups: Lookups | None = None) -> DataFrame:
+    """Add the six features to cleaned rows that have a ``split``.
 
-def feature_table(cleaned: DataFrame) -> DataFrame:
-    """The gold table: cleaned rows keyed by ``client_index``, split by hash, with their features."""
-    keyed = cleaned.withColumnRenamed("contact_id", "client_index")
-    return add_features(hash_split(keyed, "client_index"), "client_index")
+    The seasonal prior comes from the given lookups, or else is fitted on the train rows alone.
+    """
+    lookups = lookups or Lookups.fit(in_split(cleaned, "train"), [SEASONAL_PRIOR])
+    featured = lookups.apply(cleaned.withColumns(derived_features()), [SEASONAL_PRIOR])
+    return featured.select(key, "split", *CLEAN_COLUMNS, *FEATURE_COLUMNS)
 
 
 def is_complete() -> Column:
@@ -38,6 +40,7 @@ def is_complete() -> Column:
 
 
 def describe_splits(features: DataFrame) -> DataFrame:
+    """Each split's number of rows, positive rate and number of incomplete rows."""
     return features.groupBy("split").agg(
         F.count("*").alias("n_rows"),
         F.avg("y").alias("positive_rate"),
@@ -45,15 +48,10 @@ def describe_splits(features: DataFrame) -> DataFrame:
     )
 
 
-def fit_frequencies(features: DataFrame) -> Lookups:
-    """The category shares of all train rows, the incomplete ones included."""
-    return Lookups.fit(in_split(features, "train"), FREQUENCY_SOURCES)
-
-
 def model_inputs(features: DataFrame, lookups: Lookups) -> DataFrame:
     """The complete rows of a feature table, with key, split, label and the 22 columns that models read."""
     encoded = lookups.apply(features.where(is_complete()), FREQUENCY_SOURCES)
-    return encoded.select("client_index", "split", "y", *MODEL_INPUTS)
+    return encoded.select(KEY, "split", "y", *MODEL_INPUTS)
 
 
 def add_row_features(records: DataFrame) -> DataFrame:

@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callworthy.campaign import COST_PER_CALL, DEFAULT_THRESHOLD, REVENUE_PER_CONVERSION
+from callworthy.functions.literals import constant, sql_bucket
 from callworthy.functions.measures import precision_recall_f1
 from callworthy.operators.joins import join_side
 from callworthy.operators.ordering import first_per_group, top_per_group
 
-# The candidate thresholds are 0.01, 0.02, ... 0.99.
-GRID_STEP = 0.01
-GRID_SIZE = 99
+# The usual candidates: 0.01, 0.02, ... 0.99.
+THRESHOLDS = tuple(step * 0.01 + 0.01 for step in range(99))
 
 VALUE_COLUMNS = ("calls_made", "conversions", "revenue", "cost", "net_value")
 
@@ -25,15 +25,15 @@ def sweep(
     groups: Sequence[str],
     cost_per_call: float = COST_PER_CALL,
     revenue_per_conversion: float = REVENUE_PER_CONVERSION,
+    thresholds: Sequence[float] = THRESHOLDS,
 ) -> DataFrame:
-    """Counts, quality and campaign value of labelled scores at all 99 thresholds, from one scan.
+    """Counts, quality and campaign value of labelled scores at every threshold, from one scan.
 
-    Each row is counted once, at the highest threshold it reaches. A group thus shrinks to at most 100
-    counts before the shuffle, and sums from the top down give the rest.
+    Each row is counted once, at the highest threshold it reaches. A group thus shrinks to one count per
+    threshold before the shuffle, and sums from the top down give the rest.
     """
-    probability = F.col("probability")
-    nearest = F.floor(probability / GRID_STEP - 0.5).cast("int")
-    highest_reached = F.least(nearest - (probability < _threshold(nearest)).cast("int"), F.lit(GRID_SIZE - 1))
+    thresholds = sorted(set(thresholds))
+    highest_reached = F.expr(sql_bucket("probability", thresholds)) - 1
     counts = scores.groupBy(*groups, highest_reached.alias("grid_no")).agg(
         F.struct(F.count("*").alias("n"), F.sum("y").alias("n_positive")).alias("counts")
     )
@@ -42,13 +42,13 @@ def sweep(
         F.sum("counts.n_positive").alias("n_positive"),
         F.map_from_entries(F.collect_list(F.struct("grid_no", "counts"))).alias("counts"),
     )
-    on_grid = F.transform(F.sequence(F.lit(0), F.lit(GRID_SIZE - 1)), lambda no: F.col("counts")[no])
+    on_grid = F.transform(F.sequence(F.lit(0), F.lit(len(thresholds) - 1)), lambda no: F.col("counts")[no])
     grid = per_group.select(*groups, "n_rows", "n_positive", F.posexplode(on_grid).alias("grid_no", "here"))
 
     from_the_top = Window.partitionBy(*groups).orderBy(F.desc("grid_no"))
     reached = grid.withColumns(
         {
-            "threshold": _threshold(F.col("grid_no")),
+            "threshold": constant(thresholds, "array<double>")[F.col("grid_no")],
             "calls_made": F.zeroifnull(F.sum("here.n").over(from_the_top)),
             "conversions": F.zeroifnull(F.sum("here.n_positive").over(from_the_top)),
         }
@@ -117,9 +117,5 @@ def nearest_to_threshold(scores: DataFrame, groups: Sequence[str], key: str, n:
     return top_per_group(scores, groups, [_distance_to_threshold(), key], n, "closeness_rank")
 
 
-def _threshold(grid_no: Column) -> Column:
-    return grid_no * GRID_STEP + GRID_STEP
-
-
 def _distance_to_threshold() -> Column:
     return F.abs(F.col("probability") - F.col("threshold"))

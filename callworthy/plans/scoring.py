@@ -5,10 +5,10 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callworthy.campaign import CALL_THRESHOLD, FREQUENCY_SOURCES, PROBABILITY, REQUEST_TYPES
+from callworthy.campaign import CALL_THRESHOLD, FREQUENCY_SOURCES, KEY, PROBABILITY, REQUEST_TYPES
 from callworthy.functions.features import lenient_label
 from callworthy.functions.measures import passes_gate, settled
-from callworthy.models.base import KEY, Model, RecordScorer
+from callworthy.models.base import Model, RecordScorer
 from callworthy.models.stored import Champion
 from callworthy.operators.evaluation import ranking_metrics
 from callworthy.operators.ordering import top_per_group

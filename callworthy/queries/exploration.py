@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callworthy.campaign import CONTACT_TYPES, RAW_TYPES
-from callworthy.models.base import KEY
+from callworthy.campaign import CONTACT_TYPES, KEY, RAW_TYPES
 from callworthy.operators import association, profiling
 from callworthy.operators.features import describe_splits
 from callworthy.operators.information import neighbour_mutual_information

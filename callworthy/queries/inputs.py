@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from callworthy.functions.features import lenient_label
 from callworthy.operators.cleaning import clean_contacts
 from callworthy.operators.evaluation import usable_scores
-from callworthy.operators.features import feature_table, fit_frequencies, model_inputs
+from callworthy.operators.features import add_features, key_and_split, model_inputs
+from callworthy.operators.lookups import Lookups
 from callworthy.operators.splitting import in_split
 from callworthy.plans.layers import build_gold, build_silver
 from callworthy.runtime import materialise
@@ -19,9 +20,21 @@ def labelled_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "contacts").withColumn("y", lenient_label())
 
 
+def split_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned contacts with their key and split, computed once for the passes that follow."""
+    return materialise(key_and_split(clean_contacts(read_table(spark, data_dir, "contacts"))))
+
+
 def features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the gold table, without publishing it."""
-    return feature_table(materialise(clean_contacts(read_table(spark, data_dir, "contacts"))))
+    return add_features(split_contacts(spark, data_dir))
+
+
+def features_and_lookups(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Lookups]:
+    """The same, with all four lookups of the train rows from a single scan."""
+    cleaned = split_contacts(spark, data_dir)
+    lookups = Lookups.fit(in_split(cleaned, "train"))
+    return add_features(cleaned, lookups=lookups), lookups
 
 
 def train_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,8 +43,7 @@ def train_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete rows of all splits with the 22 model inputs."""
-    gold = features(spark, data_dir)
-    return model_inputs(gold, fit_frequencies(gold))
+    return model_inputs(*features_and_lookups(spark, data_dir))
 
 
 def warehouse_with_gold(spark: SparkSession, data_dir: str) -> Warehouse:

@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from callworthy.campaign import CATEGORY_FEATURES, CONTACT_TYPES, MODEL_INPUTS, NUMERIC_SLOTS
-from callworthy.models.base import KEY
+from callworthy.campaign import CATEGORY_FEATURES, CONTACT_TYPES, KEY, MODEL_INPUTS, NUMERIC_SLOTS
 from callworthy.models.stored import stored_lookups
 from callworthy.operators import balance, cleaning, encoding, features, keys, splitting
 from callworthy.operators.lookups import Lookups
@@ -94,15 +93,15 @@ def oversample_minority(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_serving_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The month rates and category frequencies of the training rows, as saved for scoring."""
     path = f"{scratch_folder(spark)}/lookups"
-    Lookups.fit(inputs.train_features(spark, data_dir)).save(path)
+    Lookups.fit(splitting.in_split(inputs.split_contacts(spark, data_dir), "train")).save(path)
     return Lookups.load(spark, path).table
 
 
 def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 22 columns that models read, for every row that has all its numbers."""
-    gold = inputs.features(spark, data_dir)
+    """The 22 columns that models read, for every row that has all its numbers; the rest are counted in a report."""
+    gold, lookups = inputs.features_and_lookups(spark, data_dir)
     Warehouse.temporary(spark).report("model_inputs", n_incomplete_rows=gold.where(~features.is_complete()).count())
-    return features.model_inputs(gold, features.fit_frequencies(gold))
+    return features.model_inputs(gold, lookups)
 
 
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,6 +114,7 @@ def ordinal_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's categories as their positions among the sorted training values."""
     rows = inputs.features(spark, data_dir).where(features.is_complete())
     codes = encoding.OrdinalCodes.fit(splitting.in_split(rows, "train"), CATEGORY_FEATURES)
+    Warehouse.temporary(spark).overwrite("code_lists", codes.table)
     return codes.encode(rows.select(KEY, *CATEGORY_FEATURES), CATEGORY_FEATURES)
 
 

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from callworthy.campaign import PROBABILITY
+from callworthy.campaign import KEY, PROBABILITY
 from callworthy.models import tuning
-from callworthy.models.base import KEY, Design, Learner, TrainingSet
+from callworthy.models.base import Design, Learner, TrainingSet
 from callworthy.models.ensembles import BoostingLearner, ForestLearner
 from callworthy.models.knn import NeighbourLearner, NeighbourModel, points
 from callworthy.models.linear import LogisticLearner

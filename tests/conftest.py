@@ -11,9 +11,10 @@ from callworthy.sources.warehouse import Warehouse
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.crossJoin.enabled", "false")
         .config("spark.driver.memory", "6g")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")

@@ -8,10 +8,10 @@ from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
-from callworthy.campaign import PROBABILITY
+from callworthy.campaign import KEY, PROBABILITY
 from callworthy.explain.shapley import shapley_values
 from callworthy.models import passes, trees, tuning
-from callworthy.models.base import KEY, OneClassError, TrainingSet
+from callworthy.models.base import OneClassError, TrainingSet
 from callworthy.models.bundle import describe_model, load_model, save_model
 from callworthy.models.ensembles import BoostingLearner, ForestLearner
 from callworthy.models.knn import NeighbourLearner

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from callworthy.campaign import SEASONAL_PRIOR
+from callworthy.operators.cleaning import winsorize
 from callworthy.operators.encoding import OrdinalCodes
 from callworthy.operators.features import add_row_features
 from callworthy.operators.lookups import Lookups
@@ -37,6 +38,14 @@ def test_row_features_at_their_edges(spark):
         assert {name: row[name] for name in expected} == expected
 
 
+@pytest.mark.parametrize(
+    ("percentiles", "expected"), [((1, 99), [1.04, 2, 3, 4, 96.16, None]), ((0, 95), [1, 2, 3, 4, 80.8, None])]
+)
+def test_clipping_interpolates_its_bounds_and_keeps_nulls(spark, percentiles, expected):
+    rows = local_table(spark, enumerate([1, 2, 3, 4, 100, None]), "key int, x int")
+    assert [row.x for row in winsorize(rows, "x", *percentiles).orderBy("key").collect()] == pytest.approx(expected)
+
+
 @pytest.mark.parametrize("joined", [False, True], ids=["as literals", "joined"])
 def test_unseen_categories_get_no_frequency_and_the_unweighted_mean_rate(spark, request, joined):
     if joined:
@@ -49,7 +58,7 @@ def test_unseen_categories_get_no_frequency_and_the_unweighted_mean_rate(spark,
 
 
 def test_ordinal_codes_follow_code_points_and_decode_again(spark):
-    known = ["", "B", "a", "￮", "😀"]
+    known = ["", "B", "a", "\uffee", "😀"]
     rows = local_table(spark, enumerate([*known, "unseen", None]), "key int, text string")
     codes = OrdinalCodes.fit(rows.where(F.col("key") < len(known)), ["text"])
     encoded = codes.encode(rows, ["text"])

@@ -38,6 +38,12 @@ def test_strategies_are_priced_with_the_given_costs_and_threshold(eight_scores):
     np.testing.assert_allclose([row[1:] for row in compared], [(0.85, 1, 1, 10, 1, 9), (0.11, 7, 4, 40, 7, 33)])
 
 
+def test_a_sweep_takes_any_thresholds_and_keeps_those_that_no_score_reaches(eight_scores):
+    swept = thresholds.sweep(eight_scores, [], thresholds=[0.95, 0.3, 0.8])
+    found = sorted(swept.select("threshold", "calls_made", "conversions").collect())
+    assert found == [(0.3, 7, 4), (0.8, 3, 2), (0.95, 0, 0)]
+
+
 def test_approximate_metrics_keep_their_error_when_scores_tie_or_crowd(spark):
     random_numbers = np.random.default_rng(1)
     labels = (random_numbers.random(3_000) < 0.2).astype(int)
