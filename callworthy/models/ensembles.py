@@ -82,7 +82,7 @@ class ForestLearner:
 
     def cut_from(self, larger: ForestModel) -> ForestModel:
         """This forest out of one that was grown alike, but with more trees or looser limits on growth."""
-        return ForestModel(larger.trees.first(self.n_trees).pruned(self.depth, self.min_split_rows))
+        return ForestModel(larger.trees.cut(self.n_trees, self.depth, self.min_split_rows))
 
 
 @dataclass(frozen=True)
@@ -112,12 +112,13 @@ class BoostingLearner:
             minWeightFractionPerNode=min(self.min_child_weight / (2 * counts.negatives), 0.49),
             seed=self.seed,
         ).fit(checkpoint(_for_mllib(train, counts.boosting_weight())))
+        trees = _node_table(boosted, train)
         # MLlib's margin is half the log-odds.
-        return BoostedModel(_node_table(boosted, train).scaled(2.0))
+        return BoostedModel(replace(trees, value=2 * trees.value))
 
     def cut_from(self, longer: BoostedModel) -> BoostedModel:
         """This model out of one that was boosted alike, but for longer."""
-        return BoostedModel(longer.trees.first(self.n_rounds))
+        return BoostedModel(longer.trees.cut(self.n_rounds, self.max_depth))
 
 
 def _for_mllib(train: TrainingSet, weight: Column) -> DataFrame:

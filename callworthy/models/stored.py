@@ -24,7 +24,7 @@ class Champion:
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> Self:
         trees = TreeEnsemble.from_table(read_table(spark, data_dir, "champion_trees"))
-        return cls(BoostedModel(trees), stored_lookups(spark, data_dir))
+        return cls(BoostedModel(trees.compiled()), stored_lookups(spark, data_dir))
 
     def prepare(self, records: DataFrame) -> DataFrame:
         return prepare_records(records, self.lookups)

@@ -5,7 +5,7 @@ The ensemble's output is the sum of the leaf values that the record reaches, one
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -26,7 +26,7 @@ NODE_TYPES = TABLE_TYPES["champion_trees"]
 
 # The largest ensemble that is fetched and broadcast, at about 50 bytes a node.
 MAX_NODES = 30_000_000
-# Up to this size the trees are compiled into the query; beyond it, planning costs more than it saves.
+# Beyond this size, compiling trees into a query costs more than it saves.
 MAX_COMPILED_NODES = 4_000
 # Compiled trees are added in steps, each of which stays below the size at which the JVM stops optimising a method.
 NODES_PER_STEP = 300
@@ -47,6 +47,7 @@ class TreeEnsemble:
     right: np.ndarray
     value: np.ndarray
     cover: np.ndarray
+    is_compiled: bool = False
 
     @classmethod
     def from_table(cls, nodes: DataFrame) -> Self:
@@ -79,36 +80,44 @@ class TreeEnsemble:
         )
 
     def to_table(self, spark: SparkSession) -> DataFrame:
-        """The nodes that records can reach, in the form that ``from_table`` reads."""
-        node = np.concatenate(list(self._levels()))
+        """The nodes in the form that ``from_table`` reads."""
+        node, is_leaf = np.arange(len(self.left)), self.left == LEAF
         tree = np.searchsorted(self.roots, node, side="right") - 1
-        root, is_leaf = self.roots[tree], self.left[node] == LEAF
+        root = self.roots[tree]
         columns = {
             "tree_id": tree,
             "node_no": node - root,
             "is_leaf": is_leaf,
-            "slot": pa.array([*self.slots, ""]).take(np.where(is_leaf, len(self.slots), self.slot[node])),
-            "split_at": np.where(is_leaf, 0.0, self.split_at[node]),
-            "missing_left": self.missing_left[node] & ~is_leaf,
-            "left_node": np.where(is_leaf, LEAF, self.left[node] - root),
-            "right_node": np.where(is_leaf, LEAF, self.right[node] - root),
-            "leaf_value": np.where(is_leaf, self.value[node], 0.0),
-            "cover": self.cover[node],
+            "slot": pa.array([*self.slots, ""]).take(np.where(is_leaf, len(self.slots), self.slot)),
+            "split_at": np.where(is_leaf, 0.0, self.split_at),
+            "missing_left": self.missing_left & ~is_leaf,
+            "left_node": np.where(is_leaf, LEAF, self.left - root),
+            "right_node": np.where(is_leaf, LEAF, self.right - root),
+            "leaf_value": np.where(is_leaf, self.value, 0.0),
+            "cover": self.cover,
         }
         return spark.createDataFrame(pa.table(columns), ddl(NODE_TYPES))
 
-    def scaled(self, factor: float) -> Self:
-        return replace(self, value=self.value * factor)
+    def cut(self, n_trees: int, max_depth: int, min_split_rows: int = 0) -> Self:
+        """The first trees, as they were when growth reached these limits. Inner nodes must carry values."""
+        levels, splits = [self.roots[:n_trees]], np.zeros(len(self.left), bool)
+        for _ in range(max_depth):
+            level = levels[-1]
+            inner = level[(self.left[level] != LEAF) & (self.cover[level] >= min_split_rows)]
+            splits[inner] = True
+            levels.append(np.concatenate([self.left[inner], self.right[inner]]))
 
-    def first(self, n_trees: int) -> Self:
-        return replace(self, roots=self.roots[:n_trees])
+        kept = np.sort(np.concatenate(levels))
+        unchanged = {name: getattr(self, name)[kept] for name in ("slot", "split_at", "missing_left", "value", "cover")}
+        left, right = np.where(splits[kept], np.searchsorted(kept, [self.left[kept], self.right[kept]]), LEAF)
+        return replace(self, roots=np.searchsorted(kept, levels[0]), left=left, right=right, **unchanged)
 
-    def pruned(self, max_depth: int, min_split_rows: int) -> Self:
-        """The trees as they were when growth reached these limits. Inner nodes must carry values."""
-        stops = self.cover < min_split_rows
-        for depth, level in enumerate(self._levels()):
-            stops[level] |= depth >= max_depth
-        return replace(self, left=np.where(stops, LEAF, self.left))
+    def compiled(self) -> Self:
+        """The same trees, set to run inside the JVM if they are small enough.
+
+        That is about ten times faster per row than walking them, and adds a second to planning a query.
+        """
+        return replace(self, is_compiled=len(self.left) <= MAX_COMPILED_NODES)
 
     def slot_values(self) -> Column:
         """The array of this ensemble's slots, for a record with the model inputs."""
@@ -116,14 +125,16 @@ class TreeEnsemble:
 
     def with_output(self, records: DataFrame, name: str) -> DataFrame:
         """Add the ensemble's output to a table or stream with the model inputs."""
-        if len(self.left) > MAX_COMPILED_NODES:
+        if self.is_compiled:
+            return self._with_compiled_output(records, name)
 
-            @F.arrow_udf("double")
-            def walk_trees(slots: pa.Array) -> pa.Array:
-                return pa.array(self.output(to_matrix(slots)))
+        @F.arrow_udf("double")
+        def walk_trees(slots: pa.Array) -> pa.Array:
+            return pa.array(self._walk(to_matrix(slots)))
 
-            return records.withColumn(name, walk_trees(self.slot_values()))
+        return records.withColumn(name, walk_trees(self.slot_values()))
 
+    def _with_compiled_output(self, records: DataFrame, name: str) -> DataFrame:
         # With nulls replaced by an infinity on the side they take, every node is one plain comparison.
         slots = {
             f"_slot_{number}_{side}": f"coalesce({slot_sql(slot)}, {sql_double(stand_in)})"
@@ -136,7 +147,7 @@ class TreeEnsemble:
             rows = rows.withColumn(name, computed_once(F.expr(sql_sum([name, *map(self._node_sql, roots)]))))
         return rows.select(*records.columns, name)
 
-    def output(self, slots: np.ndarray) -> np.ndarray:
+    def _walk(self, slots: np.ndarray) -> np.ndarray:
         """The ensemble's output for a batch of slot values, one record per row."""
         total = np.zeros(len(slots))
         for root in self.roots:
@@ -151,13 +162,6 @@ class TreeEnsemble:
                 node = np.where(goes_left, left, self.right[node])
         return total
 
-    def _levels(self) -> Iterator[np.ndarray]:
-        level = self.roots
-        while len(level):
-            yield level
-            inner = level[self.left[level] != LEAF]
-            level = np.concatenate([self.left[inner], self.right[inner]])
-
     def _node_sql(self, node: int) -> str:
         if self.left[node] == LEAF:
             return sql_double(self.value[node])

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from callworthy.campaign import KEY, PROBABILITY
 from callworthy.explain.shapley import shapley_values
-from callworthy.models import passes, trees, tuning
+from callworthy.models import passes, tuning
 from callworthy.models.base import OneClassError, TrainingSet
 from callworthy.models.bundle import describe_model, load_model, save_model
-from callworthy.models.ensembles import BoostingLearner, ForestLearner
+from callworthy.models.ensembles import BoostedModel, BoostingLearner, ForestLearner
 from callworthy.models.knn import NeighbourLearner
 from callworthy.models.linear import LogisticLearner
 from callworthy.models.network import NetworkLearner, fit_networks
@@ -87,13 +87,12 @@ def test_newton_reaches_the_optimum_that_mllib_approaches(train, unseen):
     np.testing.assert_allclose(found, expected, rtol=1e-3, atol=1e-5)
 
 
-@pytest.mark.parametrize("max_compiled_nodes", [0, 10_000], ids=["walked", "compiled"])
-def test_node_tables_score_as_the_mllib_model_that_they_came_from(train, unseen, monkeypatch, max_compiled_nodes):
-    monkeypatch.setattr(trees, "MAX_COMPILED_NODES", max_compiled_nodes)
+def test_node_tables_score_as_the_mllib_model_that_they_came_from(train, unseen):
     same = GBTClassifier(maxIter=4, maxDepth=3, stepSize=0.2, seed=42)
     expected = mllib_scores(same, train, unseen, train.design.unscaled, train.counts.boosting_weight())
     model = replace(BOOSTING, row_share=1.0, slot_share=1.0).fit(train)
-    np.testing.assert_allclose(scores(model, unseen)[PROBABILITY], expected, rtol=1e-12)
+    for trees in (model.trees, model.trees.compiled()):
+        np.testing.assert_allclose(scores(BoostedModel(trees), unseen)[PROBABILITY], expected, rtol=1e-12)
 
 
 def test_a_forest_cut_from_a_larger_one_keeps_its_limits_and_can_be_explained(spark, train, unseen):
