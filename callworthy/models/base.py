@@ -80,13 +80,19 @@ class TrainingSet:
 
     @classmethod
     def of(cls, train: DataFrame, n_folds: int = N_FOLDS) -> Self:
+        """Lay out the rows. Without stacking or tuning, a single fold will do and saves a sort."""
         counts = ClassCounts.of(train)
         _require_both_classes(counts)
         n_rows = sum(counts)
         n_small_shards = min(math.ceil(n_rows / SMALL_SHARD_ROWS), MOST_SMALL_SHARDS)
         n_shards = max(FEWEST_SHARDS, n_small_shards, math.ceil(n_rows / ROWS_PER_SHARD))
-        folded = stratified_folds(train.select(KEY, "y", *MODEL_INPUTS), KEY, n_folds)
-        rows = checkpoint(folded.repartition(n_shards, KEY).sortWithinPartitions(F.xxhash64(KEY), KEY))
+        rows = train.select(KEY, "y", *MODEL_INPUTS).repartition(n_shards, KEY)
+        if n_folds > 1:
+            folds = stratified_folds(train.select(KEY, "y"), KEY, n_folds).drop("y")
+            rows = rows.join(folds.repartition(n_shards, KEY), KEY, "left")
+        else:
+            rows = rows.withColumn("fold", F.lit(0))
+        rows = checkpoint(rows.sortWithinPartitions(F.xxhash64(KEY), KEY))
         fold_counts = {
             fold: ClassCounts(*(len(range(fold, size, n_folds)) for size in counts)) for fold in range(n_folds)
         }

@@ -19,6 +19,8 @@ from callworthy.runtime import checkpoint, scratch_folder
 
 # MLlib numbers a tree's nodes with 32-bit integers, so this is what "no limit on depth" comes to.
 DEEPEST_TREE = 30
+# Every task carries the lineage since the last checkpoint, so boosting keeps that short.
+TREES_PER_CHECKPOINT = 5
 
 
 @dataclass(frozen=True)
@@ -110,6 +112,7 @@ class BoostingLearner:
             subsamplingRate=self.row_share,
             featureSubsetStrategy=str(float(self.slot_share)),
             minWeightFractionPerNode=min(self.min_child_weight / (2 * counts.negatives), 0.49),
+            checkpointInterval=TREES_PER_CHECKPOINT,
             seed=self.seed,
         ).fit(checkpoint(_for_mllib(train, counts.boosting_weight())))
         trees = _node_table(boosted, train)

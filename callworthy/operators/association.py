@@ -1,6 +1,7 @@
 """How much a feature tells about the 0/1 label ``y``, measured on counts."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from callworthy.functions.measures import settled
 from callworthy.operators.ordering import top_per_group
 from callworthy.operators.quantiles import even_quantiles
 from callworthy.operators.reshape import long_categories, long_values
-from callworthy.runtime import checkpoint, local_table
+from callworthy.runtime import checkpoint, concurrently, local_table
 
 # A feature with more distinct values than this is binned by deciles.
 MAX_DISCRETE_VALUES = 20
@@ -65,12 +66,12 @@ def binned_mutual_information(rows: DataFrame, features: Sequence[str]) -> DataF
 def rank_features(rows: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> DataFrame:
     """Numeric features ranked by mutual information, and categorical ones by Cramer's V."""
 
-    def strengths(table: DataFrame, measure: str) -> DataFrame:
-        return table.select("feature", F.lit(measure).alias("measure"), "n_rows", F.col(measure).alias("strength"))
+    def strengths(measure: str, estimate: Callable, features: Sequence[str]) -> DataFrame:
+        named = F.lit(measure).alias("measure")
+        return estimate(rows, features).select("feature", named, "n_rows", F.col(measure).alias("strength"))
 
-    both = strengths(binned_mutual_information(rows, numeric), "mutual_information").unionByName(
-        strengths(cramers_v(rows, categorical), "cramers_v")
-    )
+    measures = [("mutual_information", binned_mutual_information, numeric), ("cramers_v", cramers_v, categorical)]
+    both = DataFrame.unionByName(*concurrently(rows.sparkSession, [partial(strengths, *job) for job in measures]))
     strongest_first = Window.partitionBy("measure").orderBy(settled("strength").desc_nulls_last(), "feature")
     return both.withColumn("strength_rank", F.row_number().over(strongest_first))
 

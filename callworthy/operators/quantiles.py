@@ -6,7 +6,7 @@ counts. Both interpolate linearly: of ``n`` sorted values, quantile ``k / parts`
 position ``k * (n - 1) / parts``. Values must be finite or null.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -51,32 +51,41 @@ class _Bracket(NamedTuple):
         return self.locate(histogram[histogram["low"].between(self.low, self.high)], self.offset)
 
 
-def exact_quantiles(
-    rows: DataFrame, levels: Mapping[str, Sequence[int]], parts: int
-) -> dict[str, list[float]]:
-    """The quantiles ``k / parts`` of each column, for its listed ``k``; none for a column without values.
+def order_statistics(
+    rows: DataFrame, columns: Iterable[str], ranks: Callable[[str, int], Iterable[int]]
+) -> dict[str, tuple[int, dict[int, float]]]:
+    """Per column that has values: their number ``n``, and the values at the zero-based ``ranks(column, n)``.
 
     Each scan reads only these columns and shuffles only histogram cells. Two scans are usual, and every
     further one covers thousands of times more distinct values.
     """
-    coarse = _histograms(rows, {column: _log_cell(column) for column in levels})
-    positions = {
-        column: [divmod(k * (int(histogram["size"].sum()) - 1), parts) for k in levels[column]]
-        for column, histogram in coarse.items()
-    }
+    coarse = _histograms(rows, {column: _log_cell(column) for column in columns})
+    found = {column: (int(histogram["size"].sum()), {}) for column, histogram in coarse.items()}
     brackets = {
         (column, rank): _Bracket.locate(coarse[column], rank)
-        for column, wanted in positions.items()
-        for index, remainder in wanted
-        for rank in (index, index + bool(remainder))
+        for column, (n, _) in found.items()
+        for rank in ranks(column, n)
     }
-    values = _close_in(rows, brackets)
+    for (column, rank), value in _close_in(rows, brackets).items():
+        found[column][1][rank] = value
+    return found
+
+
+def exact_quantiles(rows: DataFrame, levels: Mapping[str, Sequence[int]], parts: int) -> dict[str, list[float]]:
+    """The quantiles ``k / parts`` of each column, for its listed ``k``; none for a column without values."""
+
+    def positions(column: str, n: int) -> list[tuple[int, int]]:
+        return [divmod(k * (n - 1), parts) for k in levels[column]]
 
-    def interpolate(column: str, index: int, remainder: int) -> float:
-        below, above = values[column, index], values[column, index + bool(remainder)]
-        return below + (above - below) * remainder / parts
+    def neighbours(column: str, n: int) -> list[int]:
+        return [rank for index, remainder in positions(column, n) for rank in (index, index + bool(remainder))]
 
-    return {column: [interpolate(column, *at) for at in positions.get(column, ())] for column in levels}
+    quantiles: dict[str, list[float]] = {column: [] for column in levels}
+    for column, (n, values) in order_statistics(rows, levels, neighbours).items():
+        for index, remainder in positions(column, n):
+            below, above = values[index], values[index + bool(remainder)]
+            quantiles[column].append(below + (above - below) * remainder / parts)
+    return quantiles
 
 
 def even_quantiles(rows: DataFrame, columns: Sequence[str], parts: int) -> dict[str, list[float]]:

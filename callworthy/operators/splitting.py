@@ -4,10 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callworthy.campaign import N_FOLDS, SEED
-from callworthy.functions.hashing import hash_percent, shuffle_key
-from callworthy.operators.ordering import running_totals, top_rows
-
-SPLITS = ("train", "val", "test")
+from callworthy.functions.hashing import hash_percent, shuffle_key, uniform
+from callworthy.operators.ordering import number_rows, top_rows
+from callworthy.operators.quantiles import order_statistics
 
 # Percent of the rows that go to train and to val; test takes the rest.
 TRAIN_PERCENT = 70
@@ -20,22 +19,34 @@ def in_split(rows: DataFrame, split: str) -> DataFrame:
 
 def hash_split(rows: DataFrame, key: str, train: int = TRAIN_PERCENT, val: int = VAL_PERCENT) -> DataFrame:
     """Add ``split`` from a hash of the key. Needs no shuffle, and a row keeps its split as the table grows."""
-    return rows.withColumn("split", _split_at(hash_percent(key, "split"), train, val))
+    return rows.withColumn("split", _split_at(hash_percent(key, "split"), train, train + val))
 
 
 def stratified_split(
     rows: DataFrame, key: str, train: int = TRAIN_PERCENT, val: int = VAL_PERCENT, seed: int = SEED
 ) -> DataFrame:
-    """Add ``split`` so that, within each class, every split is within one row of its share."""
-    shuffled = _shuffle_within_class(rows, key, f"stratified:{seed}")
-    percent = (F.col("_place") - 0.5) * 100 / F.col("_place_total")
-    return shuffled.select(*rows.columns, _split_at(percent, train, val).alias("split"))
+    """Add ``split`` so that, within each class of the 0/1 label, every split is within one row of its share.
+
+    Every row draws a lot from its key. Only the lots at the cuts are looked for, so no row is shuffled.
+    """
+    lot = uniform(f"stratified:{seed}", key)
+    lots = rows.select(*(F.when(F.col("y") == y, lot).alias(str(y)) for y in (0, 1)))
+
+    def cuts(n: int) -> list[int]:
+        return [(n * percent + 50) // 100 for percent in (train, train + val)]
+
+    found = order_statistics(lots, lots.columns, lambda _, n: [rank for rank in cuts(n) if rank < n])
+    split = F.lit(None).cast("string")
+    for y, (n, lot_at) in found.items():
+        limits = (lot_at.get(rank, 1.0) for rank in cuts(n))
+        split = F.when(F.col("y") == int(y), _split_at(lot, *limits)).otherwise(split)
+    return rows.withColumn("split", split)
 
 
 def stratified_folds(rows: DataFrame, key: str, n_folds: int = N_FOLDS) -> DataFrame:
     """Add ``fold`` by shuffling each class and dealing its rows out in turn."""
-    fold = ((F.col("_place") - 1) % n_folds).cast("int")
-    return _shuffle_within_class(rows, key, "fold").select(*rows.columns, fold.alias("fold"))
+    places = number_rows(rows.withColumn("_lot", shuffle_key(key, "fold")), ["y"], ["_lot", key], "_place")
+    return places.select(*rows.columns, ((F.col("_place") - 1) % n_folds).cast("int").alias("fold"))
 
 
 def sample_rows(rows: DataFrame, key: str, n: int, seed: int = SEED) -> DataFrame:
@@ -43,10 +54,5 @@ def sample_rows(rows: DataFrame, key: str, n: int, seed: int = SEED) -> DataFram
     return top_rows(rows, [shuffle_key(key, str(seed)), key], n, "sample_no")
 
 
-def _split_at(percent: Column, train: int, val: int) -> Column:
-    return F.when(percent < train, "train").when(percent < train + val, "val").otherwise("test")
-
-
-def _shuffle_within_class(rows: DataFrame, key: str, salt: str) -> DataFrame:
-    keyed = rows.withColumn("_shuffled", shuffle_key(key, salt))
-    return running_totals(keyed, ["y"], ["_shuffled", key], {"_place": F.lit(1)})
+def _split_at(lot: Column, val_from: float, test_from: float) -> Column:
+    return F.when(lot < val_from, "train").when(lot < test_from, "val").otherwise("test")

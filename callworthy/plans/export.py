@@ -7,7 +7,6 @@ from callworthy.campaign import SEED
 from callworthy.operators.cleaning import CLEAN_COLUMNS, clean_contacts
 from callworthy.operators.features import FEATURE_COLUMNS, add_features
 from callworthy.operators.splitting import TRAIN_PERCENT, VAL_PERCENT, stratified_split
-from callworthy.runtime import checkpoint
 from callworthy.sources.flat_file import read_call_history
 from callworthy.sources.tables import fingerprint
 from callworthy.sources.warehouse import Warehouse
@@ -34,7 +33,7 @@ def export_splits(
 
     made_from = f"{__version__}/{fingerprint(spark, warehouse.path(CLEANED))}/{train}/{val}/{seed}"
     if not warehouse.receipt(FEATURE_SETS, made_from):
-        split = checkpoint(stratified_split(warehouse.read(CLEANED), "contact_id", train, val, seed))
+        split = stratified_split(warehouse.read(CLEANED), "contact_id", train, val, seed)
         warehouse.overwrite(FEATURE_SETS, add_features(split, "contact_id"), partition_by=["split"])
         warehouse.sign_off(FEATURE_SETS, made_from)
     return warehouse.read(FEATURE_SETS).select("contact_id", "split", *CLEAN_COLUMNS, *FEATURE_COLUMNS)

@@ -51,7 +51,9 @@ def train_network(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_stacked_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test rows as forest, boosted trees and network score them, and as their blend does."""
-    return _test_scores(spark, data_dir, StackLearner(), *BASE_PROBABILITIES)
+    train, test = _train_and_test(spark, data_dir)
+    scored = StackLearner().fit(TrainingSet.of(train)).score(test, KEY)
+    return scored.select(KEY, "y", *BASE_PROBABILITIES, PROBABILITY)
 
 
 def knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,9 +142,9 @@ def _train_and_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
     return in_split(rows, "train"), in_split(rows, "test")
 
 
-def _test_scores(spark: SparkSession, data_dir: str, learner: Learner, *also: str) -> DataFrame:
+def _test_scores(spark: SparkSession, data_dir: str, learner: Learner) -> DataFrame:
     train, test = _train_and_test(spark, data_dir)
-    return learner.fit(TrainingSet.of(train)).score(test, KEY).select(KEY, "y", *also, PROBABILITY)
+    return learner.fit(TrainingSet.of(train, n_folds=1)).score(test, KEY).select(KEY, "y", PROBABILITY)
 
 
 def _trials(

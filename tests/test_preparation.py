@@ -1,5 +1,7 @@
 """Features, lookups, codes and splits on rows whose answers are known."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,6 +76,15 @@ def test_a_stratified_split_ignores_partitioning_and_id_order(spark):
     assert [row[1] for row in split.groupBy("split").avg("id").collect()] == pytest.approx([1_500] * 3, abs=120)
 
 
+@pytest.mark.parametrize(("n_negative", "n_positive"), [(0, 1), (2, 3), (7, 14), (27, 100)])
+def test_stratified_splits_are_within_one_row_of_their_shares(spark, n_negative, n_positive):
+    rows = spark.range(n_negative + n_positive).withColumn("y", (F.col("id") < n_positive).cast("int"))
+    sizes = Counter((row.y, row.split) for row in stratified_split(rows, "id").collect())
+    for y, n in enumerate((n_negative, n_positive)):
+        found = [sizes[y, split] for split in ("train", "val", "test")]
+        assert sum(found) == n and found == pytest.approx([0.7 * n, 0.15 * n, 0.15 * n], abs=1)
+
+
 def test_client_indexes_survive_renumbered_contacts(spark, tmp_path):
     contacts = builders.random_contacts(300, odd_share=0)
     renumbered = [row | {"contact_id": -row["contact_id"]} for row in reversed(contacts)]
