@@ -1,6 +1,7 @@
 """What each query must return, stated independently in DuckDB SQL over the input tables.
 
 A statement builds on another by naming it as ``${other}``. The tests compare every query with its statement.
+The statements assume that each examined column has some value; the queries also report columns that have none.
 """
 
 from importlib.resources import files

@@ -13,10 +13,11 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """``path`` as an absolute URI, which means the same on every machine."""
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The absolute path if it lies on a mounted file system, or None if it is on HDFS or an object store."""
     system, target = resolve(spark, path)
-    return system.makeQualified(target).toUri().toASCIIString()
+    uri = system.makeQualified(target).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -58,7 +58,10 @@ def track_request_health(
     threshold: float = DEFAULT_THRESHOLD,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep each day's counts of requests, rejections and positive decisions, and its mean score."""
+    """Keep each day's counts of requests, rejections and positive decisions, and its mean score.
+
+    Scoring is part of the streaming query here, which every model allows except the neighbour model.
+    """
     scored = scorer.score_records(parse_requests(_once_each(requests)), "request_id")
     outcomes = scored.select(
         F.to_date(_requested_at()).alias("request_date"),

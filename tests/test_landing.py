@@ -9,6 +9,7 @@ from callworthy.queries.preparation import quarantined_lines
 from callworthy.sources.flat_file import read_call_history
 from callworthy.sources.landing import check_headers, land_files
 from callworthy.sources.tables import MissingColumnsError
+from callworthy.sources.warehouse import Warehouse
 from tests.builders import contact, delivery, export_text, table
 from tests.comparison import assert_same_rows, connect
 
@@ -107,6 +108,15 @@ def test_files_with_any_name_are_loaded(warehouse, tmp_path):
     assert None not in bronze.select("file_id", "exported_at", "contact_id").first()
 
 
+def test_ingestion_works_on_a_file_system_that_only_hadoop_can_reach(spark, warehouse, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.store.link./data", tmp_path.as_uri())
+    remote = Warehouse(spark, "viewfs://store/data/remote")
+    deliveries = [delivery(1, export_text([contact(1), contact(2)]), day=3), delivery(2, None)]
+    ingest(remote, deliveries)
+    assert_same_rows(ingest(remote, deliveries), ingest(warehouse, deliveries))
+    assert remote.last_report(layers.BRONZE) == warehouse.last_report(layers.BRONZE)
+
+
 def test_no_deliveries_give_an_empty_table(warehouse):
     assert ingest(warehouse, []).isEmpty()
 

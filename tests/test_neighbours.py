@@ -74,6 +74,12 @@ def test_a_corpus_smaller_than_k_is_returned_whole(spark, n_stored):
     assert [len(row.neighbours) for row in found] == [n_stored] * (20 if n_stored else 0)
 
 
+def test_vectors_with_gaps_are_refused(spark):
+    points = as_points(spark, np.arange(20), np.full((20, 2), np.nan))
+    with pytest.raises(Exception, match="without null or infinite values"):
+        nearest_neighbours(points, points, 3)
+
+
 def test_knn_scores_are_the_weighted_vote_of_the_fifteen_nearest(spark, contacts_dir, split_distances):
     train, test, distances = split_distances
     expected = {}
