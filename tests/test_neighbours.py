@@ -77,7 +77,7 @@ def test_a_corpus_smaller_than_k_is_returned_whole(spark, n_stored):
 def test_vectors_with_gaps_are_refused(spark):
     points = as_points(spark, np.arange(20), np.full((20, 2), np.nan))
     with pytest.raises(Exception, match="without null or infinite values"):
-        nearest_neighbours(points, points, 3)
+        nearest_neighbours(points, points, 3).collect()
 
 
 def test_knn_scores_are_the_weighted_vote_of_the_fifteen_nearest(spark, contacts_dir, split_distances):
