@@ -115,7 +115,7 @@ class TreeEnsemble:
     def compiled(self) -> Self:
         """The same trees, set to run inside the JVM if they are small enough.
 
-        That is about ten times faster per row than walking them, and adds a second to planning a query.
+        That keeps Python out of scoring, and adds about a second to planning a query.
         """
         return replace(self, is_compiled=len(self.left) <= MAX_COMPILED_NODES)
 
