@@ -15,6 +15,7 @@ TINY_ROW_BYTES = 16 * 2**10
 BROADCAST_BYTES = 64 * 2**20
 ROWS_PER_SALT = 2_000_000
 MAX_SALTED_KEYS = 1_000_000
+STREAM_SALTS = 16
 
 _BYTES_PER_FIELD = 16
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
@@ -59,8 +60,10 @@ class SideTable:
         if self.n_bytes <= BROADCAST_BYTES:
             return rows.join(F.broadcast(self.rows), list(on), how)
         if rows.isStreaming:
-            # Keys cannot be counted ahead of a stream; the size of a micro-batch bounds them instead.
-            return rows.join(self.rows, list(on), how)
+            # Keys cannot be counted ahead of a stream, so every one of them is dealt over several tasks.
+            dealt = rows.withColumn("_salt", F.spark_partition_id() % STREAM_SALTS)
+            replicated = self.rows.withColumn("_salt", F.explode(F.lit(list(range(STREAM_SALTS)))))
+            return dealt.join(replicated, [*on, "_salt"], how).drop("_salt")
         return salted_join(rows, self.rows, on, how)
 
 

@@ -1,9 +1,11 @@
 """Where intermediate results live, and guarded ways to move small results in and out of Spark."""
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -17,6 +19,19 @@ from callworthy.sources import files
 T = TypeVar("T")
 
 
+class _Scope(threading.local):
+    """The folders that a thread has made in its current ``scratch_scope``, if it is in one."""
+
+    made: list[str] | None = None
+
+    def __reduce__(self) -> tuple:
+        # Code that travels inside a task takes its globals along, and there it starts outside any scope.
+        return type(self), ()
+
+
+_scope = _Scope()
+
+
 class TooLargeError(RuntimeError):
     """A table that must fit in one process has outgrown its stated bound."""
 
@@ -32,6 +47,8 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="callworthy-")
+        system, path = files.resolve(spark, folder)
+        system.deleteOnExit(path)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -42,13 +59,44 @@ def scratch_folder(spark: SparkSession) -> str:
     system, path = files.resolve(spark, f"{shared_folder(spark)}/callworthy-{uuid.uuid4().hex}")
     system.mkdirs(path)
     system.deleteOnExit(path)
-    return system.makeQualified(path).toString()
+    folder = system.makeQualified(path).toString()
+    if _scope.made is not None:
+        _scope.made.append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Release the checkpoints and scratch folders that are made inside, so that repeated work does not pile them up."""
+    outer, _scope.made = _scope.made, []
+    try:
+        yield
+    finally:
+        made, _scope.made = _scope.made, outer
+        for folder in made:
+            files.discard(spark, folder)
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Apply the settings that the session has not chosen itself, and take them back afterwards."""
+    unchosen = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unchosen:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unchosen:
+            spark.conf.unset(name)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, which keeps their partitions and row order."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    if _scope.made is not None:
+        _scope.made.append(stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return stored
 
 
 def materialise(rows: DataFrame) -> DataFrame:
@@ -82,7 +130,7 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(at_once) as pool:
+    with ThreadPoolExecutor(at_once, initializer=setattr, initargs=(_scope, "made", _scope.made)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         try:
             return [future.result() for future in futures]

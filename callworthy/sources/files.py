@@ -13,13 +13,6 @@ def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
-def mounted_path(spark: SparkSession, path: str) -> str | None:
-    """The absolute path if it lies on a mounted file system, or None if it is on HDFS or an object store."""
-    system, target = resolve(spark, path)
-    uri = system.makeQualified(target).toUri()
-    return uri.getPath() if uri.getScheme() == "file" else None
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     system, target = resolve(spark, path)
     return system.exists(target)
@@ -30,6 +23,23 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(target)
 
 
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Rename a file or folder to a path where there is nothing yet."""
+    (system, source), (_, target) = resolve(spark, path), resolve(spark, new_path)
+    if system.exists(target):
+        raise FileExistsError(new_path)
+    system.mkdirs(target.getParent())
+    if not system.rename(source, target):
+        raise OSError(f"Could not move {path} to {new_path}.")
+
+
+def discard(spark: SparkSession, own_folder: str) -> None:
+    """Remove a scratch folder that this run has made and filled itself."""
+    system, target = resolve(spark, own_folder)
+    system.cancelDeleteOnExit(target)
+    system.delete(target, True)
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     system, target = resolve(spark, pattern)
     return [status.getPath().toString() for status in system.globStatus(target) or ()]

@@ -1,12 +1,14 @@
 """The input tables: their declared schemas, and batch and streaming readers for a folder of them."""
 
 from collections.abc import Iterable, Mapping
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from callworthy.campaign import CONTACT_TYPES, REQUEST_TYPES
+from callworthy.runtime import default_settings
 
 METRICS_TYPE = (
     "struct<accuracy:double,precision:double,recall:double,f1_score:double,roc_auc:double,pr_auc:double>"
@@ -100,14 +102,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return require_columns(spark.read.parquet(table_path(data_dir, name)), TABLE_TYPES[name], name)
 
 
-def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
-    """A reader for files as they arrive.
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager:
+    """While this lasts, files are looked up by one task per core and not one per file, unless the session differs."""
+    return default_settings(spark, {_LISTING_TASKS: spark.sparkContext.defaultParallelism})
+
 
-    Spark would start one task per file of a micro-batch just to look it up. Unless the session has its own
-    limit, this sets one task per core.
-    """
-    if spark.conf.get(_LISTING_TASKS, None) is None:
-        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader for files as they arrive."""
     return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
 
 

@@ -1,8 +1,9 @@
 """Where jobs publish their tables and reports."""
 
 import logging
+import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import partial
 from typing import Self
@@ -18,6 +19,9 @@ log = logging.getLogger(__name__)
 _PRIMARY_KEY = "primary_key"
 _PART = "part"
 _RECEIPT = "_receipt.json"
+_VERSION = "_version.json"
+_STAGING = "_staging"
+_RETIRED = "_retired"
 
 
 class SchemaChangeError(ValueError):
@@ -35,6 +39,7 @@ class Warehouse:
     root: str
     database: str | None = None
     file_format: str = "parquet"
+    _own_versions: dict[str, str] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Self:
@@ -62,17 +67,22 @@ class Warehouse:
     ) -> DataFrame:
         """Replace a table, schema included unless ``keep_schema``, and return it as written.
 
-        A ``primary_key`` is checked before the old table is touched, and recorded in the new schema.
+        The rows go to a staging folder, which takes the table's place only once it is complete. So a failed write
+        leaves the old table as it was. A ``primary_key`` is checked first, and recorded with the new table.
         """
         if keep_schema and self._has_files(name, "*") and self.read(name).dtypes != rows.dtypes:
             raise SchemaChangeError(f"{name} has the columns {self.read(name).dtypes}, not {rows.dtypes}.")
         if primary_key:
             rows = require_primary_key(rows, primary_key).withMetadata(primary_key, {_PRIMARY_KEY: True})
-        self._save(name, rows, partition_by)
-        if partition_by and not self._has_files(name, "*"):
-            # An empty partitioned table has no files, and so would lose its schema.
-            self._save(name, rows, ())
-        if self.database:
+        version = uuid.uuid4().hex
+        try:
+            staged = self._stage(f"{_STAGING}/{version}", rows, partition_by)
+            files.write_json(self.spark, f"{staged}/{_VERSION}", {"version": version, _PRIMARY_KEY: primary_key})
+            self._publish(name, staged, version)
+        finally:
+            files.discard(self.spark, self.path(f"{_STAGING}/{version}"))
+        if self.database and name.isidentifier():
+            self._register(name)
             return self.read(name).select(*rows.columns)
         return self.spark.read.load(self.path(name), self.file_format, rows.schema).select(*rows.columns)
 
@@ -81,8 +91,12 @@ class Warehouse:
         writes = [partial(self.overwrite, name, rows) for name, rows in tables.items()]
         return dict(zip(tables, concurrently(self.spark, writes), strict=True))
 
+    def retired(self, name: str) -> list[str]:
+        """The replaced versions of a table that earlier runs wrote, oldest first, for a retention policy to expire."""
+        return sorted(files.glob(self.spark, self.path(f"{_RETIRED}/{name}/*")))
+
     def primary_key(self, name: str) -> str | None:
-        return next((field.name for field in self.read(name).schema if field.metadata.get(_PRIMARY_KEY)), None)
+        return self._version_notes(self.path(name)).get(_PRIMARY_KEY)
 
     def append(self, name: str, part: int, rows: DataFrame) -> None:
         """Add a numbered part to a log table. Writing the same part again replaces it, so retries are safe."""
@@ -97,8 +111,7 @@ class Warehouse:
     def report(self, job: str, **figures: object) -> None:
         """Log a job's figures and keep them, beside those of its earlier runs."""
         log.info("%s: %s", job, figures)
-        stamp = datetime.now(UTC).strftime("%Y%m%dT%H%M%S.%f")
-        files.write_json(self.spark, self.path(f"reports/{job}/{stamp}.json"), figures)
+        files.write_json(self.spark, self.path(f"reports/{job}/{_now()}.json"), figures)
 
     def last_report(self, job: str) -> dict | None:
         reports = files.glob(self.spark, self.path(f"reports/{job}/*.json"))
@@ -125,10 +138,43 @@ class Warehouse:
         found = files.glob(self.spark, f"{self.path(name)}/{pattern}")
         return any(not path.rpartition("/")[2].startswith(("_", ".")) for path in found)
 
-    def _save(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
-        writer = rows.write.format(self.file_format).mode("overwrite").partitionBy(*partition_by)
-        writer = writer.option("partitionOverwriteMode", "static").option("path", self.path(name))
-        if self.database:
-            writer.saveAsTable(f"{self.database}.{name}")
-        else:
-            writer.save()
+    def _version_notes(self, folder: str) -> dict:
+        path = f"{folder}/{_VERSION}"
+        return files.read_json(self.spark, path) if files.exists(self.spark, path) else {}
+
+    def _stage(self, folder: str, rows: DataFrame, partition_by: Sequence[str]) -> str:
+        rows.write.save(self.path(f"{folder}/rows"), self.file_format, partitionBy=list(partition_by))
+        if not partition_by or self._has_files(f"{folder}/rows", "*"):
+            return self.path(f"{folder}/rows")
+        # An empty partitioned table has no files, and so would lose its schema.
+        return self._stage(f"{folder}/empty", rows, ())
+
+    def _publish(self, name: str, staged: str, version: str) -> None:
+        """Swap the staged folder in. The old table is kept, unless this very warehouse object wrote it."""
+        spark, table, retired = self.spark, self.path(name), self.path(f"{_RETIRED}/{name}/{_now()}-{version}")
+        if replaces := self.exists(name):
+            files.move(spark, table, retired)
+        try:
+            files.move(spark, staged, table)
+        except Exception:
+            if replaces:
+                files.move(spark, retired, table)
+            raise
+        spark.catalog.refreshByPath(table)
+        if name in self._own_versions and self._version_notes(retired).get("version") == self._own_versions[name]:
+            files.discard(spark, retired)
+        self._own_versions[name] = version
+
+    def _register(self, name: str) -> None:
+        catalog, table = self.spark.catalog, f"{self.database}.{name}"
+        if catalog.tableExists(table):
+            if catalog.getTable(table).tableType != "EXTERNAL":
+                raise ValueError(f"{table} is not an external table, and registering it anew would drop its data.")
+            self.spark.sql("DROP TABLE IDENTIFIER(:table)", {"table": table})
+        catalog.createTable(table, self.path(name), self.file_format)
+        if any(column.isPartition for column in catalog.listColumns(table)):
+            catalog.recoverPartitions(table)
+
+
+def _now() -> str:
+    return datetime.now(UTC).strftime("%Y%m%dT%H%M%S.%f")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from callworthy.operators.ordering import first_per_group
-from callworthy.runtime import local_table
+from callworthy.runtime import default_settings, local_table, scratch_scope
 from callworthy.sources.warehouse import Warehouse
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -28,19 +28,18 @@ def start_stream(
     """Start or resume the named stream. It runs ``every`` so often ("30 seconds"), or else until caught up.
 
     Unless the session chooses otherwise, state is kept on disk, where it can outgrow the executors' memory.
+    Whatever scratch data a micro-batch makes is released when it ends.
     """
+
+    def scoped(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            on_batch(batch, batch_id)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = rows.writeStream.outputMode(output_mode).foreachBatch(on_batch).trigger(**trigger)
-    settings = rows.sparkSession.conf
-    is_chosen = settings.get(_STATE_STORE, None) is not None
+    writer = rows.writeStream.outputMode(output_mode).foreachBatch(scoped).trigger(**trigger)
     # A stream copies the session's settings as it starts, so the choice needs to hold only for that moment.
-    if not is_chosen:
-        settings.set(_STATE_STORE, _ON_DISK)
-    try:
+    with default_settings(rows.sparkSession, {_STATE_STORE: _ON_DISK}):
         return writer.start(checkpointLocation=warehouse.path(f"checkpoints/{name}"))
-    finally:
-        if not is_chosen:
-            settings.unset(_STATE_STORE)
 
 
 def keep_summary(

@@ -108,6 +108,14 @@ def test_files_with_any_name_are_loaded(warehouse, tmp_path):
     assert None not in bronze.select("file_id", "exported_at", "contact_id").first()
 
 
+def test_a_file_of_zero_bytes_is_rejected_and_reported(warehouse, tmp_path):
+    (folder := tmp_path / "drop box").mkdir()
+    (folder / "20250901T100000.000000_7.csv").touch()
+    (folder / "full 100%.csv").write_text(export_text([contact(1)]))
+    assert layers.build_bronze(warehouse, str(folder)).count() == 1
+    assert [row.file_id for row in warehouse.read(layers.REJECTED_FILES).collect()] == [7]
+
+
 def test_ingestion_works_on_a_file_system_that_only_hadoop_can_reach(spark, warehouse, tmp_path):
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.store.link./data", tmp_path.as_uri())
     remote = Warehouse(spark, "viewfs://store/data/remote")
