@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from callworthy.operators.joins import join_side
 from callworthy.runtime import checkpoint
 
 SLICE = "_slice"
@@ -83,5 +84,15 @@ def _sums_of_other_slices(
 
 
 def number_rows(rows: DataFrame, groups: Sequence[str], order: Order, name: str) -> DataFrame:
-    """Number the rows of each group from 1, as a bigint."""
-    return running_totals(rows, groups, order, {name: F.lit(1)}).drop(f"{name}_total")
+    """Number the rows of each group from 1, as a bigint. ``order`` should tell all rows of a group apart.
+
+    The rows are shuffled once. A row's place in its sorted slice is then shifted by what stands before its group.
+    """
+    ordered = rows.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
+    piece = F.struct(F.spark_partition_id().alias(SLICE), *groups)
+    placed = checkpoint(ordered.withColumns({name: F.monotonically_increasing_id(), "_piece": piece}))
+    pieces = placed.groupBy("_piece").agg(F.count("*").alias("n"), F.min(name).alias("first"))
+    by_slice = Window.partitionBy(*(F.col("_piece")[group] for group in groups)).orderBy(f"_piece.{SLICE}")
+    shifts = pieces.select("_piece", (F.sum("n").over(by_slice) - F.col("n") - F.col("first") + 1).alias("_shift"))
+    shifted = join_side(placed, shifts, ["_piece"]).withColumn(name, F.col(name) + F.col("_shift"))
+    return shifted.drop("_piece", "_shift")

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from callworthy.operators.joins import fetch_if_tiny, join_side, salted_join
 from callworthy.operators.keys import InvalidKeyError, assign_key, require_primary_key
-from callworthy.operators.ordering import running_totals, top_per_group
+from callworthy.operators.ordering import number_rows, running_totals, top_per_group
 from callworthy.operators.quantiles import approximate_quantiles, even_quantiles, grouped_quantiles
-from callworthy.runtime import TooLargeError, collect_bounded, local_table, scratch_folder, shared_folder
+from callworthy.runtime import TooLargeError, collect_bounded, default_settings, local_table, scratch_folder, shared_folder
 from tests.comparison import assert_same_rows, physical_plan
 
 
@@ -63,6 +63,15 @@ def test_running_totals_carry_over_between_slices(spark):
         assert {row.sum_total for row in own} == {expected[-1]}
 
 
+def test_numbering_crosses_slices_without_shuffling_the_rows_again(spark):
+    rows = spark.range(500).selectExpr("id", "IF(id % 3 = 0, NULL, id % 40) AS team")
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        numbered = number_rows(rows, ["team"], [F.desc("id")], "place")
+    assert "hashpartitioning" not in physical_plan(numbered)
+    place = "bigint(row_number() OVER (PARTITION BY team ORDER BY id DESC)) AS place"
+    assert_same_rows(numbered, rows.selectExpr("*", place))
+
+
 def test_top_per_group_limits_rows_before_the_shuffle(spark):
     rows = spark.range(100, numPartitions=4).withColumn("g", F.col("id") % 2)
     best = top_per_group(rows, ["g"], [F.desc("id")], 2, "rank")

@@ -2,11 +2,22 @@
 
 import pytest
 
+from callworthy.plans import reports
 from callworthy.queries import catalogue, sql
+from callworthy.sources.tables import read_table
 from tests import builders
 from tests.comparison import assert_same_rows, connect
 
 QUERIES = catalogue.all_queries()
+PROFILES = (
+    "box_stats_by_outcome category_counts column_quality correlation_matrix iqr_outliers kernel_density "
+    "numeric_histograms numeric_summary rate_by_calendar_month rate_by_category"
+).split()
+REVIEW_TABLES = {
+    "threshold_comparison": "f1_vs_roi",
+    "subgroup_metrics": "subgroup_metrics",
+    "calibration": "calibration_curve",
+}
 
 
 def assert_matches_sql(spark, name, folder):
@@ -41,6 +52,22 @@ def test_on_the_sample_tables(spark, data_dir, name):
     assert_matches_sql(spark, name, data_dir)
 
 
+def test_the_exploration_report_writes_every_profile(spark, data_dir, warehouse):
+    reports.explore_contacts(warehouse, read_table(spark, data_dir, "contacts"))
+    for name in PROFILES:
+        assert_same_rows(warehouse.read(name), connect(data_dir).sql(sql.statement(name)).to_arrow_table())
+
+
+def test_the_model_review_writes_the_tables_of_the_best_model(spark, data_dir, warehouse):
+    scores, contacts = (read_table(spark, data_dir, name) for name in ("holdout_scores", "contacts"))
+    best = reports.review_models(warehouse, scores, contacts).first().model_name
+    for table, name in REVIEW_TABLES.items():
+        expected = connect(data_dir).sql(sql.statement(name)).filter(f"model_name = '{best}'")
+        assert_same_rows(warehouse.read(table), expected.to_arrow_table())
+    ranking = warehouse.read("leaderboard").orderBy("model_rank").toPandas()
+    assert len(ranking) == 6 and ranking.model_name[0] == best and ranking.pr_auc.is_monotonic_decreasing
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(
     "name",
