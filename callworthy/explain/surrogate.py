@@ -36,6 +36,8 @@ KERNEL_WIDTH = 0.75
 SELECTION_PENALTY = 0.01
 FINAL_PENALTY = 1.0
 
+_PERTURBATIONS_AT_ONCE = 20_000
+
 
 @dataclass(frozen=True)
 class Background:
@@ -139,9 +141,9 @@ def explain_locally(
     def fit_surrogates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own_bins = pc.index_in(batch["conditions"].flatten(), known_conditions).fill_null(-1)
-            rows = zip(to_vector(own_bins).reshape(batch.num_rows, -1), to_vector(batch[PROBABILITY]), strict=True)
-            fits = [_local_fit(drawn_bins == bins, drawn_scores, own, n_conditions) for bins, own in rows]
-            chosen, weights, intercepts, r2 = map(np.array, zip(*fits, strict=True))
+            own_bins = to_vector(own_bins).reshape(batch.num_rows, -1)
+            moments = _moments(drawn_bins, drawn_scores, own_bins, to_vector(batch[PROBABILITY]))
+            chosen, weights, intercepts, r2 = _local_fits(moments, n_conditions)
             columns = [*batch.columns, from_matrix(chosen), from_matrix(weights), intercepts, r2]
             yield pa.record_batch(columns, [*batch.schema.names, "chosen", "weights", "intercept", "local_r2"])
 
@@ -162,31 +164,47 @@ def explain_locally(
     )
 
 
-def _local_fit(
-    same_bin: np.ndarray, scores: np.ndarray, own_score: float, n_conditions: int
-) -> tuple[np.ndarray, np.ndarray, float, float]:
-    """One row's chosen features, strongest first, with their weights, the intercept and the fit's R²."""
-    n_features = same_bin.shape[1]
-    table = np.ones((len(scores) + 1, n_features + 2))
-    table[1:, :n_features], table[1:, -1], table[0, -1] = same_bin, scores, own_score
-    differing = n_features - table[:, :n_features] @ np.ones(n_features)
-    table *= np.exp(-differing / (4 * KERNEL_WIDTH**2 * n_features))[:, None]
-
-    # Weighted moments of the features, the constant and the score are all that both regressions need.
-    moments = table.T @ table
-    means = moments[n_features] / moments[n_features, n_features]
-    scatter = moments - np.outer(means, moments[n_features])
-
-    def ridge(features: np.ndarray, penalty: float) -> np.ndarray:
-        penalised = scatter[np.ix_(features, features)] + penalty * np.eye(len(features))
-        return np.linalg.solve(penalised, scatter[features, -1])
-
-    chosen = np.argsort(-np.abs(ridge(np.arange(n_features), SELECTION_PENALTY)), kind="stable")[:n_conditions]
-    weights = ridge(chosen, FINAL_PENALTY)
-    explained = weights @ scatter[chosen, -1] + FINAL_PENALTY * weights @ weights
-    strongest_first = np.argsort(-np.abs(weights), kind="stable")
-    r2 = explained / scatter[-1, -1] if scatter[-1, -1] > 1e-9 else 1.0
-    return chosen[strongest_first], weights[strongest_first], means[-1] - means[chosen] @ weights, r2
+def _moments(drawn_bins: np.ndarray, drawn_scores: np.ndarray, bins: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """Per row, the proximity-weighted products of its "same bin" flags, a constant and the score.
+
+    They are all that the regressions need. Rows with equal bins share the part that comes from the perturbations.
+    """
+    (n_draws, n_features), n_bins = drawn_bins.shape, drawn_bins.max() + 1
+    # One line of flags per bin, then the constant, the scores, and no flag at all for a bin that was never drawn.
+    lines = np.zeros((n_bins + 3, n_draws))
+    lines[drawn_bins, np.arange(n_draws)[:, None]], lines[n_bins], lines[n_bins + 1] = 1, 1, drawn_scores
+    is_in_bin = (lines == 1).astype(np.int16)
+    root_weights = np.exp((np.arange(n_features + 1) - n_features) / (4 * KERNEL_WIDTH**2 * n_features))
+
+    distinct, place = np.unique(bins, axis=0, return_inverse=True)
+    distinct = np.column_stack([distinct, np.tile([n_bins, n_bins + 1], (len(distinct), 1))])
+    shared, step = [], max(1, _PERTURBATIONS_AT_ONCE // n_draws)
+    for some in np.split(distinct, range(step, len(distinct), step)):
+        tables = lines[some]
+        tables *= root_weights[is_in_bin[some[:, :n_features]].sum(axis=1, keepdims=True, dtype=np.int16)]
+        shared.append(tables @ tables.mT)
+    itself = np.column_stack([np.ones((len(scores), n_features + 1)), scores])
+    return np.concatenate(shared)[place.ravel()] + itself[:, :, None] * itself[:, None]
+
+
+def _local_fits(moments: np.ndarray, n_conditions: int) -> tuple[np.ndarray, ...]:
+    """Per row, the chosen features, strongest first, with their weights, the intercept and the fit's R²."""
+    n_features, row = moments.shape[1] - 2, np.arange(len(moments))[:, None]
+    sums = moments[:, n_features]
+    means = sums / sums[:, [n_features]]
+    scatter = moments - means[:, :, None] * sums[:, None]
+
+    def ridge(features: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+        among = scatter[row[:, None], features[:, :, None], features[:, None]] + penalty * np.eye(features.shape[1])
+        weights = np.linalg.solve(among, scatter[row, features, -1:])[:, :, 0]
+        strongest_first = np.argsort(-np.abs(weights), axis=1, kind="stable")
+        return features[row, strongest_first], weights[row, strongest_first]
+
+    ranked, _ = ridge(np.tile(np.arange(n_features), (len(row), 1)), SELECTION_PENALTY)
+    chosen, weights = ridge(ranked[:, :n_conditions], FINAL_PENALTY)
+    explained, total = np.vecdot(weights, scatter[row, chosen, -1] + FINAL_PENALTY * weights), scatter[:, -1, -1]
+    r2 = np.divide(explained, total, out=np.ones(len(row)), where=total > 1e-9)
+    return chosen, weights, means[:, -1] - np.vecdot(means[row, chosen], weights), r2
 
 
 def _bin_sql(name: str, cuts: Sequence[float]) -> str:
