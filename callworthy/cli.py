@@ -16,7 +16,7 @@ from callworthy.operators.splitting import TRAIN_PERCENT, VAL_PERCENT
 from callworthy.plans.export import export_splits
 from callworthy.plans.nightly import run_nightly
 from callworthy.plans.scoring import score_leads
-from callworthy.plans.training import build_serving_bundle
+from callworthy.plans.training import publish_bundle
 from callworthy.queries.catalogue import all_queries
 from callworthy.sources.tables import stream_table
 from callworthy.sources.warehouse import Warehouse
@@ -58,7 +58,7 @@ def _export(options: argparse.Namespace) -> None:
 
 def _bundle(options: argparse.Namespace) -> None:
     """Train six models on raw contacts and save the best as a serving bundle."""
-    build_serving_bundle(_warehouse(options), options.contacts, options.bundle)
+    publish_bundle(_warehouse(options), options.contacts, options.bundle)
 
 
 def _score_leads(options: argparse.Namespace) -> None:

@@ -12,7 +12,7 @@ def to_vector(column: ArrowColumn) -> np.ndarray:
 
 def to_matrix(arrays: ArrowColumn) -> np.ndarray:
     """One row per array of a non-empty column of equally long arrays. Null numbers become NaN."""
-    return to_vector(_contiguous(arrays).flatten()).reshape(len(arrays), -1)
+    return to_vector(contiguous(arrays).flatten()).reshape(len(arrays), -1)
 
 
 def from_matrix(matrix: np.ndarray) -> pa.ListArray:
@@ -33,10 +33,22 @@ def pack(matrix: np.ndarray) -> pa.Array:
 def unpack(packed: ArrowColumn) -> np.ndarray:
     """The matrix behind a non-empty column made by ``pack``."""
     width = len(packed[0].as_py())
-    rows = _contiguous(packed).cast(pa.binary(width))
+    rows = contiguous(packed).cast(pa.binary(width))
     numbers = np.frombuffer(rows.buffers()[1], np.float64, len(rows) * width // 8, rows.offset * width)
     return numbers.reshape(len(rows), -1)
 
 
-def _contiguous(column: ArrowColumn) -> pa.Array:
+def contiguous(column: ArrowColumn) -> pa.Array:
     return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+
+
+def run_starts(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    is_start = np.ones(len(values), bool)
+    is_start[1:] = values[1:] != values[:-1]
+    return np.flatnonzero(is_start)
+
+
+def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
+    """``arange(start, start + length)`` for every pair, end to end."""
+    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)

@@ -1,29 +1,25 @@
 """What all learners and models have in common: the slots they read and the rows they learn from."""
 
-import math
-from dataclasses import asdict, dataclass, replace
-from typing import ClassVar, Protocol, Self
+from collections.abc import Callable, Hashable
+from dataclasses import asdict, dataclass, field, replace
+from functools import cached_property
+from threading import Lock
+from typing import ClassVar, Protocol, Self, TypeVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callworthy.campaign import CATEGORY_FEATURES, KEY, MODEL_INPUTS, N_FOLDS, NUMERIC_SLOTS, PROBABILITY
-from callworthy.functions.features import slot_sql
-from callworthy.functions.literals import array_of_doubles
+from callworthy.models.passes import pack_blocks
+from callworthy.models.slots import Slots
 from callworthy.operators.balance import ClassCounts
-from callworthy.operators.encoding import Scaling, distinct_categories
+from callworthy.operators.encoding import Scaling
 from callworthy.operators.lookups import Lookups
+from callworthy.operators.reshape import long_categories
 from callworthy.operators.splitting import stratified_folds
-from callworthy.runtime import checkpoint, collect_bounded
+from callworthy.runtime import checkpoint
 
-# A one-hot column with more categories than a model can hold belongs among the frequency-encoded ones.
-MAX_INDICATORS = 2_000
-
-ROWS_PER_SHARD = 500_000
-# Iterative fits pay for every task in every pass, so a small table gets only as many shards as it repays.
-SMALL_SHARD_ROWS = 10_000
-FEWEST_SHARDS = 2
-MOST_SMALL_SHARDS = 8
+T = TypeVar("T")
 
 
 class OneClassError(ValueError):
@@ -32,72 +28,74 @@ class OneClassError(ValueError):
 
 @dataclass(frozen=True)
 class Design:
-    """The slots that a model reads: the numeric inputs, then one indicator per training category."""
+    """The slots that a model reads: the numeric inputs, then one indicator per training category.
+
+    The list is as long as a model's own parameters. Rows never grow with it, since they carry their indicators by
+    number. ``n_rows`` says how many training rows set each indicator.
+    """
 
     scaling: Scaling
     indicators: list[str]
+    n_rows: list[int]
 
     @classmethod
     def fit(cls, train: DataFrame) -> Self:
-        found = collect_bounded(distinct_categories(train, CATEGORY_FEATURES), MAX_INDICATORS, "The list of categories")
-        ordered = sorted((CATEGORY_FEATURES.index(row["column_name"]), row["category"]) for row in found.to_pylist())
-        indicators = [f"{CATEGORY_FEATURES[column_no]}={category}" for column_no, category in ordered]
-        return cls(Scaling.fit(train, NUMERIC_SLOTS), indicators)
+        found = long_categories(train, CATEGORY_FEATURES).groupBy("column_name", "category").count().collect()
+        found.sort(key=lambda row: (CATEGORY_FEATURES.index(row.column_name), row.category))
+        indicators = [f"{row.column_name}={row.category}" for row in found]
+        return cls(Scaling.fit(train, NUMERIC_SLOTS), indicators, [row["count"] for row in found])
 
     @classmethod
     def from_dict(cls, saved: dict) -> Self:
-        return cls(Scaling(**saved["scaling"]), saved["indicators"])
+        return cls(**saved | {"scaling": Scaling(**saved["scaling"])})
 
     def to_dict(self) -> dict:
         return asdict(self)
 
-    @property
-    def slots(self) -> list[str]:
-        return [*NUMERIC_SLOTS, *self.indicators]
-
-    @property
-    def unscaled(self) -> Column:
-        """The array of slot values, for a row with the model inputs."""
-        return array_of_doubles(map(slot_sql, self.slots))
-
-    @property
-    def scaled(self) -> Column:
-        """The same with the numeric slots standardised."""
-        return array_of_doubles([*map(self.scaling.sql, NUMERIC_SLOTS), *map(slot_sql, self.indicators)])
+    @cached_property
+    def slots(self) -> Slots:
+        return Slots([*NUMERIC_SLOTS, *self.indicators])
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Complete, labelled rows with the model inputs, dealt into shards and cross-validation folds.
+    """Complete, labelled rows with the model inputs, dealt into cross-validation folds.
 
-    The layout depends on the keys alone and is checkpointed, so seeded learners repeat their results
-    whatever the input's order and whichever executors are lost on the way.
+    Folds, blocks and samples depend on the keys alone, so seeded learners repeat their results whatever the
+    input's layout and whichever executors are lost on the way.
     """
 
     rows: DataFrame
     design: Design
     fold_counts: dict[int, ClassCounts]
+    _made: dict = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
     def of(cls, train: DataFrame, n_folds: int = N_FOLDS) -> Self:
         """Lay out the rows. Without stacking or tuning, a single fold will do and saves a sort."""
         counts = ClassCounts.of(train)
         _require_both_classes(counts)
-        n_rows = sum(counts)
-        n_small_shards = min(math.ceil(n_rows / SMALL_SHARD_ROWS), MOST_SMALL_SHARDS)
-        n_shards = max(FEWEST_SHARDS, n_small_shards, math.ceil(n_rows / ROWS_PER_SHARD))
-        rows = train.select(KEY, "y", *MODEL_INPUTS).repartition(n_shards, KEY)
-        if n_folds > 1:
-            folds = stratified_folds(train.select(KEY, "y"), KEY, n_folds).drop("y")
-            rows = rows.join(folds.repartition(n_shards, KEY), KEY, "left")
-        else:
-            rows = rows.withColumn("fold", F.lit(0))
-        rows = checkpoint(rows.sortWithinPartitions(F.xxhash64(KEY), KEY))
+        rows = train.select(KEY, "y", *MODEL_INPUTS)
+        rows = checkpoint(stratified_folds(rows, KEY, n_folds) if n_folds > 1 else rows.withColumn("fold", F.lit(0)))
         fold_counts = {
             fold: ClassCounts(*(len(range(fold, size, n_folds)) for size in counts)) for fold in range(n_folds)
         }
         return cls(rows, Design.fit(rows), fold_counts)
 
+    def once(self, name: Hashable, make: Callable[[], T]) -> T:
+        """Make something from these rows only once, however many learners ask for it at the same time."""
+        lock, made = self._made.setdefault(name, (Lock(), []))
+        with lock:
+            if not made:
+                made.append(make())
+        return made[0]
+
+    @property
+    def blocks(self) -> DataFrame:
+        """The rows as ``run_passes`` reads them, with standardised numeric slots."""
+        design = self.design
+        return self.once("blocks", lambda: pack_blocks(self.rows, sum(self.counts), design.slots, design.scaling))
+
     @property
     def spark(self) -> SparkSession:
         return self.rows.sparkSession

@@ -1,73 +1,117 @@
-"""Iterative fitting as a series of Spark jobs: every shard reports on its own rows, and Spark adds the reports up.
+"""Iterative fitting as a series of Spark jobs: every block reports on its own rows, and Spark adds the reports up.
 
-A pass depends only on the checkpointed shards and on the parameters sent with it, so a lost task is simply
-run again. Any number of fits, such as all candidates and folds of a search, can share the same passes.
+A row's block depends on its key alone, so neither the input's layout nor the size of the cluster changes a fit.
+A pass depends only on the checkpointed blocks and on the parameters sent with it, so a lost task is simply run
+again. Any number of fits, such as all candidates and folds of a search, can share the same passes.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from functools import partial
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callworthy.functions.matrices import pack, to_matrix, unpack
+from callworthy.campaign import KEY
+from callworthy.functions.hashing import uniform
+from callworthy.functions.matrices import pack, to_vector, unpack
+from callworthy.models.slots import Slots
+from callworthy.operators.encoding import Scaling
 from callworthy.runtime import checkpoint, concurrently
 
+ROWS_PER_BLOCK = 8_192
+MOST_BLOCKS_PER_TASK = 64
 # About the most reports that one task, or the final collect, has to add up for a fit.
 FAN_IN = 32
 
 _REPORTS = "fit_no long, sums binary"
 
 
+class Block(NamedTuple):
+    """Rows sorted by their indicators. ``luck`` is a fixed random number in [0, 1) for each."""
+
+    labels: np.ndarray
+    folds: np.ndarray
+    luck: np.ndarray
+    numbers: np.ndarray
+    codes: np.ndarray
+
+
 class Fit(Protocol):
     is_finished: bool
 
-    def pass_over(self, shard: np.ndarray) -> np.ndarray:
-        """Inside a task: sums over one shard's rows, as a vector whose length depends only on the model."""
+    def pass_over(self, block: Block) -> np.ndarray:
+        """Inside a task: sums over one block's rows, as a vector whose length depends only on the model."""
 
     def advance(self, sums: np.ndarray) -> None:
-        """Update the parameters from the sums over all shards."""
+        """Update the parameters from the sums over all blocks."""
+
 
+def pack_blocks(rows: DataFrame, n_rows: int, slots: Slots, scaling: Scaling) -> DataFrame:
+    """Deal rows that have a key, ``y`` and ``fold`` into blocks, each packed into one row for ``run_passes``."""
+    n_blocks = math.ceil(n_rows / ROWS_PER_BLOCK)
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(n_blocks, max(n_cores, math.ceil(n_blocks / MOST_BLOCKS_PER_TASK)))
 
-def run_passes(rows: DataFrame, numbers: Column, width: int, fits: Sequence[Fit]) -> None:
-    """Advance the fits until all are finished. A shard has one row of ``width`` ``numbers`` per input row."""
+    def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (batches := list(batches)):
+            return
+        table = pa.Table.from_batches(batches)
+        for block_no in pc.unique(table["block"]):
+            own = table.filter(pc.field("block") == block_no)
+            numbers, codes = slots.read(own["slots"])
+            order = np.lexsort((to_vector(own[KEY]), *codes.T))
+            figures = np.column_stack([own["y"], own["fold"], own["luck"], scaling.apply(numbers, slots.numeric)])
+            packed = {"figures": figures[order].astype(np.float32).tobytes(), "codes": codes[order].tobytes()}
+            yield pa.RecordBatch.from_pylist([{"n_rows": len(own)} | packed])
 
-    def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch({"block": [to_matrix(batch["numbers"]).astype(np.float32).tobytes()]})
+    block = F.pmod(F.xxhash64(KEY), F.lit(n_blocks)).cast("int").alias("block")
+    dealt = rows.select(block, KEY, "y", "fold", uniform("luck", KEY).alias("luck"), slots.values().alias("slots"))
+    schema = "n_rows long, figures binary, codes binary"
+    return checkpoint(dealt.repartitionById(n_tasks, "block").mapInArrow(pack_task, schema))
 
-    shards = checkpoint(rows.select(numbers.alias("numbers")).mapInArrow(to_blocks, "block binary"))
-    n_shards = shards.rdd.getNumPartitions()
+
+def run_passes(blocks: DataFrame, fits: Sequence[Fit]) -> None:
+    """Advance the fits until all are finished. The blocks are cached meanwhile."""
+    spark, n_tasks = blocks.sparkSession, blocks.rdd.getNumPartitions()
 
     def run(lane: Sequence[Fit]) -> None:
         while running := [fit for fit in lane if not fit.is_finished]:
-            reports = _one_pass(shards, n_shards, width, running)
+            reports = _one_pass(blocks, n_tasks, running)
             for number, fit in enumerate(running):
                 fit.advance(unpack(reports.filter(pc.field("fit_no") == number)["sums"]).sum(axis=0))
 
-    # All fits share one pass, unless there are so few shards that this would leave cores idle.
-    n_lanes = min(len(fits), max(1, rows.sparkSession.sparkContext.defaultParallelism // n_shards))
-    concurrently(rows.sparkSession, [partial(run, fits[lane::n_lanes]) for lane in range(n_lanes)])
+    # All fits share one pass, unless there are so few blocks that this would leave cores idle.
+    n_lanes = min(len(fits), max(1, spark.sparkContext.defaultParallelism // n_tasks))
+    blocks.persist()
+    try:
+        concurrently(spark, [partial(run, fits[lane::n_lanes]) for lane in range(n_lanes)])
+    finally:
+        blocks.unpersist()
 
 
-def _one_pass(shards: DataFrame, n_shards: int, width: int, fits: Sequence[Fit]) -> pa.Table:
-    def pass_over_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = b"".join(block.as_buffer() for batch in batches for block in batch["block"])
-        shard = np.frombuffer(blocks, np.float32).reshape(-1, width)
-        sums = [pack(fit.pass_over(shard)[None]) for fit in fits]
-        yield pa.record_batch({"fit_no": np.arange(len(fits)), "sums": pa.concat_arrays(sums)})
+def _one_pass(blocks: DataFrame, n_tasks: int, fits: Sequence[Fit]) -> pa.Table:
+    def pass_over_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = [_unpack_block(**row) for batch in batches for row in batch.to_pylist()]
+        for number, fit in enumerate(fits if own else ()):
+            yield pa.record_batch({"fit_no": [number], "sums": pack(sum(map(fit.pass_over, own))[None])})
 
     def add_up(reports: pa.Table) -> pa.Table:
         return pa.table({"fit_no": reports["fit_no"][:1], "sums": pack(unpack(reports["sums"]).sum(axis=0)[None])})
 
-    reports, n_reports = shards.mapInArrow(pass_over_shard, _REPORTS), n_shards
+    reports, n_reports = blocks.mapInArrow(pass_over_blocks, _REPORTS), n_tasks
     while n_reports > FAN_IN:
         n_reports = math.ceil(n_reports / FAN_IN)
         lots = reports.withColumn("lot", F.pmod(F.xxhash64("sums"), F.lit(n_reports))).groupBy("fit_no", "lot")
         reports = lots.applyInArrow(add_up, _REPORTS)
     return reports.toArrow()
+
+
+def _unpack_block(n_rows: int, figures: bytes, codes: bytes) -> Block:
+    table = np.frombuffer(figures, np.float32).reshape(n_rows, -1)
+    indicators = np.frombuffer(codes, np.int32)
+    return Block(*table[:, :3].T, table[:, 3:], indicators.reshape(n_rows, len(indicators) // n_rows))

@@ -20,6 +20,7 @@ from callworthy.sources.warehouse import Warehouse
 
 RUN_LOG = "run_log"
 REGISTRATIONS = "registrations"
+TEST_SCORES = "test_scores"
 
 PROMOTED = "promoted"
 NEEDS_REVIEW = "needs_manual_review"
@@ -38,7 +39,7 @@ def new_id() -> int:
 
 @dataclass(frozen=True)
 class Run:
-    """One trained model with its six metrics on the test rows."""
+    """One trained model with its six metrics on the test rows, and its ``probability`` for each of them."""
 
     run_id: int
     started_at: datetime
@@ -48,6 +49,7 @@ class Run:
     n_train: int
     n_test: int
     metrics: Mapping[str, float | None]
+    scores: DataFrame
 
 
 def best_run(runs: Sequence[Run]) -> Run:
@@ -67,9 +69,11 @@ class ModelRegistry:
     history: DataFrame | None = None
 
     def log(self, training_id: int, runs: Sequence[Run]) -> None:
-        """Save each run's model and append the runs, with their settings and metrics, to the run log."""
+        """Save each run's model and test scores, and append the runs, with settings and metrics, to the run log."""
         spark = self.warehouse.spark
-        concurrently(spark, [partial(run.bundle.save, spark, self._model_path(run)) for run in runs])
+        saves = [partial(run.bundle.save, spark, self._model_path(run)) for run in runs]
+        saves += [partial(self.warehouse.overwrite, f"{TEST_SCORES}/{run.run_id}", run.scores) for run in runs]
+        concurrently(spark, saves)
         entries = [
             (
                 run.run_id,
@@ -104,6 +108,9 @@ class ModelRegistry:
         alias = F.when(F.col("run_id") == F.lit(promotion and promotion.run_id), CHAMPION)
         return logged.where(F.col("registry_name") == self.name).withColumn("run_alias", alias)
 
+    def test_scores(self, run_id: int) -> DataFrame:
+        return self.warehouse.read(f"{TEST_SCORES}/{run_id}")
+
     def champion(self) -> ServingBundle:
         promotion = self._last_promotion()
         if promotion is None:

@@ -6,7 +6,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from callworthy.campaign import LOOKUP_SOURCES
-from callworthy.models.ensembles import BoostedModel
+from callworthy.models.boosting import BoostedModel
 from callworthy.models.linear import LinearModel
 from callworthy.models.trees import TreeEnsemble
 from callworthy.operators.features import prepare_records

@@ -5,9 +5,9 @@ The ensemble's output is the sum of the leaf values that the record reaches, one
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -15,17 +15,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callworthy.campaign import PROBABILITY
 from callworthy.functions.barrier import computed_once
 from callworthy.functions.features import slot_sql
-from callworthy.functions.literals import array_of_doubles, sql_double, sql_sum
-from callworthy.functions.matrices import to_matrix, to_vector
-from callworthy.runtime import collect_bounded
+from callworthy.functions.literals import sql_double, sql_sum
+from callworthy.functions.matrices import to_vector
+from callworthy.models.slots import Slots
 from callworthy.sources.tables import TABLE_TYPES, ddl
 
-NODE_TYPES = TABLE_TYPES["champion_trees"]
+# A trained node's cover is a weight, where that of a stored one is a number of rows.
+NODE_TYPES = TABLE_TYPES["champion_trees"] | {"cover": "double"}
+NODE_SCHEMA = ddl(NODE_TYPES)
 
-# The largest ensemble that is fetched and broadcast, at about 50 bytes a node.
-MAX_NODES = 30_000_000
 # Beyond this size, compiling trees into a query costs more than it saves.
 MAX_COMPILED_NODES = 4_000
 # Compiled trees are added in steps, each of which stays below the size at which the JVM stops optimising a method.
@@ -33,6 +34,27 @@ NODES_PER_STEP = 300
 
 LEAF = -1
 
+_WALKS_AT_ONCE = 2**14
+_STEPS_PER_LOOK = 3
+
+
+class Level(NamedTuple):
+    """Nodes of equal depth, as a learner grows them. ``left`` indexes the next level, and its sibling follows it."""
+
+    tree: np.ndarray
+    left: np.ndarray
+    slot: np.ndarray
+    split_at: np.ndarray
+    value: np.ndarray
+    cover: np.ndarray
+
+    @classmethod
+    def of(cls, tree: np.ndarray, is_split: np.ndarray, *others: np.ndarray) -> Self:
+        return cls(tree, np.where(is_split, 2 * np.cumsum(is_split) - 2, LEAF), *others)
+
+    def stop(self, is_leaf: np.ndarray) -> Self:
+        return self._replace(left=np.where(is_leaf, LEAF, self.left))
+
 
 @dataclass(frozen=True, eq=False)
 class TreeEnsemble:
@@ -49,9 +71,19 @@ class TreeEnsemble:
     cover: np.ndarray
     is_compiled: bool = False
 
+    @classmethod
+    def from_levels(cls, slots: Sequence[str], levels: Sequence[Level]) -> Self:
+        nodes, sizes = Level(*map(np.concatenate, zip(*levels, strict=True))), [len(level.tree) for level in levels]
+        order = np.argsort(nodes.tree, kind="stable")
+        left = np.argsort(order).take(nodes.left + np.repeat(np.cumsum(sizes), sizes), mode="clip")
+        left, right = np.where(nodes.left == LEAF, LEAF, [left, left + 1])[:, order]
+        roots = np.unique(nodes.tree[order], return_index=True)[1]
+        slot, split_at, value, cover = (column[order] for column in nodes[2:])
+        return cls(slots, roots, slot, split_at, np.zeros(len(order), bool), left, right, value, cover)
+
     @classmethod
     def from_table(cls, nodes: DataFrame) -> Self:
-        table = collect_bounded(nodes.select(*NODE_TYPES), MAX_NODES, "The tree model")
+        table = nodes.select(*NODE_TYPES).toArrow()
         if not table.num_rows:
             raise ValueError("The tree model has no nodes.")
         table = table.sort_by([("tree_id", "ascending"), ("node_no", "ascending")])
@@ -80,12 +112,16 @@ class TreeEnsemble:
         )
 
     def to_table(self, spark: SparkSession) -> DataFrame:
-        """The nodes in the form that ``from_table`` reads."""
+        """The nodes in the form that ``from_table`` reads. They are broadcast, which keeps them out of the plan."""
+        nodes = spark.sparkContext.broadcast(self.to_arrow())
+        return spark.range(0, 1, 1, 1).mapInArrow(lambda _: iter(nodes.value.to_batches(2**16)), NODE_SCHEMA)
+
+    def to_arrow(self, first_tree: int = 0) -> pa.Table:
         node, is_leaf = np.arange(len(self.left)), self.left == LEAF
         tree = np.searchsorted(self.roots, node, side="right") - 1
         root = self.roots[tree]
         columns = {
-            "tree_id": tree,
+            "tree_id": first_tree + tree,
             "node_no": node - root,
             "is_leaf": is_leaf,
             "slot": pa.array([*self.slots, ""]).take(np.where(is_leaf, len(self.slots), self.slot)),
@@ -94,24 +130,33 @@ class TreeEnsemble:
             "left_node": np.where(is_leaf, LEAF, self.left - root),
             "right_node": np.where(is_leaf, LEAF, self.right - root),
             "leaf_value": np.where(is_leaf, self.value, 0.0),
-            "cover": self.cover,
+            "cover": self.cover.astype(float),
         }
-        return spark.createDataFrame(pa.table(columns), ddl(NODE_TYPES))
-
-    def cut(self, n_trees: int, max_depth: int, min_split_rows: int = 0) -> Self:
-        """The first trees, as they were when growth reached these limits. Inner nodes must carry values."""
-        levels, splits = [self.roots[:n_trees]], np.zeros(len(self.left), bool)
-        for _ in range(max_depth):
-            level = levels[-1]
-            inner = level[(self.left[level] != LEAF) & (self.cover[level] >= min_split_rows)]
-            splits[inner] = True
-            levels.append(np.concatenate([self.left[inner], self.right[inner]]))
-
+        return pa.table(columns)
+
+    def levels(self, roots: np.ndarray) -> Iterator[np.ndarray]:
+        """The nodes below some roots, depth by depth. The two children of a node stand next to each other."""
+        level = roots
+        while len(level):
+            yield level
+            inner = level[self.left[level] != LEAF]
+            level = np.column_stack([self.left[inner], self.right[inner]]).ravel()
+
+    def cut(self, n_trees: int, max_depth: int | None) -> Self:
+        """The first trees down to a depth, without the nodes that nothing leads to. Inner nodes must carry values."""
+        levels = list(self.levels(self.roots[:n_trees]))[: None if max_depth is None else max_depth + 1]
+        splits = self.left != LEAF
+        splits[levels[-1]] = False
         kept = np.sort(np.concatenate(levels))
         unchanged = {name: getattr(self, name)[kept] for name in ("slot", "split_at", "missing_left", "value", "cover")}
         left, right = np.where(splits[kept], np.searchsorted(kept, [self.left[kept], self.right[kept]]), LEAF)
         return replace(self, roots=np.searchsorted(kept, levels[0]), left=left, right=right, **unchanged)
 
+    def over(self, slots: Sequence[str]) -> Self:
+        """The same trees over a longer list of slots."""
+        place = {name: number for number, name in enumerate(slots)}
+        return replace(self, slots=slots, slot=np.array([*map(place.__getitem__, self.slots), 0])[self.slot])
+
     def compiled(self) -> Self:
         """The same trees, set to run inside the JVM if they are small enough.
 
@@ -119,20 +164,42 @@ class TreeEnsemble:
         """
         return replace(self, is_compiled=len(self.left) <= MAX_COMPILED_NODES)
 
-    def slot_values(self) -> Column:
-        """The array of this ensemble's slots, for a record with the model inputs."""
-        return array_of_doubles(map(slot_sql, self.slots))
-
     def with_output(self, records: DataFrame, name: str) -> DataFrame:
         """Add the ensemble's output to a table or stream with the model inputs."""
         if self.is_compiled:
             return self._with_compiled_output(records, name)
 
-        @F.arrow_udf("double")
-        def walk_trees(slots: pa.Array) -> pa.Array:
-            return pa.array(self._walk(to_matrix(slots)))
+        reader, arrays = Slots(self.slots), records.sparkSession.sparkContext.broadcast(vars(self))
 
-        return records.withColumn(name, walk_trees(self.slot_values()))
+        @F.arrow_udf("double")
+        def walk_trees(values: pa.Array) -> pa.Array:
+            outputs = map(TreeEnsemble(**arrays.value).output, reader.matrices(reader.read(values)))
+            return pa.array(np.concatenate(list(outputs)))
+
+        return records.withColumn(name, walk_trees(reader.values()))
+
+    def output(self, slots: np.ndarray) -> np.ndarray:
+        """The ensemble's output for a matrix of slot values, one record per row."""
+        is_leaf, has_nulls = self.left == LEAF, np.isnan(slots).any()
+        # A leaf leads to itself, so that finished walks need to be set aside only now and then.
+        successors = np.where(is_leaf, np.arange(len(is_leaf)), [self.right, self.left]).T.ravel()
+        cells, total = np.append(slots, 0), np.zeros(len(slots))
+        for roots in np.array_split(self.roots, math.ceil(len(self.roots) * min(len(slots) / _WALKS_AT_ONCE, 1))):
+            reached = np.repeat(roots, len(slots))
+            walk, row_start = np.arange(len(reached)), np.tile(np.arange(len(slots)) * slots.shape[1], len(roots))
+            while len(walk):
+                node, start = reached[walk], row_start[walk]
+                for _ in range(_STEPS_PER_LOOK):
+                    value = cells.take(start + self.slot.take(node))
+                    goes_left = value < self.split_at.take(node)
+                    if has_nulls:
+                        goes_left |= np.isnan(value) & self.missing_left.take(node)
+                    node = successors.take(2 * node + goes_left)
+                reached[walk] = node
+                walk = walk[~is_leaf.take(node)]
+            for leaves in reached.reshape(len(roots), -1):
+                total += self.value.take(leaves)
+        return total
 
     def _with_compiled_output(self, records: DataFrame, name: str) -> DataFrame:
         # With nulls replaced by an infinity on the side they take, every node is one plain comparison.
@@ -147,21 +214,6 @@ class TreeEnsemble:
             rows = rows.withColumn(name, computed_once(F.expr(sql_sum([name, *map(self._node_sql, roots)]))))
         return rows.select(*records.columns, name)
 
-    def _walk(self, slots: np.ndarray) -> np.ndarray:
-        """The ensemble's output for a batch of slot values, one record per row."""
-        total = np.zeros(len(slots))
-        for root in self.roots:
-            record, node = np.arange(len(slots)), np.full(len(slots), root)
-            while len(record):
-                left = self.left[node]
-                if (arrived := left == LEAF).any():
-                    total[record[arrived]] += self.value[node[arrived]]
-                    record, node, left = record[~arrived], node[~arrived], left[~arrived]
-                value = slots[record, self.slot[node]]
-                goes_left = (value < self.split_at[node]) | (np.isnan(value) & self.missing_left[node])
-                node = np.where(goes_left, left, self.right[node])
-        return total
-
     def _node_sql(self, node: int) -> str:
         if self.left[node] == LEAF:
             return sql_double(self.value[node])
@@ -169,3 +221,24 @@ class TreeEnsemble:
         slot = f"_slot_{self.slot[node]}_{'left' if can_be_null and self.missing_left[node] else 'right'}"
         left, right = self._node_sql(self.left[node]), self._node_sql(self.right[node])
         return f"IF({slot} < {sql_double(self.split_at[node])}, {left}, {right})"
+
+
+@dataclass(frozen=True)
+class TreeModel:
+    """A model whose probability is a function of the sum of its trees."""
+
+    trees: TreeEnsemble
+
+    @staticmethod
+    def probability(output: Column) -> Column:
+        raise NotImplementedError
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        return cls(TreeEnsemble.from_table(spark.read.parquet(f"{folder}/trees")))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        self.trees.to_table(spark).write.parquet(f"{folder}/trees")
+
+    def score(self, inputs: DataFrame, key: str, output: str = PROBABILITY) -> DataFrame:
+        return self.trees.with_output(inputs, output).withColumn(output, self.probability(F.col(output)))

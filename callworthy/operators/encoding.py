@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +37,11 @@ class Scaling:
         """The standardised column, as SQL text."""
         return f"({column} - {sql_double(self.centers[column])}) / {sql_double(self.spreads[column])}"
 
+    def apply(self, numbers: np.ndarray, columns: Sequence[str]) -> np.ndarray:
+        """Standardise a matrix of these columns. One that was not fitted stays as it is."""
+        centers = [self.centers.get(name, 0.0) for name in columns]
+        return (numbers - centers) / [self.spreads.get(name, 1.0) for name in columns]
+
 
 def distinct_categories(train: DataFrame, columns: Sequence[str]) -> DataFrame:
     return long_categories(train, columns).distinct()

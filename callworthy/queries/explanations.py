@@ -23,7 +23,7 @@ SAMPLE_SIZE = 200
 
 def shapley_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every prospect's score as exact contributions of the champion's inputs, in log-odds."""
-    return shapley.shapley_values(*_trees_and_prospects(spark, data_dir), ["prospect_id"])
+    return shapley.shapley_values(*_trees_and_prospects(spark, data_dir), ["prospect_id"]).drop("slot_value")
 
 
 def shapley_importance(spark: SparkSession, data_dir: str) -> DataFrame:

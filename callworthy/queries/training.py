@@ -10,7 +10,8 @@ from pyspark.sql.types import StructType
 from callworthy.campaign import KEY, PROBABILITY
 from callworthy.models import tuning
 from callworthy.models.base import Design, Learner, TrainingSet
-from callworthy.models.ensembles import BoostingLearner, ForestLearner
+from callworthy.models.boosting import BoostingLearner
+from callworthy.models.forest import ForestLearner
 from callworthy.models.knn import NeighbourLearner, NeighbourModel, points
 from callworthy.models.linear import LogisticLearner
 from callworthy.models.network import NetworkLearner
@@ -18,7 +19,7 @@ from callworthy.models.registry import ModelRegistry
 from callworthy.models.stacking import BASE_PROBABILITIES, StackLearner
 from callworthy.operators.neighbours import APPROXIMATE_REACH, nearest_neighbours
 from callworthy.operators.splitting import in_split
-from callworthy.plans import training
+from callworthy.plans import trained, training
 from callworthy.plans.nightly import run_nightly
 from callworthy.queries import inputs
 from callworthy.runtime import local_table
@@ -97,6 +98,24 @@ def train_serving_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.build_serving_bundle(warehouse, table_path(data_dir, "contacts"), bundle_folder)
 
 
+def score_with_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Today's whole call list, prepared and scored by a freshly trained, saved and reloaded bundle."""
+    warehouse = Warehouse.temporary(spark)
+    bundle_folder = warehouse.path(training.SERVING_BUNDLE)
+    bundle = training.publish_bundle(warehouse, table_path(data_dir, "contacts"), bundle_folder)
+    return trained.score_call_list(bundle, read_table(spark, data_dir, "prospects"))
+
+
+def review_trained_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five base models' test scores, each with its model's thresholds, their value, and flagged life stages."""
+    return trained.review_trained_models(ModelRegistry(Warehouse.temporary(spark)), inputs.features(spark, data_dir))
+
+
+def explain_trained_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every test score of the better tree model as exact contributions of its inputs, with the inputs' ranks."""
+    return trained.explain_trained_model(ModelRegistry(Warehouse.temporary(spark)), inputs.features(spark, data_dir))
+
+
 def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nightly chain in two starts: the first stops after the gold table, and the second resumes there."""
     warehouse = Warehouse.temporary(spark)
@@ -123,7 +142,7 @@ def tune_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tune_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Thirty boosted-tree settings from an adaptive search, by cross-validated ROC-AUC."""
+    """Thirty boosted-tree settings spread over their whole ranges, by cross-validated ROC-AUC."""
     settings = (
         "n_rounds int, max_depth int, learning_rate double, row_share double, slot_share double, min_child_weight int"
     )

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from callworthy import cli
 from callworthy.campaign import CALL_THRESHOLD, PROBABILITY
 from callworthy.functions.measures import QUALITY_METRICS
-from callworthy.models.bundle import ServingBundle
-from callworthy.models.ensembles import ForestLearner
+from callworthy.models.bundle import IncompleteBundleError, ServingBundle, save_model
+from callworthy.models.forest import ForestLearner
 from callworthy.models.linear import LogisticLearner
 from callworthy.models.registry import NEEDS_REVIEW, PROMOTED, REGISTRATIONS, ModelRegistry
 from callworthy.models.stored import Champion
@@ -92,6 +92,27 @@ def test_tables_can_live_in_the_catalog(spark, tmp_path):
     warehouse.overwrite("numbers", spark.range(5).toDF("n"), primary_key="n")
     assert spark.sql("SELECT max(n) FROM campaign.numbers").first()[0] == 4
     assert warehouse.primary_key("numbers") == "n"
+    warehouse.overwrite("numbers", spark.range(4).selectExpr("id", "IF(id = 0, 'a', 'b') AS side"), ["side"])
+    assert spark.sql("SELECT count(*) FROM campaign.numbers WHERE side = 'b'").first()[0] == 3
+
+
+@pytest.mark.parametrize("partition_by", [(), ("side",)])
+def test_a_failed_write_leaves_the_old_table_readable(warehouse, partition_by):
+    rows = warehouse.spark.range(0, 6, 1, 3).selectExpr("id", "IF(id < 2, 'a', 'b') AS side")
+    warehouse.overwrite("numbers", rows, partition_by)
+    with pytest.raises(Exception, match="disk full"):
+        warehouse.overwrite("numbers", rows.where("IF(id = 5, raise_error('disk full'), id > 0)"), partition_by)
+    assert_same_rows(warehouse.read("numbers"), rows)
+    assert warehouse.overwrite("numbers", warehouse.read("numbers").where("id > 3"), partition_by).count() == 2
+
+
+def test_a_table_from_an_earlier_run_is_set_aside_and_not_removed(spark, warehouse):
+    warehouse.overwrite("numbers", spark.range(1))
+    later_run = Warehouse(spark, warehouse.root)
+    for n_rows in (2, 3):
+        later_run.overwrite("numbers", spark.range(n_rows))
+    assert [spark.read.parquet(path).count() for path in later_run.retired("numbers")] == [1]
+    assert later_run.read("numbers").count() == 3
 
 
 def test_lead_scores_follow_the_trees_and_a_rerun_replaces_them(built, data_dir):
@@ -204,6 +225,13 @@ def test_the_serving_bundle_holds_the_best_model_and_its_best_f1_threshold(wareh
     with pytest.raises(FileExistsError):
         training.build_serving_bundle(warehouse, path, folder, QUICK_LEARNERS)
 
+    save_model(warehouse.spark, bundle.model, str(tmp_path / "partial"), model_name="no lookups", threshold=0.5)
+    with pytest.raises(IncompleteBundleError):
+        ServingBundle.load(warehouse.spark, str(tmp_path / "partial"))
+    skewed = bundle.lookups.apply(warehouse.read(export.FEATURE_SETS)).withColumn("is_high_season", F.lit(1))
+    with pytest.raises(training.ServingSkewError, match="{'is_high_season': [0-9]+}"):
+        training.require_same_inputs(skewed, bundle)
+
 
 def test_the_nightly_chain_stops_at_a_failure_and_resumes_there(spark, warehouse, tmp_path):
     landing = str(tmp_path / "landing")

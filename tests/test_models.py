@@ -4,25 +4,30 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark import SparkContext
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from callworthy.campaign import KEY, PROBABILITY
 from callworthy.explain.shapley import shapley_values
-from callworthy.models import passes, tuning
+from callworthy.functions.features import slot_sql
+from callworthy.functions.literals import array_of_doubles
+from callworthy.models import growing, passes, tuning
 from callworthy.models.base import OneClassError, TrainingSet
+from callworthy.models.boosting import BoostedModel, BoostingLearner
 from callworthy.models.bundle import describe_model, load_model, save_model
-from callworthy.models.ensembles import BoostedModel, BoostingLearner, ForestLearner
+from callworthy.models.forest import ForestLearner
 from callworthy.models.knn import NeighbourLearner
 from callworthy.models.linear import LogisticLearner
 from callworthy.models.network import NetworkLearner, fit_networks
-from callworthy.models.stacking import BASE_PROBABILITIES, StackLearner, out_of_fold_probabilities
+from callworthy.models.stacking import BASE_PROBABILITIES, StackLearner
 from callworthy.operators.splitting import in_split
 from callworthy.plans.training import TUNING, tune
 from callworthy.queries import inputs
 from callworthy.runtime import checkpoint
 from tests import brute_force, builders
+from tests.comparison import assert_same_rows
 
 FOREST = ForestLearner(n_trees=20, max_depth=6)
 BOOSTING = BoostingLearner(n_rounds=4, max_depth=3, learning_rate=0.2)
@@ -82,39 +87,80 @@ def mllib_scores(estimator, train, unseen, slots, weight):
 
 def test_newton_reaches_the_optimum_that_mllib_approaches(train, unseen):
     slow = LogisticRegression(regParam=1 / (0.1 * sum(train.counts)), standardization=False, tol=1e-12, maxIter=500)
-    expected = mllib_scores(slow, train, unseen, train.design.scaled, train.counts.balanced_weight())
+    slots, scaling = train.design.slots, train.design.scaling
+    scaled = array_of_doubles([*map(scaling.sql, slots.numeric), *map(slot_sql, slots.indicators)])
+    expected = mllib_scores(slow, train, unseen, scaled, train.counts.balanced_weight())
     found = scores(LogisticLearner(c=0.1).fit(train), unseen)[PROBABILITY]
     np.testing.assert_allclose(found, expected, rtol=1e-3, atol=1e-5)
 
 
-def test_node_tables_score_as_the_mllib_model_that_they_came_from(train, unseen):
-    same = GBTClassifier(maxIter=4, maxDepth=3, stepSize=0.2, seed=42)
-    expected = mllib_scores(same, train, unseen, train.design.unscaled, train.counts.boosting_weight())
-    model = replace(BOOSTING, row_share=1.0, slot_share=1.0).fit(train)
-    for trees in (model.trees, model.trees.compiled()):
-        np.testing.assert_allclose(scores(BoostedModel(trees), unseen)[PROBABILITY], expected, rtol=1e-12)
+def test_trees_score_alike_walked_compiled_and_read_from_their_table(spark, train, unseen):
+    trees = BOOSTING.fit(train).trees
+    nodes = [node.asDict() for node in trees.to_table(spark).collect()]
+    margins = np.array([brute_force.tree_output(nodes, row.asDict()) for row in unseen.orderBy(KEY).collect()])
+    for form in (trees, trees.compiled()):
+        np.testing.assert_allclose(scores(BoostedModel(form), unseen)[PROBABILITY], 1 / (1 + np.exp(-margins)))
 
 
-def test_a_forest_cut_from_a_larger_one_keeps_its_limits_and_can_be_explained(spark, train, unseen):
-    model = ForestLearner(n_trees=5, max_depth=3, min_split_rows=200).cut_from(FOREST.fit(train))
-    nodes = model.trees.to_table(spark).toPandas()
-    assert nodes.tree_id.nunique() == 5 and nodes.groupby("tree_id").size().max() <= 15
-    assert nodes[~nodes.is_leaf].cover.min() >= 200
-
+def test_a_forests_contributions_add_up_to_its_probability(train, unseen):
+    model = ForestLearner(n_trees=25, max_depth=None).fit(train)
     totals = shapley_values(model.trees, unseen, [KEY]).groupBy(KEY, "base_value").sum("shapley_value")
-    explained = [(base + total) / 5 for _, base, total in sorted(totals.collect())]
-    np.testing.assert_allclose(explained, scores(model, unseen)[PROBABILITY])
-
-
-def test_a_network_does_not_depend_on_input_order_or_on_how_shards_are_added_up(rows, train, monkeypatch):
-    reordered = TrainingSet.of(in_split(rows, "train").repartition(7))
-    np.testing.assert_array_equal(NETWORK.fit(reordered).weights, NETWORK.fit(train).weights)
-
-    many_shards = replace(train, rows=checkpoint(train.rows.repartition(9)))
-    directly = LogisticLearner().fit(many_shards)
-    monkeypatch.setattr(passes, "FAN_IN", 2)
-    in_a_tree = LogisticLearner().fit(many_shards)
-    assert [term.weight for term in in_a_tree.terms] == pytest.approx([term.weight for term in directly.terms])
+    explained = [base + total for _, base, total in sorted(totals.collect())]
+    np.testing.assert_allclose(explained, scores(model, unseen)[PROBABILITY], atol=1e-9)
+
+
+def test_trees_learn_from_a_bounded_sample_and_score_every_row(train, monkeypatch):
+    learner = ForestLearner(n_trees=30, max_depth=None, max_rows=200)
+    trees = learner.fit(train).trees
+    assert 150 < trees.cover[trees.roots].mean() <= 205 and len(trees.left) < 30 * 200
+
+    in_one_lot = growing.held_out_probabilities(train, [learner]).toArrow()
+    assert len(in_one_lot) == sum(train.counts) > 1_000
+    monkeypatch.setattr(growing, "ROWS_PER_LOT", 150)
+    assert_same_rows(growing.held_out_probabilities(train, [learner]), in_one_lot)
+
+
+def test_fits_do_not_depend_on_the_layout_or_on_how_reports_are_added_up(rows, monkeypatch):
+    def fit_all(layout):
+        train = TrainingSet.of(layout, n_folds=1)
+        logistic = [term.weight for term in LogisticLearner().fit(train).terms]
+        n_tasks = train.blocks.rdd.getNumPartitions()
+        return n_tasks, NETWORK.fit(train).weights, BOOSTING.fit(train).trees.value, logistic
+
+    monkeypatch.setattr(passes, "ROWS_PER_BLOCK", 250)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
+    few, *expected = fit_all(in_split(rows, "train"))
+    monkeypatch.setattr(passes, "MOST_BLOCKS_PER_TASK", 1)
+    monkeypatch.setattr(passes, "FAN_IN", 3)
+    many, *found = fit_all(in_split(rows, "train").repartition(7))
+    assert (few, many) == (2, 6)
+    for one, other in zip(found, expected, strict=True):
+        np.testing.assert_allclose(one, other, atol=1e-6)
+
+
+def test_every_learner_copes_with_five_thousand_categories(rows):
+    copies = rows.withColumn("copy", F.explode(F.lit([0, 1, 2, 3, 4]))).withColumn(KEY, F.expr(f"5 * {KEY} + copy"))
+    # Made-up free text: nearly every note is unique, but some recur and give the label away.
+    note = F.expr(f"IF({KEY} % 7 = 0, concat('said ', y, {KEY} % 20), concat('note ', {KEY}))")
+    wordy = checkpoint(copies.withColumn("poutcome", note))
+    train, test = TrainingSet.of(in_split(wordy, "train"), n_folds=1), in_split(wordy, "test").where("copy = 0")
+    assert len(train.design.indicators) > 5_000
+    for learner in (replace(FOREST, n_trees=3), BOOSTING, NETWORK):
+        assert scores(learner.fit(train), test)[PROBABILITY].between(0, 1).all()
+
+    # At the optimum, an indicator's coefficient is the sum of its rows' weighted residuals.
+    logistic = LogisticLearner().fit(train)
+    fitted = scores(logistic, train.rows)
+    residuals = (fitted.y - fitted[PROBABILITY]) * np.array(train.counts.balance())[fitted.y]
+    weights = {term.slot.removeprefix("poutcome="): term.weight for term in logistic.terms if "poutcome=" in term.slot}
+    assert residuals.groupby(fitted.poutcome).sum().to_dict() == pytest.approx(weights, abs=1e-5)
+
+    voted, stored = scores(NeighbourLearner().fit(train), test), brute_force.design_matrix(fitted, fitted)
+    asking = brute_force.design_matrix(voted, fitted)
+    squares = (asking**2).sum(axis=1)[:, None] + (stored**2).sum(axis=1) - 2 * asking @ stored.T
+    for distances, probability in zip(np.sqrt(squares), voted[PROBABILITY], strict=True):
+        nearest = brute_force.nearest(distances, fitted[KEY].to_numpy(), 15)
+        assert probability == pytest.approx(brute_force.vote(distances[nearest], fitted.y.to_numpy()[nearest]))
 
 
 def test_a_network_stops_early_and_its_penalty_shrinks_it(train):
@@ -126,9 +172,8 @@ def test_a_network_stops_early_and_its_penalty_shrinks_it(train):
 def test_out_of_fold_probabilities_cannot_know_their_own_label(train):
     noise = TrainingSet.of(train.rows.withColumn("y", F.pmod(F.hash(KEY), F.lit(2))))
     memorising = replace(STACK, forest=ForestLearner(n_trees=10, max_depth=14))
-    bases = memorising.fit_bases(noise)
-    seen = bases[None].score(noise.rows, KEY).toPandas()
-    held_out = out_of_fold_probabilities(noise, bases).toPandas()
+    seen = memorising.forest.fit(noise).score(noise.rows, KEY, "forest_probability").toPandas()
+    held_out = memorising.out_of_fold_probabilities(noise).toPandas()
 
     assert sorted(held_out[KEY]) == sorted(seen[KEY])
     assert brute_force.roc_auc(seen.y, seen.forest_probability) > 0.85
@@ -182,6 +227,16 @@ def test_the_boosting_search_tries_distinct_settings_within_their_ranges(train):
     assert len(search.model.trees.roots) == search.best.n_rounds
 
 
+def test_the_boosting_trials_cover_the_whole_of_every_range():
+    trials = tuning.boosting_trials(tuning.BOOSTING_RANGES, 30)
+    assert len(set(trials)) == 30 and trials == tuning.boosting_trials(tuning.BOOSTING_RANGES, 30)
+    assert {trial.max_depth for trial in trials} == set(range(3, 11))
+    assert {trial.min_child_weight for trial in trials} == set(range(1, 11))
+    for name, scale in (("n_rounds", float), ("learning_rate", np.log), ("row_share", float), ("slot_share", float)):
+        values, (low, high) = [scale(getattr(trial, name)) for trial in trials], tuning.BOOSTING_RANGES[name]
+        assert np.histogram(values, 10, (scale(low), scale(high)))[0].min() >= 2
+
+
 def test_random_searches_draw_the_same_distinct_candidates_every_time():
     drawn = tuning.combinations_of(ForestLearner, tuning.FOREST_GRID, 25)
     assert len(set(drawn)) == 25 and drawn == tuning.combinations_of(ForestLearner, tuning.FOREST_GRID, 25)

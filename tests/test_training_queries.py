@@ -1,66 +1,187 @@
-"""The training queries with their models at full size. Those that take minutes are marked slow."""
+"""Every training query with its models at full size: quality floors on the sample tables, laws on made-up ones."""
 
 import os
 
+import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
-from callworthy.campaign import PROBABILITY
+from callworthy.campaign import KEY, PROBABILITY
 from callworthy.models import tuning
-from callworthy.queries import training
+from callworthy.models.registry import ModelRegistry
+from callworthy.plans import trained
+from callworthy.plans import training as jobs
+from callworthy.queries import evaluation, preparation, training
+from callworthy.sources.tables import read_table, table_path
+from callworthy.sources.warehouse import Warehouse
 from tests import brute_force, builders
-
-slow = pytest.mark.slow
+from tests.comparison import assert_same_rows
 
 CONTACTS = builders.random_contacts(1_500)
+DISTINCT_CONTACTS = {contact["contact_id"]: contact for contact in CONTACTS}
+# The prospects with negative ids are past contacts again.
+PROSPECTS = [contact | {"prospect_id": -key} for key, contact in DISTINCT_CONTACTS.items() if key < 900]
+PROSPECTS += builders.random_prospects(200)
+
+# How far below the logistic model's ROC-AUC a model may be, on a few thousand test rows.
+ALLOWANCES = {"random_forest": 0.08, "boosted_trees": 0.08, "neural_network": 0.08, "stacked_ensemble": 0.06}
 
 
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     files = [builders.delivery(1, builders.export_text(CONTACTS))]
-    return builders.add_rows(tmp_path_factory.mktemp("data"), contacts=CONTACTS, landing_files=files, model_runs=[])
+    tables = {"contacts": CONTACTS, "landing_files": files, "model_runs": [], "prospects": PROSPECTS}
+    return builders.add_rows(tmp_path_factory.mktemp("data"), **tables)
 
 
-def roc_auc(scored):
-    rows = scored.toPandas()
-    assert rows[PROBABILITY].between(0, 1).all()
-    return brute_force.roc_auc(rows.y, rows[PROBABILITY])
+@pytest.fixture(scope="module")
+def sample_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="module", autouse=True)
+def shared_fits():
+    """Let jobs that fit the same learner on the same rows share one run."""
+    runs, train_models = {}, jobs.train_models
+
+    def train_once(features, learners, oversample=False):
+        rows = features.agg(F.bit_xor(F.xxhash64(KEY, "split", "y", "balance"))).first()[0]
+        if new := [learner for learner in learners if (rows, oversample, learner) not in runs]:
+            runs.update({(rows, oversample, run.learner): run for run in train_models(features, new, oversample)})
+        return [runs[rows, oversample, learner] for learner in learners]
+
+    with pytest.MonkeyPatch.context() as patch:
+        for module in (jobs, trained):
+            patch.setattr(module, "train_models", train_once)
+        yield
+
+
+@pytest.fixture
+def published(warehouse, monkeypatch):
+    """The warehouse that the next query writes to."""
+    monkeypatch.setattr(Warehouse, "temporary", lambda _: warehouse)
+    return warehouse
+
+
+@pytest.mark.parametrize("name", ["logistic", "network", "forest", "boosted_trees", "stacked_ensemble"])
+def test_a_model_ranks_unseen_subscribers_first(spark, folder, name):
+    rows = getattr(training, f"train_{name}")(spark, folder).toPandas()
+    assert rows[PROBABILITY].between(0, 1).all() and brute_force.roc_auc(rows.y, rows[PROBABILITY]) > 0.8
+
+
+def test_six_registered_models_keep_up_with_the_logistic_one(spark, sample_dir, published):
+    models = training.train_and_register(spark, sample_dir).toPandas().set_index("model_name")
+    assert len(models) == 6 and models.index[models.is_best].tolist() == [models.pr_auc.idxmax()]
+    assert all(models.roc_auc[name] >= models.roc_auc.logistic_regression - gap for name, gap in ALLOWANCES.items())
+    assert models.promoted.equals(models.is_best & (models.roc_auc >= models.champion_roc_auc - 0.01))
+    registry = ModelRegistry(published)
+    for run in registry.runs().collect():
+        kept = registry.test_scores(run.run_id).toPandas()
+        assert brute_force.roc_auc(kept.y, kept.probability) == pytest.approx(models.roc_auc[run.model_name])
+
+    oversampled = training.compare_models_oversampled(spark, sample_dir).toPandas().sort_values("model_rank")
+    assert len(oversampled) == 5 and oversampled.pr_auc.is_monotonic_decreasing
+    assert oversampled.roc_auc.min() >= models.roc_auc.logistic_regression - 0.15
+
+
+def test_a_review_agrees_with_the_queries_on_held_out_scores(spark, sample_dir, published, tmp_path):
+    review = training.review_trained_model(spark, sample_dir)
+    as_held_out = review.selectExpr(
+        f"{KEY} AS contact_id", "model_name", f"{PROBABILITY} AS probability", "y", "localtimestamp() AS scored_at"
+    )
+    as_held_out.write.parquet(table_path(logged := str(tmp_path), "holdout_scores"))
+    read_table(spark, sample_dir, "contacts").write.parquet(table_path(logged, "contacts"))
+    rows = review.toPandas()
+    (best,) = rows.model_name[rows.is_best].unique()
+    assert rows.model_name.nunique() == 5 and rows.pr_auc[rows.is_best].min() == rows.pr_auc.max()
+    assert (rows.predicted_label == (rows[PROBABILITY] >= rows.f1_threshold)).all()
+    assert (rows.roi_net_value >= rows.f1_net_value).all()
+
+    strategies = evaluation.f1_vs_roi(spark, logged)
+    for row in strategies.collect():
+        columns = [f"{row.strategy.removesuffix('-optimal').lower()}_{name}" for name in ("threshold", "net_value")]
+        assert (rows.loc[rows.model_name == row.model_name, columns] == [row.threshold, row.net_value]).all(axis=None)
+    flags = evaluation.disparity_flags(spark, logged).where("audited_column = 'age_life_stage'")
+    flagged = rows[rows.stage_flagged]
+    assert set(zip(flagged.model_name, flagged.age_life_stage)) == set(flags.select("model_name", "subgroup").collect())
+
+    expected = {
+        "threshold_comparison": strategies,
+        "flagged_life_stages": flags,
+        "subgroup_metrics": evaluation.subgroup_metrics(spark, logged),
+        "calibration": evaluation.calibration_curve(spark, logged),
+    }
+    for name, table in expected.items():
+        assert_same_rows(published.read(name), table.where(F.col("model_name") == best))
+    counts = pd.crosstab(rows.y[rows.is_best], rows.predicted_label[rows.is_best])
+    assert list(published.read("confusion_counts").first()[2:]) == counts.to_numpy().ravel().tolist()
+    assert published.read("leaderboard").where("model_rank = 1").first().model_name == best
+
+
+def test_an_explanation_covers_every_slot_and_adds_up_to_the_score(spark, sample_dir, published):
+    rows = training.explain_trained_model(spark, sample_dir).toPandas()
+    slots = {row.slot for row in preparation.design_matrix(spark, sample_dir).select("slot").distinct().collect()}
+    assert set(rows.slot) == slots and len(rows) == len(slots) * rows[KEY].nunique() and rows.base_value.nunique() == 1
+    output = rows.base_value[0] + rows.groupby(KEY).shapley_value.sum()
+    probability = rows.groupby(KEY)[PROBABILITY].first()
+    is_forest = rows.model_name[0] == "random_forest"
+    np.testing.assert_allclose(output if is_forest else 1 / (1 + np.exp(-output)), probability)
+
+    sizes = rows.shapley_value.abs().groupby(rows.importance_rank).mean()
+    assert sizes.index.tolist() == list(range(1, len(slots) + 1)) and sizes.round(9).is_monotonic_decreasing
+    ranking = published.read("slot_importance").toPandas().sort_values("importance_rank")
+    np.testing.assert_allclose(ranking.mean_abs_value, sizes)
+    ends = [published.read(f"{name}_waterfall").orderBy(F.desc("step_no")).first() for name in ("first", "borderline")]
+    assert ends[0][KEY] == rows[KEY].min()
+    assert [end.running_margin for end in ends] == pytest.approx([output[end[KEY]] for end in ends])
+
+
+def test_a_bundle_scores_a_prospect_as_it_scored_the_same_contact(spark, folder):
+    contacts = training.train_serving_bundle(spark, folder).toPandas().set_index("contact_id")
+    prospects = training.score_with_bundle(spark, folder).toPandas().set_index("prospect_id")
+    assert len(contacts) == len(DISTINCT_CONTACTS) and len(prospects) == len(PROSPECTS)
+    assert len(pd.concat([contacts, prospects])[["model_name", "decision_threshold"]].drop_duplicates()) == 1
+
+    given = pd.DataFrame(PROSPECTS).set_index("prospect_id")
+    numbers = given[["age", "balance", "day"]].join(prospects[["contact_recency_score", "campaign_intensity"]])
+    assert prospects[PROBABILITY].isna().to_dict() == numbers.isna().any(axis=1).to_dict()
+    is_usual = given.balance.between(*given.balance.quantile([0.2, 0.8])) & (given.campaign < 3)
+    unclipped = given[(given.index < 0) & is_usual]
+    assert len(unclipped) > 20
+    np.testing.assert_array_equal(prospects[PROBABILITY][unclipped.index], contacts[PROBABILITY][-unclipped.index])
 
 
-@pytest.mark.parametrize("query", [training.train_logistic, training.train_network, training.train_forest])
-def test_a_model_ranks_unseen_subscribers_first(spark, folder, query):
-    assert roc_auc(query(spark, folder)) > 0.8
+def test_the_nightly_chain_trains_all_six_models_at_its_second_start(spark, folder):
+    tasks = training.nightly_refresh(spark, folder).collect()
+    assert [task.attempt for task in tasks] == [1, 1, 1, 2, 2]
+    assert [task.rows_out for task in tasks] == [len(CONTACTS), 1_500, 1_500, 6, 8]
 
 
-@slow
-@pytest.mark.parametrize(
-    ("query", "allowance"), [(training.train_boosted_trees, 0.08), (training.train_stacked_ensemble, 0.06)]
-)
-def test_on_the_sample_tables_a_model_keeps_up_with_the_logistic_one(spark, query, allowance):
-    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-    assert roc_auc(query(spark, data_dir)) >= roc_auc(training.train_logistic(spark, data_dir)) - allowance
+@pytest.fixture(scope="module")
+def best_logistic(spark, sample_dir):
+    return training.tune_logistic(spark, sample_dir).agg(F.max("mean_roc_auc")).first()[0]
 
 
-@pytest.mark.parametrize(
-    ("query", "n_trials"),
-    [
-        (training.tune_logistic, 4),
-        pytest.param(training.tune_knn, 20, marks=slow),
-        pytest.param(training.tune_network, 15, marks=slow),
-        pytest.param(training.tune_forest, 25, marks=slow),
-        pytest.param(training.tune_boosting, 30, marks=slow),
-    ],
-)
-def test_a_search_lists_distinct_trials_and_marks_the_best(spark, folder, query, n_trials):
-    trials = query(spark, folder).drop("candidate_no").toPandas()
+def distinct_trials_with_the_best_marked(result, n_trials):
+    trials = result.drop("candidate_no").toPandas()
     assert len(trials) == len(trials.drop(columns=["mean_roc_auc", "is_best"]).drop_duplicates()) == n_trials
     assert trials.index[trials.is_best].tolist() == [trials.mean_roc_auc.idxmax()]
-    assert trials.mean_roc_auc.max() > 0.8
-    if query is training.tune_boosting:
-        assert all(trials[name].between(*bounds).all() for name, bounds in tuning.BOOSTING_RANGES.items())
+    return trials
 
 
-@slow
-def test_the_nightly_chain_trains_all_six_models_at_its_second_start(spark, folder):
-    tasks = training.nightly_refresh(spark, folder).collect()
-    assert [task.attempt for task in tasks] == [1, 1, 1, 2, 2]
-    assert [task.rows_out for task in tasks] == [len(CONTACTS), 1_500, 1_500, 6, 8]
+@pytest.mark.parametrize(("query", "n_trials"), [(training.tune_logistic, 4), (training.tune_knn, 20)])
+def test_a_grid_search_finds_the_planted_signal(spark, folder, query, n_trials):
+    assert distinct_trials_with_the_best_marked(query(spark, folder), n_trials).mean_roc_auc.max() > 0.8
+
+
+@pytest.mark.parametrize(
+    ("query", "n_trials", "allowance"),
+    [(training.tune_network, 15, 0.05), (training.tune_forest, 25, 0.04), (training.tune_boosting, 30, 0.04)],
+)
+def test_a_random_search_keeps_up_with_the_logistic_one(spark, sample_dir, best_logistic, query, n_trials, allowance):
+    trials = distinct_trials_with_the_best_marked(query(spark, sample_dir), n_trials)
+    assert trials.mean_roc_auc.max() >= best_logistic - allowance
+    if query is training.tune_boosting:
+        assert all(trials[name].between(*bounds).all() for name, bounds in tuning.BOOSTING_RANGES.items())
+        assert trials.max_depth.max() == 10 and trials.n_rounds.max() > 480
