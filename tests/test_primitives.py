@@ -13,7 +13,14 @@ from callworthy.operators.joins import fetch_if_tiny, join_side, salted_join
 from callworthy.operators.keys import InvalidKeyError, assign_key, require_primary_key
 from callworthy.operators.ordering import number_rows, running_totals, top_per_group
 from callworthy.operators.quantiles import approximate_quantiles, even_quantiles, grouped_quantiles
-from callworthy.runtime import TooLargeError, collect_bounded, default_settings, local_table, scratch_folder, shared_folder
+from callworthy.runtime import (
+    TooLargeError,
+    collect_bounded,
+    default_settings,
+    local_table,
+    scratch_folder,
+    shared_folder,
+)
 from tests.comparison import assert_same_rows, physical_plan
 
 
