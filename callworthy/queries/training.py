@@ -12,12 +12,12 @@ from callworthy.models import tuning
 from callworthy.models.base import Design, Learner, TrainingSet
 from callworthy.models.boosting import BoostingLearner
 from callworthy.models.forest import ForestLearner
-from callworthy.models.knn import NeighbourLearner, NeighbourModel, points
+from callworthy.models.knn import NeighbourLearner, NeighbourModel
 from callworthy.models.linear import LogisticLearner
 from callworthy.models.network import NetworkLearner
 from callworthy.models.registry import ModelRegistry
 from callworthy.models.stacking import BASE_PROBABILITIES, StackLearner
-from callworthy.operators.neighbours import APPROXIMATE_REACH, nearest_neighbours
+from callworthy.operators.neighbours import APPROXIMATE_REACH
 from callworthy.operators.splitting import in_split
 from callworthy.plans import trained, training
 from callworthy.plans.nightly import run_nightly
@@ -67,9 +67,8 @@ def knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """About the 15 nearest training rows of every test row, at a fraction of the exact search's cost."""
     train, test = _train_and_test(spark, data_dir)
-    design = Design.fit(train)
-    queries, corpus = points(test, KEY, design), points(train, KEY, design, "y")
-    found = nearest_neighbours(queries, corpus, NeighbourLearner.n_neighbours, reach=APPROXIMATE_REACH, decimals=None)
+    model = NeighbourModel(NeighbourLearner(reach=APPROXIMATE_REACH), Design.fit(train), train)
+    found = model.neighbours(test, KEY, decimals=None)
     return found.select("id", F.posexplode("neighbours").alias("place", "neighbour")).select(
         F.col("id").alias(KEY),
         (F.col("place") + 1).alias("neighbour_rank"),

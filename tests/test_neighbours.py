@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from callworthy.campaign import NUMERIC_FEATURES
 from callworthy.functions.hashing import standard_normal
+from callworthy.models import knn
 from callworthy.operators.balance import TEXT_FEATURES, oversample_minority
 from callworthy.operators.distances import METRICS
 from callworthy.operators.features import is_complete
@@ -35,6 +36,11 @@ def split_distances(spark, contacts_dir):
     return train, test, np.linalg.norm(gaps, axis=2)
 
 
+@pytest.fixture(params=[knn.N_COMMON_INDICATORS, 12], ids=["common categories", "rare categories"])
+def any_share_of_rare_categories(request, monkeypatch):
+    monkeypatch.setattr(knn, "N_COMMON_INDICATORS", request.param)
+
+
 def awkward_points(n):
     """Points on a coarse grid, so that distances tie; a third are copies of one point, and two lie far out."""
     random = np.random.default_rng(5)
@@ -80,6 +86,7 @@ def test_vectors_with_gaps_are_refused(spark):
         nearest_neighbours(points, points, 3).collect()
 
 
+@pytest.mark.usefixtures("any_share_of_rare_categories")
 def test_knn_scores_are_the_weighted_vote_of_the_fifteen_nearest(spark, contacts_dir, split_distances):
     train, test, distances = split_distances
     expected = {}
@@ -89,6 +96,7 @@ def test_knn_scores_are_the_weighted_vote_of_the_fifteen_nearest(spark, contacts
     assert dict(training.knn_classify(spark, contacts_dir).drop("y").collect()) == pytest.approx(expected)
 
 
+@pytest.mark.usefixtures("any_share_of_rare_categories")
 def test_approximate_neighbours_are_complete_true_and_nearly_all_right(spark, contacts_dir, split_distances):
     train, test, distances = split_distances
     found = training.approx_neighbours(spark, contacts_dir).toPandas().sort_values(["client_index", "neighbour_rank"])

@@ -19,9 +19,8 @@ from tests import brute_force, builders
 from tests.comparison import assert_same_rows
 
 CONTACTS = builders.random_contacts(1_500)
-DISTINCT_CONTACTS = {contact["contact_id"]: contact for contact in CONTACTS}
 # The prospects with negative ids are past contacts again.
-PROSPECTS = [contact | {"prospect_id": -key} for key, contact in DISTINCT_CONTACTS.items() if key < 900]
+PROSPECTS = [contact | {"prospect_id": -contact["contact_id"]} for contact in CONTACTS[:300]]
 PROSPECTS += builders.random_prospects(200)
 
 # How far below the logistic model's ROC-AUC a model may be, on a few thousand test rows.
@@ -140,7 +139,7 @@ def test_an_explanation_covers_every_slot_and_adds_up_to_the_score(spark, sample
 def test_a_bundle_scores_a_prospect_as_it_scored_the_same_contact(spark, folder):
     contacts = training.train_serving_bundle(spark, folder).toPandas().set_index("contact_id")
     prospects = training.score_with_bundle(spark, folder).toPandas().set_index("prospect_id")
-    assert len(contacts) == len(DISTINCT_CONTACTS) and len(prospects) == len(PROSPECTS)
+    assert len(contacts) == 1_500 and len(prospects) == len(PROSPECTS)
     assert len(pd.concat([contacts, prospects])[["model_name", "decision_threshold"]].drop_duplicates()) == 1
 
     given = pd.DataFrame(PROSPECTS).set_index("prospect_id")
