@@ -1,9 +1,9 @@
 """Groups of near-duplicate documents: SetSketch bands propose, a likelihood screens, and the full sets decide.
 
 No step lists the pairs of a group of copies. Equal sets are merged first. In each band bucket the members are then
-compared with its smallest id only, which joins nearly all groups at linear cost. The buckets that still hold several
-components are settled in full: a bound on the shingles shared between components removes the documents that merely
-have boilerplate in common, and the rest are compared across components.
+compared with its most central one only, which joins nearly all groups at linear cost. The buckets that still hold
+several components are settled exactly, by a prefix filter (Xiao et al. 2008) that rules out documents with only
+boilerplate in common before any pair of them is formed.
 """
 
 from collections.abc import Iterator
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from callworthy.functions.matrices import to_vector
@@ -67,7 +67,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     sets = materialise(_sketch(only(texts, members), similarity, "shingles"))
     links = _confirm(members, sets, similarity).unionByName(copies.select("doc_id", "other_id"))
     roots = connected_components(links.where(F.col("doc_id") != F.col("other_id")))
-    open_pairs = _pairs_across_components(members, roots, sets, similarity)
+    open_pairs = _pairs_across_components(sets.join(_unsettled(members, roots), "doc_id"), similarity)
     if not open_pairs.isEmpty():
         roots = connected_components(roots.union(_confirm(open_pairs, sets, similarity)))
 
@@ -119,12 +119,19 @@ def _sketch(texts: DataFrame, similarity: Similarity, set_as: str) -> DataFrame:
 
 
 def _shared_buckets(sketches: DataFrame, sketch: SetSketch) -> DataFrame:
-    """The members of all band buckets that have several, each with the bucket's smallest id as ``other_id``."""
+    """The members of all band buckets that have several, each with the bucket's most central member as ``other_id``.
+
+    The more company a document has in all its buckets together, the closer it is to the text that its near copies
+    were made from, and so the likelier to be linked with each of them.
+    """
     n_bytes = sketch.registers_per_band * REGISTER.itemsize
     bands = (F.xxhash64(F.lit(no), F.substring("registers", 1 + no * n_bytes, n_bytes)) for no in range(sketch.n_bands))
     banded = sketches.select("doc_id", "size", F.explode(F.array(*bands)).alias("bucket"))
-    buckets = banded.groupBy("bucket").agg(F.min("doc_id").alias("other_id"), F.count("*").alias("n"))
-    return materialise(banded.join(materialise(buckets.where(F.col("n") > 1).drop("n")), "bucket"))
+    buckets = materialise(banded.groupBy("bucket").count().where(F.col("count") > 1))
+    company = F.sum("count").over(Window.partitionBy("doc_id"))
+    members = materialise(banded.join(buckets, "bucket").withColumn("company", company).drop("count"))
+    central = F.max_by("doc_id", F.struct("company", F.bitwise_not("doc_id"))).alias("other_id")
+    return members.drop("company").join(materialise(members.groupBy("bucket").agg(central)), "bucket", "left")
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -166,44 +173,47 @@ def _mixed(rows: DataFrame, key: str, *figures: Column) -> DataFrame:
     return materialise(rows.groupBy(key).agg(is_mixed, *figures).where("is_mixed").drop("is_mixed"))
 
 
-def _pairs_across_components(
-    members: DataFrame, roots: DataFrame, sets: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """All pairs that share a bucket, have not been compared or connected yet, and could still be linked."""
-    size, n_shared = F.col("size"), F.col("n_shared")
-    members = materialise(_with_component(members.where(F.col("doc_id") != F.col("other_id")).drop("other_id"), roots))
-    # A member drawn at random most likely belongs to the bucket's largest component.
-    main = F.min_by("component", F.xxhash64("bucket", "doc_id")).alias("main")
-    members = materialise(members.join(_mixed(members, "bucket", F.min("size").alias("least_size"), main), "bucket"))
-    if members.isEmpty():
-        return members
-
-    # Two documents of different components have in common at most the shingles that either shares with others.
-    hopeful = materialise(
-        members.join(_shingles_shared(members, sets), "doc_id").where(
-            similarity.is_reached(n_shared, size, F.greatest("least_size", n_shared))
-        )
-    )
-    names = ("doc_id", "component", "size", "n_shared")
-    outside = hopeful.where(F.col("component") != F.col("main")).select("bucket", F.struct(*names).alias("other"))
-    return materialise(
-        hopeful.join(outside, "bucket")
-        .where((F.col("component") == F.col("main")) | (F.col("component") < F.col("other.component")))
-        .where(similarity.is_reached(F.least(n_shared, "other.n_shared"), size, F.col("other.size")))
-        .select("doc_id", F.col("other.doc_id").alias("other_id"))
-        .distinct()
-    )
+def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The documents that share a bucket with one that they have been neither compared nor connected with."""
+    others = members.where(F.col("doc_id") != F.col("other_id")).select("doc_id", "bucket")
+    placed = materialise(_with_component(others, roots))
+    return placed.join(_mixed(placed, "bucket"), "bucket").select("doc_id", "component").distinct()
 
 
-def _shingles_shared(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Per member, ``n_shared``: how many of its shingles also occur in a member of another component."""
+def _pairs_across_components(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Pairs of sets from different components, among which are all that are linked.
+
+    Take each set's shingles from the rarest to the commonest. Two sets have no more in common than what either has
+    left from their first common shingle on, so they must meet in a shingle that leaves enough to both.
+    """
 
     @F.arrow_udf("array<long>")
     def as_array(shingles: pa.Array) -> pa.Array:
         values, offsets = Ragged.from_binary(shingles, np.int64)
         return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
 
-    owned = sets.join(members.select("doc_id", "component").distinct(), "doc_id")
-    listed = materialise(owned.select("doc_id", "component", as_array("shingles").alias("shingles")))
-    shingles = listed.select("doc_id", "component", F.explode("shingles").alias("shingle"))
-    return shingles.join(_mixed(shingles, "shingle"), "shingle").groupBy("doc_id").agg(F.count("*").alias("n_shared"))
+    owner, size, n_left = ("doc_id", "component", "size"), F.col("size"), F.col("n_left")
+    listed = materialise(sets.select(*owner, as_array("shingles").alias("shingles")))
+    if listed.isEmpty():
+        return listed
+    shingles = listed.select(*owner, F.explode("shingles").alias("shingle"))
+    shared = _mixed(shingles, "shingle", F.count("*").alias("n_owners"), F.min("size").alias("least_size"))
+    from_the_commonest = Window.partitionBy("doc_id", "size").orderBy(F.desc("n_owners"), "shingle")
+    prefixes = materialise(
+        shingles.join(shared, "shingle")
+        .withColumn("n_left", F.row_number().over(from_the_commonest).cast("long"))
+        .where(similarity.is_reached(n_left, size, F.greatest("least_size", n_left)))
+        .select("shingle", *owner, n_left)
+    )
+
+    # An owner drawn at random most likely belongs to the largest component, which then never meets itself.
+    main = F.min_by("component", F.xxhash64("shingle", "doc_id")).alias("main")
+    meeting = materialise(prefixes.join(_mixed(prefixes, "shingle", main), "shingle"))
+    outside = meeting.where("component != main").select("shingle", F.struct(*owner, n_left).alias("other"))
+    return materialise(
+        meeting.join(outside, "shingle")
+        .where("component = main OR component < other.component")
+        .where(similarity.is_reached(F.least(n_left, "other.n_left"), size, F.col("other.size")))
+        .select("doc_id", F.col("other.doc_id").alias("other_id"))
+        .distinct()
+    )

@@ -87,8 +87,15 @@ def test_large_groups_and_shared_boilerplate_cost_no_square(spark, monkeypatch):
     monkeypatch.setattr(corpus, "BROADCAST_IDS", 0)
     rows = [(no, prose(1, 100)) for no in range(500)] + [(no, f"{prose(2, 100)} v{no}") for no in range(500, 1_000)]
     rows += [(no, f"{prose(3, 100)} {prose(no, 20)}") for no in range(1_000, 1_500)]
+    draw, words = random.Random(7), prose(4, 150).split()
+    edited = [
+        (2_100 - no, " ".join(f"e{draw.randrange(50)}" if draw.random() < no / 12_000 else word for word in words))
+        for no in range(600)
+    ]
+    rows += edited
     found = by_id(find_near_duplicates(documents(spark, rows)))
     assert [found[no].component_id for no in range(1_500)] == 500 * [0] + 500 * [500] + list(range(1_000, 1_500))
+    assert {doc_id: found[doc_id].component_id for doc_id, _ in edited} == groups_by_brute_force(edited, 5)
     assert sum(n_pairs) < 5 * len(rows)
 
 
