@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from callworthy.functions.matrices import to_vector
+from callworthy.functions.matrices import ranges, run_starts, to_vector
 
 # Kernels make several arrays of eight bytes per text byte; with slices of this size those stay in the cache.
 SLICE_BYTES = 2**18
@@ -92,18 +92,6 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Tab
         yield pa.Table.from_batches(unfinished)
 
 
-def run_starts(values: np.ndarray) -> np.ndarray:
-    """Where each run of equal values begins."""
-    is_start = np.ones(len(values), bool)
-    is_start[1:] = values[1:] != values[:-1]
-    return np.flatnonzero(is_start)
-
-
-def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
-    """``arange(start, start + length)`` for every pair, end to end."""
-    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
-
-
 def eight_bytes_at(data: np.ndarray) -> np.ndarray:
     """For each position, the eight bytes that begin there as a little-endian number."""
     return np.ndarray(len(data), "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))

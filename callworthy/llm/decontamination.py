@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from callworthy.llm.batches import ALPHANUMERIC, Ragged, ranges, text_slices, window_hashes, word_hashes
+from callworthy.functions.matrices import ranges
+from callworthy.llm.batches import ALPHANUMERIC, Ragged, text_slices, window_hashes, word_hashes
 from callworthy.llm.bm25 import Index
 from callworthy.llm.corpus import whole_text
 from callworthy.runtime import materialise

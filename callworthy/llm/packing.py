@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from callworthy.functions.matrices import to_vector
-from callworthy.llm.batches import Ragged, ranges, run_starts, text_slices
+from callworthy.functions.matrices import ranges, run_starts, to_vector
+from callworthy.llm.batches import Ragged, text_slices
 from callworthy.llm.corpus import whole_text
 from callworthy.llm.tokens import Encoder
 

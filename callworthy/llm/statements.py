@@ -15,6 +15,10 @@ FROM tokens LEFT JOIN counts USING (token), totals
 GROUP BY ALL
 """
 
+STORED_SIZES = """
+SELECT doc_id, strlen(coalesce(text, '')) + 8 AS size, crc32(coalesce(text, '')) AS text_crc32 FROM documents
+"""
+
 LICENSE_PHRASES = rf"""
 WITH texts AS (
     SELECT doc_id, regexp_extract_all({_ASCII_LOWER}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words FROM documents),

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType, LongType, StructType
 
 from callworthy.functions.hashing import uniform
-from callworthy.functions.matrices import from_matrix, to_matrix, to_vector
-from callworthy.llm.batches import Ragged, run_starts, text_slices, window_hashes, word_hashes
+from callworthy.functions.matrices import from_matrix, run_starts, to_matrix, to_vector
+from callworthy.llm.batches import Ragged, text_slices, window_hashes, word_hashes
 
 # Kinds of character whose shares are features. All other ASCII characters are one more kind, symbols.
 _CHARACTER_KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, " \t", "\r\n", ".,;:'\"-()", "!?")

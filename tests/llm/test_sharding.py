@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from callworthy.llm import queries, sharding
+from callworthy.llm import queries, sharding, statements
 from callworthy.llm.sharding import communication_matrix, hypergeometric, shuffle_into_shards, write_shards
 from tests.comparison import assert_same_rows, physical_plan
 from tests.llm.corpora import documents, odd_texts, stated_result
@@ -61,6 +61,5 @@ def test_the_shard_query_moves_each_text_once_and_runs_no_python(spark, data_dir
     plan = physical_plan(sharded)
     assert plan.count("text:string") == 1 and not any(name in plan for name in ("Python", "Arrow", "Pandas", "RDD"))
     assert_even_and_gapless(sharded.collect(), 24)
-    statement = "SELECT doc_id, strlen(text) + 8 AS size, crc32(text) AS text_crc32 FROM documents"
-    expected = stated_result(data_dir, statement)
+    expected = stated_result(data_dir, statements.STORED_SIZES)
     assert_same_rows(sharded.select(expected.column_names), expected)
