@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callworthy.functions.matrices import to_vector
+from callworthy.llm.grouping import splittable_equality
 from callworthy.runtime import materialise
 
 # The most links that a task contracts at a time.
@@ -28,15 +29,16 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = materialise(gathered.sortWithinPartitions("node").mapInArrow(_contract, "node long, root long"))
         ends = links.unionByName(links.select(F.col("root").alias("node")), allowMissingColumns=True)
         # In a forest of stars, a node that a link leaves is on no other link.
-        unsettled = materialise(
+        unsettled = (
             ends.groupBy("node")
             .agg(F.min("root").alias("next"), F.count("*").alias("n_links"))
             .where(F.col("next").isNotNull() & (F.col("n_links") > 1))
-            .select(F.col("node").alias("root"), "next")
+            .select(F.col("node").alias("target"), "next")
         )
         if unsettled.isEmpty():
             return links
-        links = links.join(unsettled, "root", "left").select("node", F.coalesce("next", "root").alias("root"))
+        jumped = links.join(unsettled, splittable_equality("root", "target"), "left")
+        links = jumped.select("node", F.coalesce("next", "root").alias("root"))
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,10 +17,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from callworthy.functions.matrices import to_vector
-from callworthy.llm.batches import Ragged, run_starts, text_slices, window_hashes, word_hashes
+from callworthy.functions.barrier import computed_once
+from callworthy.functions.matrices import ragged, run_starts, to_vector
+from callworthy.llm.batches import Ragged, text_slices, window_hashes, word_hashes
 from callworthy.llm.components import connected_components
 from callworthy.llm.corpus import only, whole_text, without
+from callworthy.llm.grouping import with_figures
 from callworthy.llm.setsketch import REGISTER, SetSketch
 from callworthy.runtime import materialise
 
@@ -28,6 +30,8 @@ from callworthy.runtime import materialise
 MAX_DOUBT = 20.0
 
 _SLICE_BYTES = 2**20
+_PAIR = ("doc_id", "other_id")
+_SET_TYPES = {"shingles": "array<long>", "fingerprint": "binary"}
 
 
 @dataclass(frozen=True)
@@ -65,13 +69,16 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     members = _shared_buckets(distinct, similarity.sketch)
     sets = materialise(_sketch(only(texts, members), similarity, "shingles"))
-    links = _confirm(members, sets, similarity).unionByName(copies.select("doc_id", "other_id"))
-    roots = connected_components(links.where(F.col("doc_id") != F.col("other_id")))
+    links = _confirm(members.select(*_PAIR), sets, similarity).unionByName(copies.select(*_PAIR))
+    roots = connected_components(links.where("doc_id != other_id"))
+
     open_pairs = _pairs_across_components(sets.join(_unsettled(members, roots), "doc_id"), similarity)
+    grouped = _with_component(sketches, roots)
     if not open_pairs.isEmpty():
-        roots = connected_components(roots.union(_confirm(open_pairs, sets, similarity)))
+        bridges = _confirm(open_pairs, sets, similarity).select("component", "other_component")
+        grouped = _with_component(grouped, connected_components(bridges), node="component")
 
-    return _with_component(sketches, roots).select(
+    return grouped.select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.col("component").alias("component_id"),
@@ -109,13 +116,13 @@ def _sketch(texts: DataFrame, similarity: Similarity, set_as: str) -> DataFrame:
             sets = shingle_sets(part["text"], similarity.shingle_words)
             registers = [row.tobytes() for row in similarity.sketch.registers(sets)]
             if set_as == "shingles":
-                whole = sets.to_binary()
+                whole = ragged(sets.lengths, sets.values.view(np.int64))
             else:
                 whole = [xxhash.xxh3_128_digest(sets.row(row)) for row in range(sets.n_rows)]
             columns = {"doc_id": part["doc_id"], "size": sets.lengths, "registers": registers, set_as: whole}
             yield pa.record_batch(columns)
 
-    return texts.mapInArrow(sketch, f"doc_id long, size long, registers binary, {set_as} binary")
+    return texts.mapInArrow(sketch, f"doc_id long, size long, registers binary, {set_as} {_SET_TYPES[set_as]}")
 
 
 def _shared_buckets(sketches: DataFrame, sketch: SetSketch) -> DataFrame:
@@ -126,12 +133,11 @@ def _shared_buckets(sketches: DataFrame, sketch: SetSketch) -> DataFrame:
     """
     n_bytes = sketch.registers_per_band * REGISTER.itemsize
     bands = (F.xxhash64(F.lit(no), F.substring("registers", 1 + no * n_bytes, n_bytes)) for no in range(sketch.n_bands))
-    banded = sketches.select("doc_id", "size", F.explode(F.array(*bands)).alias("bucket"))
-    buckets = materialise(banded.groupBy("bucket").count().where(F.col("count") > 1))
-    company = F.sum("count").over(Window.partitionBy("doc_id"))
-    members = materialise(banded.join(buckets, "bucket").withColumn("company", company).drop("count"))
+    banded = sketches.select("doc_id", F.explode(F.array(*bands)).alias("bucket"))
+    shared = with_figures(banded, "bucket", F.count("*") > 1, F.count("*").alias("company"))
+    members = materialise(shared.withColumn("company", F.sum("company").over(Window.partitionBy("doc_id"))))
     central = F.max_by("doc_id", F.struct("company", F.bitwise_not("doc_id"))).alias("other_id")
-    return members.drop("company").join(materialise(members.groupBy("bucket").agg(central)), "bucket", "left")
+    return materialise(with_figures(members, "bucket", F.lit(True), central).drop("company"))
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -143,41 +149,32 @@ def _confirm(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataF
         sizes = to_vector(size), to_vector(other_size)
         return pa.array(similarity.sketch.estimate(one, other, sizes, similarity.threshold)[1])
 
-    @F.arrow_udf("long")
-    def n_common(one: pa.Array, other: pa.Array) -> pa.Array:
-        one, other = (Ragged.from_binary(side, np.uint64) for side in (one, other))
-        common = (np.intersect1d(one.row(row), other.row(row), assume_unique=True) for row in range(one.n_rows))
-        return pa.array(map(len, common), pa.int64())
-
     def with_both(ids: DataFrame, column: str) -> DataFrame:
         # The other id is the one that can be hot. Joining it last lets Spark see the skew in bytes and split it.
         own = sets.select("doc_id", "size", column)
         other = own.toDF("other_id", "other_size", "other")
-        return ids.select("doc_id", "other_id").join(own, "doc_id").join(other, "other_id")
+        return ids.select(pairs.columns).join(own, "doc_id").join(other, "other_id")
 
     sizes = F.col("size"), F.col("other_size")
-    pairs = pairs.where(F.col("doc_id") != F.col("other_id")).select("doc_id", "other_id").distinct()
-    likely = with_both(pairs, "registers").where(doubt("registers", "other", *sizes) <= MAX_DOUBT)
-    compared = with_both(likely, "shingles").withColumn("n_common", n_common("shingles", "other"))
-    return compared.where(similarity.is_reached(F.col("n_common"), *sizes)).select("doc_id", "other_id")
+    proposed = with_both(pairs.where("doc_id != other_id").distinct(), "registers")
+    likely = with_both(proposed.where(doubt("registers", "other", *sizes) <= MAX_DOUBT), "shingles")
+    compared = likely.withColumn("n_common", computed_once(F.size(F.array_intersect("shingles", "other")).cast("long")))
+    return compared.where(similarity.is_reached(F.col("n_common"), *sizes)).select(pairs.columns)
 
 
-def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    joined = rows.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    return joined.withColumn("component", F.coalesce("root", "doc_id")).drop("root")
+def _with_component(rows: DataFrame, roots: DataFrame, node: str = "doc_id") -> DataFrame:
+    joined = rows.join(roots.withColumnRenamed("node", node), node, "left")
+    return joined.withColumn("component", F.coalesce("root", node)).drop("root")
 
 
-def _mixed(rows: DataFrame, key: str, *figures: Column) -> DataFrame:
-    """The values of ``key`` that occur in more than one component."""
-    is_mixed = (F.min("component") < F.max("component")).alias("is_mixed")
-    return materialise(rows.groupBy(key).agg(is_mixed, *figures).where("is_mixed").drop("is_mixed"))
+def _is_mixed() -> Column:
+    return F.min("component") < F.max("component")
 
 
 def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
     """The documents that share a bucket with one that they have been neither compared nor connected with."""
-    others = members.where(F.col("doc_id") != F.col("other_id")).select("doc_id", "bucket")
-    placed = materialise(_with_component(others, roots))
-    return placed.join(_mixed(placed, "bucket"), "bucket").select("doc_id", "component").distinct()
+    others = _with_component(members.where("doc_id != other_id"), roots)
+    return with_figures(others, "bucket", _is_mixed()).select("doc_id", "component").distinct()
 
 
 def _pairs_across_components(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -186,21 +183,11 @@ def _pairs_across_components(sets: DataFrame, similarity: Similarity) -> DataFra
     Take each set's shingles from the rarest to the commonest. Two sets have no more in common than what either has
     left from their first common shingle on, so they must meet in a shingle that leaves enough to both.
     """
-
-    @F.arrow_udf("array<long>")
-    def as_array(shingles: pa.Array) -> pa.Array:
-        values, offsets = Ragged.from_binary(shingles, np.int64)
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
-
     owner, size, n_left = ("doc_id", "component", "size"), F.col("size"), F.col("n_left")
-    listed = materialise(sets.select(*owner, as_array("shingles").alias("shingles")))
-    if listed.isEmpty():
-        return listed
-    shingles = listed.select(*owner, F.explode("shingles").alias("shingle"))
-    shared = _mixed(shingles, "shingle", F.count("*").alias("n_owners"), F.min("size").alias("least_size"))
+    shingles = materialise(sets.select(*owner, "shingles")).select(*owner, F.explode("shingles").alias("shingle"))
     from_the_commonest = Window.partitionBy("doc_id", "size").orderBy(F.desc("n_owners"), "shingle")
     prefixes = materialise(
-        shingles.join(shared, "shingle")
+        with_figures(shingles, "shingle", _is_mixed(), F.count("*").alias("n_owners"), F.min(size).alias("least_size"))
         .withColumn("n_left", F.row_number().over(from_the_commonest).cast("long"))
         .where(similarity.is_reached(n_left, size, F.greatest("least_size", n_left)))
         .select("shingle", *owner, n_left)
@@ -208,12 +195,12 @@ def _pairs_across_components(sets: DataFrame, similarity: Similarity) -> DataFra
 
     # An owner drawn at random most likely belongs to the largest component, which then never meets itself.
     main = F.min_by("component", F.xxhash64("shingle", "doc_id")).alias("main")
-    meeting = materialise(prefixes.join(_mixed(prefixes, "shingle", main), "shingle"))
+    meeting = with_figures(prefixes, "shingle", _is_mixed(), main)
     outside = meeting.where("component != main").select("shingle", F.struct(*owner, n_left).alias("other"))
     return materialise(
         meeting.join(outside, "shingle")
         .where("component = main OR component < other.component")
         .where(similarity.is_reached(F.least(n_left, "other.n_left"), size, F.col("other.size")))
-        .select("doc_id", F.col("other.doc_id").alias("other_id"))
+        .selectExpr("doc_id", "component", "other.doc_id AS other_id", "other.component AS other_component")
         .distinct()
     )
