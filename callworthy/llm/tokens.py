@@ -36,6 +36,8 @@ class Encoder:
     def encode(self, texts: pa.Array) -> Ragged:
         data, offsets = Ragged.from_binary(texts)
         is_cut = _sure_splits(data) if self._can_cut else np.zeros(len(data) + 1, bool)
+        # Whether to cut before a text's last byte was judged by the next text, which has no say in it.
+        is_cut[offsets - 1] = False
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = pc.dictionary_encode(Ragged(data, cuts).to_binary())
