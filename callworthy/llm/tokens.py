@@ -13,9 +13,9 @@ from callworthy.llm.batches import Ragged
 CACHE_BYTES = 32 * 2**20
 
 _BYTES = np.arange(256)
-# The first bytes of all Unicode white space beyond ASCII.
-_MAY_START_SPACE = (0xC2, 0xE1, 0xE2, 0xE3)
-_STARTS_VISIBLE = (_BYTES > 0x20) & ~np.isin(_BYTES, _MAY_START_SPACE)
+# The first bytes of all Unicode white space beyond ASCII, and of special tokens, before which a text counts as ended.
+_MAY_START_A_GAP = (0xC2, 0xE1, 0xE2, 0xE3, ord("<"))
+_STARTS_VISIBLE = (_BYTES > 0x20) & ~np.isin(_BYTES, _MAY_START_A_GAP)
 _WORDS_PER_CALL = 512
 
 
@@ -79,7 +79,7 @@ def _splits_like_byte_level_bpe(tokenizer: Tokenizer) -> bool:
         return False
     splitter = json.loads(tokenizer.pre_tokenizer.__getstate__())
     cuts_added_token = any(
-        token.lstrip or token.rstrip or _sure_splits(np.frombuffer(f"a{token.content}.".encode(), np.uint8)).any()
+        token.lstrip or token.rstrip or _sure_splits(np.frombuffer(f" {token.content}.".encode(), np.uint8)).any()
         for token in tokenizer.get_added_tokens_decoder().values()
     )
     is_plain = splitter["type"] == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
