@@ -20,6 +20,8 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     ``errors`` is ``body:malformed`` unless the body is exactly one JSON object. Otherwise it lists
     ``field:reason`` for each field that is ``missing``, has the wrong ``type`` or is out of ``range``.
     Quoted numbers count as numbers, other fields are ignored, and of a repeated field the last counts.
+    A body beyond the limits of Spark's JSON parser is malformed too, whichever field breaks them: a number of
+    more than 1,000 characters, or more than about 1,000 levels of nesting.
     """
     fields = requests.withColumn("_fields", computed_once(_only_object(F.col("body"))))
     typed = fields.selectExpr("*", *(f"{_typed(name, kind)} AS {name}" for name, kind in REQUEST_TYPES.items()))
