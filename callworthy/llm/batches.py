@@ -78,6 +78,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], n_bytes: int = SLICE_BYTES) -
         ends = np.cumsum(to_vector(pc.binary_length(batch["text"])) + _BYTES_PER_ROW, dtype=np.int64)
         for start, stop in pairwise([*run_starts(ends // n_bytes), len(batch)]):
             yield batch.slice(start, stop - start)
+        # Workers live on between tasks, and Arrow's allocator would keep whatever the kernels once needed.
+        pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:

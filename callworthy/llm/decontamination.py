@@ -21,6 +21,7 @@ from callworthy.functions.matrices import ranges
 from callworthy.llm.batches import ALPHANUMERIC, Ragged, text_slices, window_hashes, word_hashes
 from callworthy.llm.bm25 import Index
 from callworthy.llm.corpus import whole_text
+from callworthy.llm.execution import eager
 from callworthy.runtime import materialise
 
 # The benchmark text behind one broadcast index. A larger benchmark is dealt over several, with a corpus pass each.
@@ -70,6 +71,7 @@ def flag_contaminated(docs: DataFrame, items: DataFrame, criteria: LeakCriteria
     return joined.select("doc_id", F.col("n_items").isNotNull().alias("contaminated"), *figures)
 
 
+@eager
 def find_leaks(docs: DataFrame, items: DataFrame, criteria: LeakCriteria = LeakCriteria()) -> DataFrame:
     """One row per document and item leaked into it: both ids, ``bm25``, ``question_overlap`` and ``answer_overlap``.
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from callworthy.functions.literals import constant
 from callworthy.llm import ppm
 from callworthy.llm.corpus import whole_text
+from callworthy.llm.execution import eager
 from callworthy.llm.terms import sum_weights
 from callworthy.runtime import collect_bounded
 
@@ -14,6 +15,7 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 1_000
 
 
+@eager
 def identify_languages(
     docs: DataFrame,
     label: Column,

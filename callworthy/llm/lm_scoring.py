@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from callworthy.llm import ppm
 from callworthy.llm.batches import Ragged, word_hashes
 from callworthy.llm.corpus import whole_text
+from callworthy.llm.execution import eager
 from callworthy.llm.terms import TermWeights, count_terms, sum_weights
 from callworthy.runtime import concurrently, materialise
 
 
+@eager
 def score_texts(docs: DataFrame, is_held_out: Column, order: int = 4) -> DataFrame:
     """Learn from the documents that are not held out, then score all of them.
 

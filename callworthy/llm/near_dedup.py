@@ -22,6 +22,7 @@ from callworthy.functions.matrices import ragged, run_starts, to_vector
 from callworthy.llm.batches import Ragged, text_slices, window_hashes, word_hashes
 from callworthy.llm.components import connected_components
 from callworthy.llm.corpus import only, whole_text, without
+from callworthy.llm.execution import eager
 from callworthy.llm.grouping import with_figures
 from callworthy.llm.setsketch import REGISTER, SetSketch
 from callworthy.runtime import materialise
@@ -51,6 +52,7 @@ class Similarity:
         return n_common * ratio.denominator >= (size + other_size - n_common) * ratio.numerator
 
 
+@eager
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 

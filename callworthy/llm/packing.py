@@ -18,6 +18,7 @@ from pyspark.sql.types import LongType, StructType
 from callworthy.functions.matrices import ranges, run_starts, to_vector
 from callworthy.llm.batches import Ragged, text_slices
 from callworthy.llm.corpus import whole_text
+from callworthy.llm.execution import eager
 from callworthy.llm.tokens import Encoder
 
 CAPACITY = 1_024
@@ -25,7 +26,7 @@ END_ID = 2
 OPEN_BINS = 1_024
 DOCUMENTS_PER_LANE = 8_192
 
-_SLICE_BYTES = 2**22
+_SLICE_BYTES = 2**20
 _SEQUENCES_PER_LANE = 2**32
 _PIECES = "piece int, start long, length long, ids binary"
 
@@ -107,6 +108,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACI
     return texts.mapInArrow(cut, StructType([texts.schema["doc_id"], *StructType.fromDDL(_PIECES)]))
 
 
+@eager
 def pack_pieces(
     pieces: DataFrame,
     n_documents: int,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from callworthy.functions.measures import sigmoid
 from callworthy.llm.corpus import whole_text
+from callworthy.llm.execution import eager
 from callworthy.llm.surface_model import SurfaceModel, with_surface_features
 from callworthy.operators.joins import SideTable
 from callworthy.runtime import materialise
@@ -24,6 +25,7 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.lower(F.try_parse_url(url, F.lit("HOST"))), F.regexp_extract(path, "^/([^/]*)/", 1)
 
 
+@eager
 def classify_quality(
     docs: DataFrame,
     labels: DataFrame,

@@ -1,6 +1,7 @@
 """Token ids for a batch of texts, exactly as a ``tokenizers`` file gives them, encoding each distinct word once."""
 
 import json
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -10,13 +11,13 @@ from tokenizers import Tokenizer
 from callworthy.functions.matrices import to_vector
 from callworthy.llm.batches import Ragged
 
-CACHE_BYTES = 32 * 2**20
+CACHE_BYTES = 16 * 2**20
 
 _BYTES = np.arange(256)
 # The first bytes of all Unicode white space beyond ASCII, and of special tokens, before which a text counts as ended.
 _MAY_START_A_GAP = (0xC2, 0xE1, 0xE2, 0xE3, ord("<"))
 _STARTS_VISIBLE = (_BYTES > 0x20) & ~np.isin(_BYTES, _MAY_START_A_GAP)
-_WORDS_PER_CALL = 512
+_WORDS_PER_CALL = 1_024
 
 
 class Encoder:
@@ -31,11 +32,15 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._can_cut = _splits_like_byte_level_bpe(self._tokenizer)
-        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
+        self._token_bytes = _bytes_per_token(self._tokenizer)
+        self._known = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.uint32())}).empty_table()
 
     def encode(self, texts: pa.Array) -> Ragged:
+        if not self._can_cut:
+            rows = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
+            return Ragged.of_lengths(np.fromiter(chain.from_iterable(rows), np.uint32), list(map(len, rows)))
         data, offsets = Ragged.from_binary(texts)
-        is_cut = _sure_splits(data) if self._can_cut else np.zeros(len(data) + 1, bool)
+        is_cut = _sure_splits(data)
         # Whether to cut before a text's last byte was judged by the next text, which has no say in it.
         is_cut[offsets - 1] = False
         is_cut[offsets] = True
@@ -45,20 +50,36 @@ class Encoder:
         return Ragged(to_vector(ids.values), to_vector(ids.offsets)[np.searchsorted(cuts, offsets)].astype(np.int64))
 
     def _ids_of(self, words: pa.Array) -> pa.ListArray:
-        place = to_vector(pc.index_in(words, self._words).fill_null(-1)).copy()
-        new = words.filter(place < 0)
-        place[place < 0] = len(self._words) + np.arange(len(new))
+        # The shorter list is the one that gets hashed.
+        place = pc.index_in(self._known["word"], words)
+        known_at, known_ids = to_vector(place.drop_null()), self._known["ids"].filter(place.is_valid())
+        new_at = np.delete(np.arange(len(words)), known_at)
+        new = words.take(new_at)
         calls = (new.slice(start, _WORDS_PER_CALL) for start in range(0, len(new), _WORDS_PER_CALL))
-        ids = pa.concat_arrays([self._ids, *map(self._encode_each, calls)])
-        if ids.nbytes + self._words.nbytes + new.nbytes <= CACHE_BYTES:
-            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
-        return ids.take(place)
+        new_ids = pa.chunked_array(map(self._encode_each, calls), known_ids.type).combine_chunks()
+        learned = pa.table({"word": new, "ids": new_ids})
+        if len(new) and self._known.nbytes + learned.nbytes <= CACHE_BYTES:
+            self._known = pa.concat_tables([self._known, learned])
+        return pa.concat_arrays([*known_ids.chunks, new_ids]).take(np.argsort(np.concatenate([known_at, new_at])))
 
     def _encode_each(self, words: pa.Array) -> pa.ListArray:
-        strings = to_vector(words.cast(pa.string())).tolist()
-        encoding = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), np.array(encoding.ids, np.uint32))
+        """A word that brings its own space stays joined to the one before, which is faster than passing it singly."""
+        data, offsets = Ragged.from_binary(words)
+        starts, second_bytes = offsets[:-1], data.take(offsets[:-1] + 1, mode="clip")
+        parts_itself = (data[starts] == ord(" ")) & (np.diff(offsets) > 1) & _STARTS_VISIBLE[second_bytes]
+        cuts = np.union1d([0, len(data)], starts[~parts_itself])
+        strings = Ragged(data, cuts).to_binary().cast(pa.string())
+        encoding = self._tokenizer.encode(to_vector(strings).tolist(), is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(encoding.ids, np.uint32)
+        first_ids = np.searchsorted(np.cumsum(self._token_bytes[ids]), offsets, side="right")
+        return pa.ListArray.from_arrays(first_ids.astype(np.int32), ids)
+
+
+def _bytes_per_token(tokenizer: Tokenizer) -> np.ndarray:
+    """By id. A byte-level vocabulary spells each byte as one character, but not in the tokens added to it."""
+    sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    sizes |= {number: len(token.content.encode()) for number, token in tokenizer.get_added_tokens_decoder().items()}
+    return np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
 
 
 def _sure_splits(data: np.ndarray) -> np.ndarray:
