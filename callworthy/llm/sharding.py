@@ -18,7 +18,7 @@ from callworthy.runtime import materialise
 
 # The bound on the matrix, and on the table of the shards' parts. Input partitions are merged to stay within it.
 MAX_CELLS = 2**20
-ROWS_PER_PART = 4_096
+ROWS_PER_PART = 256
 
 # Spark's increasing row id holds the row's place in its partition in this many low bits.
 _PLACE_BITS = 33
@@ -41,8 +41,10 @@ def shuffle_into_shards(
         raise ValueError(f"The number of shards must be from 1 to {MAX_CELLS:,}.")
     rows = rows.drop("shard", "slot")
     most_pieces = MAX_CELLS // n_shards
-    source = (rows if is_stored else materialise(rows)).select(F.struct("*").alias("row")).coalesce(most_pieces)
-    counts = dict(source.groupBy(F.spark_partition_id().alias("partition")).count().collect())
+    source = (rows if is_stored else materialise(rows)).select(F.struct("*").alias("row"))
+    if max(counts := _rows_per_partition(source), default=0) >= most_pieces:
+        source = source.coalesce(most_pieces)
+        counts = _rows_per_partition(source)
     n_rows = sum(counts.values())
     matrix = communication_matrix(
         [counts.get(partition, 0) for partition in range(max(counts, default=0) + 1)],
@@ -102,6 +104,10 @@ def hypergeometric(n_good: int, n_bad: int, n_drawn: int, random: np.random.Gene
     return lowest + int(np.searchsorted(cumulative, random.random() * cumulative[-1]))
 
 
+def _rows_per_partition(rows: DataFrame) -> dict[int, int]:
+    return dict(rows.groupBy(F.spark_partition_id().alias("partition")).count().collect())
+
+
 def _shard_of(position: str, matrix: np.ndarray) -> Column:
     """The shard in whose run of its partition a position lies, by binary search in the matrix's running sums."""
     n_shards = matrix.shape[1]
