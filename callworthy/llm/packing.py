@@ -27,6 +27,7 @@ OPEN_BINS = 1_024
 DOCUMENTS_PER_LANE = 8_192
 
 _SLICE_BYTES = 2**20
+_MOST_TASKS = 200_000
 _SEQUENCES_PER_LANE = 2**32
 _PIECES = "piece int, start long, length long, ids binary"
 
@@ -142,7 +143,7 @@ def pack_pieces(
     draw = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(n_lanes * n_waves))
     arrivals = (
         pieces.select(F.struct("*").alias("row"), "length", (draw % n_lanes).alias("lane"), draw.alias("wave"))
-        .repartition("lane")
+        .repartitionById(min(n_lanes, _MOST_TASKS), F.col("lane").cast("int"))
         .sortWithinPartitions("lane", "wave", F.desc("length"), "row.doc_id", "row.piece")
     )
     schema = StructType([arrivals.schema["row"]]).add("sequence_id", LongType()).add("offset", LongType())
