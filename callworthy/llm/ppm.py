@@ -6,8 +6,9 @@ equally likely. Escapes follow method D: each distinct symbol gives half a count
 
 With frozen counts a byte's code length depends only on its *gram*: the byte and its full context, packed into one
 number with the oldest byte lowest. So each distinct gram is priced once, and a text costs the sum over its grams.
-The context trie is cut below its second level. The top has at most 256 x 256 entries per model and is broadcast;
-the subtrees go to different tasks, and the alphabet, not the corpus, bounds their size.
+The top of the context trie has at most 256 x 256 entries per model and is broadcast. The subtree of each two-byte
+context is dealt over several tasks by its next older byte, and each of them gets a copy of that context's own counts.
+The alphabet, not the corpus, bounds what a task holds.
 """
 
 from collections.abc import Iterator
@@ -18,7 +19,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callworthy.functions.matrices import from_matrix, to_vector
@@ -31,6 +32,7 @@ N_SYMBOLS = 256
 BOUNDARY = b"\xff"
 NOT_TRAINED = -1
 ORDERS = range(2, 7)
+BRANCHES_PER_SUBTREE = 8
 
 
 def fit_code_lengths(docs: DataFrame, n_models: int, order: int) -> TermWeights:
@@ -42,22 +44,36 @@ def fit_code_lengths(docs: DataFrame, n_models: int, order: int) -> TermWeights:
         raise ValueError(f"The order must be from {ORDERS[0]} to {ORDERS[-1]}.")
     terms_of = partial(grams_of, order=order)
     counts = materialise(count_terms(docs, terms_of))
-    last_two_bytes = F.shiftright("term", 8 * (order - 1)).alias("term")
-    pairs = counts.groupBy(last_two_bytes, "group").agg(F.sum("n").alias("n")).toArrow()
-    top = docs.sparkSession.sparkContext.broadcast(_by_model(pairs, n_models))
-
-    def price_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for subtrees in whole_groups(batches, "subtree"):
-            (grams, n), (top_grams, top_n) = _by_model(subtrees, n_models), top.value
-            levels = [_Level(order, grams, n[:, :-1])]
-            while depth := levels[-1].depth:
-                levels.append(_Level(1, top_grams, top_n[:, :-1]) if depth == 2 else levels[-1].shorter())
+
+    def counts_at(depth: int) -> DataFrame:
+        gram = F.shiftright("term", 8 * (order - depth)).alias("term")
+        return counts.groupBy(gram, "group").agg(F.sum("n").alias("n"))
+
+    top = docs.sparkSession.sparkContext.broadcast(_by_model(counts_at(1).toArrow(), n_models))
+
+    def price_branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for branches in whole_groups(batches, "branch"):
+            grams, n = _by_model(branches.filter(pc.field("is_own")), n_models)
+            if not len(grams):
+                continue
+            given = {1: top.value, 2: _by_model(branches.filter(~pc.field("is_own")), n_models), order: (grams, n)}
+            known = {depth: _Level(depth, terms, matrix[:, :-1]) for depth, (terms, matrix) in given.items()}
+            levels: list[_Level] = []
+            for depth in range(order, -1, -1):
+                levels.append(known.get(depth) or levels[-1].shorter())
             bits = from_matrix(_code_lengths(levels))
             yield pa.record_batch({"term": grams, "occurrences": n.sum(axis=1), "weights": bits})
 
-    subtree = F.shiftright("term", 8 * (order - 2)).bitwiseAND(0xFFFF)
-    by_subtree = counts.withColumn("subtree", subtree).repartition("subtree").sortWithinPartitions("subtree")
-    prices = by_subtree.mapInArrow(price_subtrees, "term long, occurrences long, weights array<double>")
+    def in_branches(level: DataFrame, depth: int, number: Column, is_own: bool) -> DataFrame:
+        subtree = F.shiftright("term", 8 * (depth - 2)).bitwiseAND(0xFFFF)
+        numbered = level.withColumn("branch", number).withColumn("is_own", F.lit(is_own))
+        return numbered.withColumn("branch", subtree * BRANCHES_PER_SUBTREE + F.col("branch"))
+
+    older_byte = F.shiftright("term", 8 * (order - 3)).bitwiseAND(0xFF) if order > 2 else F.lit(0)
+    own = in_branches(counts, order, older_byte % BRANCHES_PER_SUBTREE, is_own=True)
+    copied = in_branches(counts_at(2), 2, F.explode(F.lit(list(range(BRANCHES_PER_SUBTREE)))), is_own=False)
+    by_branch = own.unionByName(copied).repartition("branch").sortWithinPartitions("branch")
+    prices = by_branch.mapInArrow(price_branches, "term long, occurrences long, weights array<double>")
     return TermWeights(terms_of, materialise(prices), n_models)
 
 
