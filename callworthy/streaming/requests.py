@@ -1,9 +1,8 @@
 """Streams over the log of scoring requests: answers, daily health figures and each prospect's newest score."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -104,14 +103,15 @@ def latest_scores(warehouse: Warehouse) -> UpsertTable:
 def _once_each(requests: DataFrame) -> DataFrame:
     """Drop copies however late they come. The state holds one id per request and never expires.
 
-    Spark shuffles a stream before it drops duplicates, so a flood of retries is thinned where it is read.
+    Spark shuffles a stream before it drops duplicates, so a flood of retries is thinned where it is read. Only the
+    ids leave the JVM for that.
     """
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["request_id"], return_index=True)[1])
+    @F.arrow_udf("boolean")
+    def is_first_in_batch(ids: pa.Array) -> pa.Array:
+        return pc.equal(pc.index_in(ids, ids), np.arange(len(ids)))
 
-    return requests.mapInArrow(thin, requests.schema).dropDuplicates(["request_id"])
+    return requests.where(is_first_in_batch.asNondeterministic()("request_id")).dropDuplicates(["request_id"])
 
 
 def _requested_at() -> Column:
