@@ -10,9 +10,13 @@ import numpy as np
 from callworthy.campaign import SEED
 from callworthy.functions.measures import sigmoid
 from callworthy.models.base import TrainingSet
-from callworthy.models.growing import MAX_ROWS, BinnedRows, Job, grow_trees
+from callworthy.models.gradients import DistributedGradients, Gradients, LocalGradients, LogLoss
+from callworthy.models.growing import MAX_ROWS, BinnedRows, Job, grow_trees, shared_sample
 from callworthy.models.trees import Level, TreeEnsemble, TreeModel
 
+# Up to this many rows, a Spark job per tree level costs more than the work that it spreads.
+BROADCAST_ROWS = MAX_ROWS
+
 # Gains and weights below this are rounding errors.
 _NEGLIGIBLE = 1e-6
 
@@ -30,6 +34,9 @@ class BoostingLearner:
     Balanced classes make 0 the best constant margin, so that is the start. Each tree draws its own share of rows and
     of slots, and each leaf is a Newton step under ``l2_penalty``, shrunk by the learning rate. A node's weight is the
     sum of its rows' second derivatives. A numeric slot has up to ``max_bins`` quantile bins.
+
+    With ``max_rows=None`` every labelled row counts, and only the bin edges come from a sample of ``MAX_ROWS``. More
+    than ``BROADCAST_ROWS`` rows then stay spread over the cluster, which changes the plan but not the trees.
     """
 
     name: ClassVar[str] = "boosted_trees"
@@ -44,11 +51,15 @@ class BoostingLearner:
     min_child_weight: float = 1
     l2_penalty: float = 1.0
     max_bins: int | None = 256
-    max_rows: int = MAX_ROWS
+    max_rows: int | None = MAX_ROWS
     seed: int = SEED
 
     def fit(self, train: TrainingSet) -> BoostedModel:
-        return BoostedModel(grow_trees(train, self))
+        if self.max_rows is not None or sum(train.counts) <= BROADCAST_ROWS:
+            return BoostedModel(grow_trees(train, self))
+        sample = BinnedRows(**shared_sample(train, [self]).value)
+        with DistributedGradients.over(train, sample, LogLoss(*train.counts, self.row_share)) as gradients:
+            return BoostedModel(_Booster(self, sample, gradients).grow())
 
     @staticmethod
     def jobs(candidates: Sequence[Self]) -> list[Job]:
@@ -58,49 +69,43 @@ class BoostingLearner:
 
 
 def _boost(number: int, learner: BoostingLearner, rows: BinnedRows) -> dict[int, TreeEnsemble]:
-    booster = _Booster(learner, rows)
-    levels = [level for tree_no in range(learner.n_rounds) for level in booster.add_tree(tree_no)]
-    return {number: TreeEnsemble.from_levels(rows.slots, levels)}
+    loss = LogLoss(*np.maximum(np.bincount(rows.labels, minlength=2), 1), learner.row_share)
+    return {number: _Booster(learner, rows, LocalGradients(rows, loss)).grow()}
 
 
 class _Booster:
-    """Keeps every row's running margin.
-
-    A row's first and second derivative are the real and imaginary part of one number, so one sum adds up both.
-    """
+    """Chooses splits and leaf values from histograms. Of ``rows`` it reads only what the bins stand for."""
 
-    def __init__(self, learner: BoostingLearner, rows: BinnedRows):
-        self.learner, self.rows, self.random = learner, rows, np.random.default_rng(learner.seed)
-        negatives, positives = np.maximum(np.bincount(rows.labels, minlength=2), 1)
-        self.weights = np.where(rows.labels == 1, negatives / positives, 1.0)
-        self.margins = np.zeros(len(rows.labels))
-        self.bins_by_row = np.ascontiguousarray(rows.bins.T, np.intp)
+    def __init__(self, learner: BoostingLearner, rows: BinnedRows, gradients: Gradients):
+        self.learner, self.rows, self.gradients = learner, rows, gradients
+        self.random = np.random.default_rng(learner.seed)
         self.bin_before_slot = rows.first_bin_of_slot[rows.slot_of_bin] - 1
 
-    def add_tree(self, tree_no: int) -> list[Level]:
-        learner, rows = self.learner, self.rows
-        chance = 0.5 + 0.5 * np.tanh(self.margins / 2)
-        slopes = self.weights * (chance - rows.labels) + 1j * (self.weights * chance * (1 - chance))
-        drawn = np.flatnonzero(self.random.random(len(chance)) < learner.row_share)
+    def grow(self) -> TreeEnsemble:
+        levels = [level for tree_no in range(self.learner.n_rounds) for level in self._add_tree(tree_no)]
+        return TreeEnsemble.from_levels(self.rows.slots, levels)
+
+    def _add_tree(self, tree_no: int) -> list[Level]:
+        learner, rows, gradients = self.learner, self.rows, self.gradients
+        gradients.start_tree(self.random.integers(2**64, dtype=np.uint64) | np.uint64(1))
         is_drawn_slot = self.random.permutation(len(rows.slots)) < max(1, int(learner.slot_share * len(rows.slots)))
         usable_bins = 1 + np.flatnonzero(is_drawn_slot[rows.slot_of_bin[1:]])
 
-        # Nodes are numbered level by level, and the open ones are the last ``len(totals)`` of ``n_nodes``.
-        levels, node, n_nodes, totals = [], np.zeros(len(chance), np.intp), 1, slopes[drawn].sum(keepdims=True)
-        histograms = self._histograms(drawn, node[drawn], 1, slopes)
+        levels, histograms = [], gradients.histograms(np.zeros(1, np.intp))
+        # Every row is in one bin per input column.
+        totals = (histograms.sum(axis=1).view(float) / len(rows.bins)).view(complex)
         for depth in range(learner.max_depth):
             last_bin, inside = self._best_splits(histograms, totals, usable_bins)
             if not (is_split := last_bin > 0).any():
                 break
             levels.append(self._level(tree_no, totals, last_bin))
-            node = self._descend(node, n_nodes, last_bin)
+            gradients.descend(last_bin)
             left = np.where(levels[-1].slot < rows.n_numeric, inside, totals - inside)[is_split]
             totals = np.column_stack([left, totals[is_split] - left]).ravel()
             if depth + 1 < learner.max_depth:
-                histograms = self._child_histograms(histograms[is_split], totals, drawn, node[drawn] - n_nodes, slopes)
-            n_nodes += len(totals)
+                histograms = self._child_histograms(histograms[is_split], totals)
         levels.append(self._level(tree_no, totals, np.zeros(len(totals), np.intp)))
-        self.margins += np.concatenate([level.value for level in levels])[node]
+        gradients.finish_tree(np.concatenate([level.value for level in levels]))
         return levels
 
     def _level(self, tree_no: int, totals: np.ndarray, last_bin: np.ndarray) -> Level:
@@ -109,24 +114,11 @@ class _Booster:
         split = last_bin > 0, self.rows.slot_of_bin[last_bin], self.rows.threshold(last_bin, last_bin + 1)
         return Level.of(np.full(len(totals), tree_no), *split, step, totals.imag)
 
-    def _histograms(self, row: np.ndarray, node: np.ndarray, n_nodes: int, slopes: np.ndarray) -> np.ndarray:
-        histograms = np.zeros((n_nodes, len(self.bin_before_slot)), complex)
-        cells = self.bins_by_row.take(row, axis=0)
-        if n_nodes > 1:
-            cells += (node * histograms.shape[1])[:, None]
-        np.add.at(histograms.ravel(), cells.ravel(), np.repeat(slopes[row], cells.shape[1]))
-        return histograms
-
-    def _child_histograms(
-        self, parents: np.ndarray, totals: np.ndarray, row: np.ndarray, child: np.ndarray, slopes: np.ndarray
-    ) -> np.ndarray:
+    def _child_histograms(self, parents: np.ndarray, totals: np.ndarray) -> np.ndarray:
         """Count the rows of each lighter child only. Its sibling has the rest of their parent."""
         lighter = 2 * np.arange(len(parents)) + (totals.imag[1::2] < totals.imag[::2])
-        is_counted = np.zeros(len(totals) + 1, bool)
-        is_counted[1 + lighter] = True
-        counted = np.flatnonzero(is_counted.take(1 + child, mode="clip"))
         histograms = np.repeat(parents, 2, axis=0)
-        histograms[lighter] = own = self._histograms(row[counted], child[counted] // 2, len(parents), slopes)
+        histograms[lighter] = own = self.gradients.histograms(lighter)
         histograms[lighter ^ 1] -= own
         return histograms
 
@@ -143,13 +135,3 @@ class _Booster:
         merits = (merit(inside) + merit(outside)) * is_allowed
         best = np.arange(len(totals)), merits.argmax(axis=1)
         return np.where(merits[best] > merit(totals) + _NEGLIGIBLE, bins[best[1]], 0), inside[best]
-
-    def _descend(self, node: np.ndarray, n_nodes: int, last_bin: np.ndarray) -> np.ndarray:
-        """Move the rows of the nodes that split to their children. All other rows stay where they are."""
-        rows, last_bin = self.rows, np.concatenate([np.zeros(n_nodes - len(last_bin), np.intp), last_bin])
-        slot, is_split = rows.slot_of_bin[last_bin], last_bin > 0
-        left = n_nodes + 2 * (np.cumsum(is_split) - 1)
-        targets = np.where(is_split, [left + (slot < rows.n_numeric), left + (slot >= rows.n_numeric)], range(n_nodes))
-        own_bin = rows.bins.take((rows.column_of_slot[slot] * len(node)).take(node) + np.arange(len(node)))
-        is_inside = (own_bin > self.bin_before_slot[last_bin].take(node)) & (own_bin <= last_bin.take(node))
-        return targets.T.take(2 * node + is_inside)

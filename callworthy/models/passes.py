@@ -28,7 +28,7 @@ MOST_BLOCKS_PER_TASK = 64
 # About the most reports that one task, or the final collect, has to add up for a fit.
 FAN_IN = 32
 
-_REPORTS = "fit_no long, sums binary"
+REPORTS = "fit_no long, sums binary"
 
 
 class Block(NamedTuple):
@@ -100,14 +100,19 @@ def _one_pass(blocks: DataFrame, n_tasks: int, fits: Sequence[Fit]) -> pa.Table:
         for number, fit in enumerate(fits if own else ()):
             yield pa.record_batch({"fit_no": [number], "sums": pack(sum(map(fit.pass_over, own))[None])})
 
-    def add_up(reports: pa.Table) -> pa.Table:
-        return pa.table({"fit_no": reports["fit_no"][:1], "sums": pack(unpack(reports["sums"]).sum(axis=0)[None])})
+    return gather_reports(blocks.mapInArrow(pass_over_blocks, REPORTS), n_tasks)
+
+
+def gather_reports(reports: DataFrame, n_reports: int) -> pa.Table:
+    """Add up the ``n_reports`` packed ``sums`` of each fit in a tree of shuffles, and fetch the few that remain."""
+
+    def add_up(lot: pa.Table) -> pa.Table:
+        return pa.table({"fit_no": lot["fit_no"][:1], "sums": pack(unpack(lot["sums"]).sum(axis=0)[None])})
 
-    reports, n_reports = blocks.mapInArrow(pass_over_blocks, _REPORTS), n_tasks
     while n_reports > FAN_IN:
         n_reports = math.ceil(n_reports / FAN_IN)
         lots = reports.withColumn("lot", F.pmod(F.xxhash64("sums"), F.lit(n_reports))).groupBy("fit_no", "lot")
-        reports = lots.applyInArrow(add_up, _REPORTS)
+        reports = lots.applyInArrow(add_up, REPORTS)
     return reports.toArrow()
 
 

@@ -41,8 +41,8 @@ def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The test rows as 300 gradient-boosted trees with weighted positives score them."""
-    return _test_scores(spark, data_dir, BoostingLearner())
+    """The test rows as 300 gradient-boosted trees score them, fitted on all training rows with weighted positives."""
+    return _test_scores(spark, data_dir, BoostingLearner(max_rows=None))
 
 
 def train_network(spark: SparkSession, data_dir: str) -> DataFrame:

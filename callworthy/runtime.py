@@ -77,6 +77,28 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             files.discard(spark, folder)
 
 
+class Relay:
+    """Storage for a chain of steps that each read only what the one before has stored."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._held: list[str] = []
+
+    @contextmanager
+    def step(self) -> Iterator[None]:
+        """Once the step has succeeded, release the checkpoints and scratch folders that the previous one made."""
+        outer, _scope.made = _scope.made, []
+        try:
+            yield
+        finally:
+            made, _scope.made = _scope.made, outer
+            if outer is not None:
+                outer.extend(made)
+        spent, self._held = self._held, made
+        for folder in spent:
+            files.discard(self._spark, folder)
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply the settings that the session has not chosen itself, and take them back afterwards."""

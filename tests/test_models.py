@@ -1,6 +1,7 @@
 """The learners, at small sizes, on made-up contacts with a planted signal."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from callworthy.campaign import KEY, PROBABILITY
 from callworthy.explain.shapley import shapley_values
 from callworthy.functions.features import slot_sql
 from callworthy.functions.literals import array_of_doubles
-from callworthy.models import growing, passes, tuning
+from callworthy.models import boosting, gradients, growing, passes, tuning
 from callworthy.models.base import OneClassError, TrainingSet
 from callworthy.models.boosting import BoostedModel, BoostingLearner
 from callworthy.models.bundle import describe_model, load_model, save_model
@@ -25,7 +26,7 @@ from callworthy.models.stacking import BASE_PROBABILITIES, StackLearner
 from callworthy.operators.splitting import in_split
 from callworthy.plans.training import TUNING, tune
 from callworthy.queries import inputs
-from callworthy.runtime import checkpoint
+from callworthy.runtime import checkpoint, default_settings, shared_folder
 from tests import brute_force, builders
 from tests.comparison import assert_same_rows
 
@@ -120,6 +121,33 @@ def test_trees_learn_from_a_bounded_sample_and_score_every_row(train, monkeypatc
     assert_same_rows(growing.held_out_probabilities(train, [learner]), in_one_lot)
 
 
+def test_boosting_in_distributed_passes_grows_the_very_same_trees_and_leaves_no_files(spark, train, monkeypatch):
+    learner = replace(BOOSTING, n_rounds=5, max_rows=None)
+    in_one_task = learner.fit(train).trees.to_arrow()
+    monkeypatch.setattr(boosting, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(gradients, "TREES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(passes, "FAN_IN", 4)
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    stored = set(scratch.rglob("*"))
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 70}):
+        assert learner.fit(train).trees.to_arrow().equals(in_one_task)
+    assert set(scratch.rglob("*")) == stored
+
+
+def test_unbounded_boosting_learns_from_the_rows_outside_its_sample_too(rows, monkeypatch):
+    monkeypatch.setattr(boosting, "BROADCAST_ROWS", 100)
+    monkeypatch.setattr(growing, "MAX_ROWS", 100)
+    train = TrainingSet.of(in_split(rows, "train"), n_folds=1)
+    trees = replace(BOOSTING, n_rounds=1, max_depth=5, row_share=1.0, max_rows=None).fit(train).trees
+    negatives, positives = train.counts
+    curvature = F.sum(F.when(F.col("y") == 1, negatives / positives).otherwise(1.0) / 4)
+    reached = dict(trees.with_output(train.rows, "leaf").groupBy("leaf").agg(curvature).collect())
+    assert reached == pytest.approx({leaf: trees.cover[trees.value == leaf].sum() for leaf in reached})
+    assert len(reached) > 8 and trees.cover[0] == pytest.approx(negatives / 2)
+    with pytest.raises(ValueError, match="max_rows"):
+        growing.held_out_probabilities(train, [replace(BOOSTING, max_rows=None)])
+
+
 def test_fits_do_not_depend_on_the_layout_or_on_how_reports_are_added_up(rows, monkeypatch):
     def fit_all(layout):
         train = TrainingSet.of(layout, n_folds=1)
