@@ -4,11 +4,13 @@ A plain window sorts each group in a single task. Here the rows are cut into ran
 instead, so a group that holds a third of the table is spread over a third of the tasks.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from callworthy.functions.matrices import from_matrix, to_matrix
 from callworthy.operators.joins import join_side
 from callworthy.runtime import checkpoint
 
@@ -41,46 +43,40 @@ def running_totals(
     """Add each amount's running sum as ``<name>`` and its sum over the group as ``<name>_total``.
 
     The running sum includes the row itself, so an amount of 1 numbers the rows. ``order`` must tell all
-    rows of a group apart, and amounts must not be null.
-    """
-    sliced = checkpoint(rows.repartitionByRange(*groups, *order).withColumn(SLICE, F.spark_partition_id()))
-    in_slice = Window.partitionBy(SLICE, *groups).orderBy(*order)
-    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sums = {}
-    for name, amount in amounts.items():
-        sums[name] = F.sum(amount).over(so_far)
-        sums[f"{name}_total"] = F.sum(amount).over(whole)
-    within_slices = sliced.withColumns(sums)
-    if sliced.rdd.getNumPartitions() <= 1:
-        return within_slices.drop(SLICE)
-
-    piece = F.struct(SLICE, *groups).alias("_piece")
-    carried = _sums_of_other_slices(sliced, groups, amounts).select(piece, F.struct(*sums).alias("_carried"))
-    return (
-        within_slices.select("*", piece)
-        .join(F.broadcast(carried), "_piece", "left")
-        .withColumns({name: F.col(name) + F.zeroifnull(f"_carried.{name}") for name in sums})
-        .drop(SLICE, "_piece", "_carried")
-    )
-
-
-def _sums_of_other_slices(
-    sliced: DataFrame, groups: Sequence[str], amounts: Mapping[str, Column]
-) -> DataFrame:
-    """What earlier slices, and all other slices, hold of each group that spans several slices.
+    rows of a group apart. Amounts are counts: whole numbers that are neither null nor negative.
 
-    Only a slice's first and last group can continue elsewhere, so this has at most two rows per slice.
+    The rows are shuffled once. Sums run through each sorted slice, and are then shifted to start with the group.
     """
-    pieces = sliced.groupBy(SLICE, *groups).agg(*(F.sum(value).alias(n) for n, value in amounts.items()))
-    by_slice = Window.partitionBy(*groups).orderBy(SLICE)
-    earlier = by_slice.rowsBetween(Window.unboundedPreceding, -1)
+    ordered = rows.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
+    own = F.array(*(amount.cast("long") for amount in amounts.values()))
+    piece = F.struct(F.spark_partition_id().alias(SLICE), *groups)
+    placed = checkpoint(ordered.withColumns({"_sums": _sums_through_partition(own), "_piece": piece}))
+
+    by_slice = Window.partitionBy(*(F.col("_piece")[group] for group in groups)).orderBy(f"_piece.{SLICE}")
     whole = by_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    others = {"_n_slices": F.count("*").over(whole)}
-    for name in amounts:
-        others[name] = F.sum(name).over(earlier)
-        others[f"{name}_total"] = F.sum(name).over(whole) - F.col(name)
-    return pieces.withColumns(others).where(F.col("_n_slices") > 1)
+    figures, shifts, sums = [], [], {}
+    for place, (name, amount) in enumerate(amounts.items()):
+        in_slice, n, before = F.col("_sums")[place], f"n_{place}", f"before_{place}"
+        figures += [F.sum(amount).alias(n), F.min(in_slice - amount).alias(before)]
+        shift = F.sum(n).over(by_slice) - F.col(n) - F.col(before)
+        shifts += [shift.alias(name), F.sum(n).over(whole).alias(f"{name}_total")]
+        sums |= {name: in_slice + F.col("_shifts")[name], f"{name}_total": F.col("_shifts")[f"{name}_total"]}
+    pieces = placed.groupBy("_piece").agg(*figures).select("_piece", F.struct(*shifts).alias("_shifts"))
+    return join_side(placed, pieces, ["_piece"]).withColumns(sums).drop("_sums", "_piece", "_shifts")
+
+
+def _sums_through_partition(counts: Column) -> Column:
+    """Running sums of an array of counts over each partition as it lies. A window would shuffle the rows again."""
+
+    @F.arrow_udf("array<long>")
+    def add_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        carried = 0
+        for batch in batches:
+            sums = carried + to_matrix(batch).cumsum(axis=0)
+            carried = sums[-1]
+            yield from_matrix(sums)
+
+    return add_up.asNondeterministic()(counts)
 
 
 def number_rows(rows: DataFrame, groups: Sequence[str], order: Order, name: str) -> DataFrame:

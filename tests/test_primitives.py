@@ -2,6 +2,7 @@
 
 import random
 from itertools import accumulate
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -14,11 +15,13 @@ from callworthy.operators.keys import InvalidKeyError, assign_key, require_prima
 from callworthy.operators.ordering import number_rows, running_totals, top_per_group
 from callworthy.operators.quantiles import approximate_quantiles, even_quantiles, grouped_quantiles
 from callworthy.runtime import (
+    Relay,
     TooLargeError,
     collect_bounded,
     default_settings,
     local_table,
     scratch_folder,
+    scratch_scope,
     shared_folder,
 )
 from tests.comparison import assert_same_rows, physical_plan
@@ -70,6 +73,33 @@ def test_running_totals_carry_over_between_slices(spark):
         assert {row.sum_total for row in own} == {expected[-1]}
 
 
+@pytest.mark.parametrize("n_rows", [0, 500])
+def test_running_totals_cross_batches_and_slices_without_shuffling_the_rows_again(spark, n_rows):
+    rows = spark.range(n_rows).selectExpr("id", "IF(id % 3 = 0, NULL, id % 40) AS team", "id % 7 AS n")
+    many_slices = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with default_settings(spark, many_slices | {"spark.sql.execution.arrow.maxRecordsPerBatch": 9}):
+        summed = running_totals(rows, ["team"], [F.desc("id")], {"seen": F.col("n")})
+    assert "hashpartitioning" not in physical_plan(summed)
+    sums = ["sum(n) OVER (PARTITION BY team ORDER BY id DESC) AS seen", "sum(n) OVER (PARTITION BY team) AS seen_total"]
+    assert_same_rows(summed, rows.selectExpr("*", *sums))
+
+
+def test_a_relay_releases_a_step_only_once_the_next_has_succeeded(spark):
+    def step() -> Path:
+        with relay.step():
+            return Path(scratch_folder(spark).removeprefix("file:"))
+
+    with scratch_scope(spark):
+        relay = Relay(spark)
+        first = step()
+        with pytest.raises(OSError), relay.step():
+            raise OSError("executor lost")
+        assert first.exists()
+        second = step()
+        assert second.exists() and not first.exists()
+    assert not second.exists()
+
+
 def test_numbering_crosses_slices_without_shuffling_the_rows_again(spark):
     rows = spark.range(500).selectExpr("id", "IF(id % 3 = 0, NULL, id % 40) AS team")
     with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
