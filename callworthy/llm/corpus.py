@@ -13,8 +13,11 @@ TABLE_COLUMNS = {
     "conversations": ("conv_id", "turn", "role", "text"),
 }
 
-# Up to this many ids are sent to the documents; beyond it, the documents are shuffled to the ids.
-BROADCAST_IDS = 1_000_000
+# Up to this many words of 64 ids are sent to the documents; beyond it, the documents are shuffled to the ids.
+BROADCAST_WORDS = 2_000_000
+
+# No integer's word has so high a number.
+_WORD_OF_NULL = 2**57
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,6 +45,16 @@ def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def _filter_by_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    ids = materialise(ids.select("doc_id").distinct())
-    side = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-    return docs.join(side, docs["doc_id"].eqNullSafe(side["doc_id"]), how)
+    """Join to the ids as an exact bitmap, of which only the words with a bit set are stored."""
+    word, bit = _place_in_bitmap(F.col("doc_id"))
+    bitmap = materialise(ids.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
+    side = F.broadcast(bitmap) if bitmap.count() <= BROADCAST_WORDS else bitmap
+    word, bit = _place_in_bitmap(docs["doc_id"])
+    return docs.join(side, (word == side["word"]) & (bit.bitwiseAND(side["bits"]) != 0), how)
+
+
+def _place_in_bitmap(doc_id: Column) -> tuple[Column, Column]:
+    """The number of an integer id's 64-bit word, and its bit there."""
+    doc_id = doc_id.cast("long")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.zeroifnull(doc_id.bitwiseAND(63)).cast("int"))
+    return F.coalesce(F.shiftright(doc_id, 6), F.lit(_WORD_OF_NULL)), bit

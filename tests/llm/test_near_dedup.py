@@ -84,7 +84,7 @@ def test_large_groups_and_shared_boilerplate_cost_no_square(spark, monkeypatch):
         return confirm(pairs, *others)
 
     monkeypatch.setattr(near_dedup, "_confirm", counting)
-    monkeypatch.setattr(corpus, "BROADCAST_IDS", 0)
+    monkeypatch.setattr(corpus, "BROADCAST_WORDS", 0)
     rows = [(no, prose(1, 100)) for no in range(500)] + [(no, f"{prose(2, 100)} v{no}") for no in range(500, 1_000)]
     rows += [(no, f"{prose(3, 100)} {prose(no, 20)}") for no in range(1_000, 1_500)]
     draw, words = random.Random(7), prose(4, 150).split()
