@@ -2,7 +2,7 @@
 
 A term is a 64-bit number, such as a word's hash or a few packed bytes. The table of weights grows with the corpus
 and is never held in one place. Its most frequent terms, which would be the hot keys of a join, are broadcast within
-a fixed budget. All the others are joined.
+a fixed budget. All the others are counted within each text and then joined.
 """
 
 from collections.abc import Callable, Iterator, Mapping
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
-from callworthy.functions.matrices import from_matrix, ragged, to_vector
+from callworthy.functions.matrices import from_matrix, ragged, run_starts, to_vector
 from callworthy.llm.batches import Ragged, text_slices
 from callworthy.runtime import materialise
 
@@ -25,6 +25,7 @@ BROADCAST_BYTES = 16 * 2**20
 # A task adds up its counts whenever it has this many, and passes them on if that does not halve them.
 _PENDING_COUNTS = 1_500_000
 _COUNTING_SLICE_BYTES = 2**21
+_COUNTED_TERM = StructType().add("term", LongType()).add("copies", LongType())
 
 
 @dataclass(frozen=True)
@@ -76,20 +77,20 @@ def sum_weights(docs: DataFrame, models: Mapping[str, TermWeights]) -> DataFrame
                 index, weights = frequent.value
                 terms = terms_of(part["text"])
                 place = index.get_indexer(terms.values.view(np.int64))
-                sums, rare = np.stack([terms.sums(row.take(place)) for row in weights], 1), terms.where(place < 0)
+                sums = np.stack([terms.sums(row.take(place)) for row in weights], 1)
                 result = result.append_column(name, from_matrix(sums))
-                result = result.append_column(f"_rare_{name}", ragged(rare.lengths, rare.values.view(np.int64)))
+                result = result.append_column(f"_rare_{name}", _counted(terms.where(place < 0)))
             yield result
 
     numbered = docs.withColumn("_row", F.monotonically_increasing_id())
     schema = StructType(list(numbered.drop("text").schema))
     for name in models:
-        schema.add(name, ArrayType(DoubleType())).add(f"_rare_{name}", ArrayType(LongType()))
+        schema.add(name, ArrayType(DoubleType())).add(f"_rare_{name}", ArrayType(_COUNTED_TERM))
     scored = partial = materialise(numbered.mapInArrow(sum_frequent, schema))
 
     for name, model in models.items():
-        sums = F.array(*(F.sum(F.col("weights")[place]) for place in range(model.width)))
-        rare = partial.select("_row", F.explode(f"_rare_{name}").alias("term")).join(model.table, "term")
+        sums = F.array(*(F.sum(F.col("copies") * F.col("weights")[place]) for place in range(model.width)))
+        rare = partial.select("_row", F.inline(f"_rare_{name}")).join(model.table, "term")
         scored = (
             scored.join(rare.groupBy("_row").agg(sums.alias("_rest")), "_row", "left")
             .withColumn(name, F.coalesce(F.zip_with(name, "_rest", lambda some, rest: some + rest), name))
@@ -98,6 +99,14 @@ def sum_weights(docs: DataFrame, models: Mapping[str, TermWeights]) -> DataFrame
     return scored.drop("_row")
 
 
+def _counted(terms: Ragged) -> pa.ListArray:
+    """Per text, each distinct ``term`` with its number of ``copies``."""
+    values = terms.values[np.lexsort((terms.values, terms.owners))].view(np.int64)
+    cuts = np.union1d(run_starts(values), terms.offsets)
+    counted = pa.StructArray.from_arrays([values[cuts[:-1]], np.diff(cuts)], _COUNTED_TERM.names)
+    return ragged(np.diff(np.searchsorted(cuts, terms.offsets)), counted)
+
+
 def _most_frequent(model: TermWeights) -> tuple[pd.Index, np.ndarray]:
     """The terms that fit the broadcast budget, and their weights by column, followed by a column of zeros."""
     magnitude = F.floor(4 * F.log2("occurrences"))
