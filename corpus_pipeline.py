@@ -19,7 +19,7 @@ from callworthy.llm.near_dedup import drop_near_duplicates
 from callworthy.llm.packing import pack_documents
 from callworthy.llm.quality_classifier import classify_quality
 from callworthy.llm.queries import benchmark_items, tokenizer_file
-from callworthy.runtime import materialise
+from callworthy.runtime import Relay, materialise
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,8 +59,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to shared storage and read back."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    """Apply the stages to ``documents``. Each result is written as Parquet to shared storage and read back.
+
+    A stage's result is released once the next one is written, so at most two copies of the corpus exist at a time.
+    """
+    docs, relay = read_corpus_table(spark, sf_dir, "documents"), Relay(spark)
     for _, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir))
+        with relay.step():
+            docs = materialise(stage(spark, docs, sf_dir))
     return docs
