@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from callworthy.functions.matrices import to_vector
 from callworthy.llm.grouping import splittable_equality
-from callworthy.runtime import materialise
+from callworthy.runtime import Relay, materialise
 
 # The most links that a task contracts at a time.
 LINKS_IN_MEMORY = 1_000_000
@@ -20,13 +20,15 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Roots get no row of their own. Links always point to the smaller id. Each step gathers the links that leave a node,
     contracts all that a task sees into stars, and lets every link jump to its target's target. The links that enter
-    a node are never gathered, so a huge component stays spread out.
+    a node are never gathered, so a huge component stays spread out. Only the latest step's links are kept.
     """
     one, other = links.columns
     links = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
+    relay = Relay(links.sparkSession)
     while True:
         gathered = links.select(*(F.col(end).cast("long") for end in links.columns)).repartition("node")
-        links = materialise(gathered.sortWithinPartitions("node").mapInArrow(_contract, "node long, root long"))
+        with relay.step():
+            links = materialise(gathered.sortWithinPartitions("node").mapInArrow(_contract, "node long, root long"))
         ends = links.unionByName(links.select(F.col("root").alias("node")), allowMissingColumns=True)
         # In a forest of stars, a node that a link leaves is on no other link.
         unsettled = (
