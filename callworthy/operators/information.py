@@ -9,6 +9,7 @@ Ties are broken by noise that is smaller than any real difference. It is carried
 the value: NumPy orders complex numbers by real part first, and nothing is lost to rounding.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -24,9 +25,11 @@ from callworthy.functions.measures import digamma
 from callworthy.runtime import checkpoint, collect_bounded, local_table
 
 N_NEIGHBOURS = 3
-VALUES_PER_SLICE = 10_000_000
+# A task holds its whole slice, so a larger table gets more slices and never larger ones.
+VALUES_PER_SLICE = 1_000_000
 
 _SETTLED = -1
+_INTERVALS_AT_ONCE = 2**14
 
 
 def neighbour_mutual_information(
@@ -43,7 +46,7 @@ def neighbour_mutual_information(
         *(f"array(count_if(y = 0 AND {name} IS NOT NULL), count_if(y = 1 AND {name} IS NOT NULL))" for name in features)
     ).first()
     estimable = [number for number, sizes in enumerate(class_sizes) if min(sizes) > k]
-    n_slices = max(spark.sparkContext.defaultParallelism, sum(map(sum, class_sizes)) // values_per_slice)
+    n_slices = max(spark.sparkContext.defaultParallelism, math.ceil(sum(map(sum, class_sizes)) / values_per_slice))
 
     cells = F.posexplode(F.array(*(F.col(name).cast("double") for name in features))).alias("feature_no", "value")
     sliced = checkpoint(
@@ -87,8 +90,8 @@ def _closer_counts(sliced: DataFrame, k: int, n_runs: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for feature_no, points, labels in _sorted_runs(batches):
-            settled = np.hstack([_intervals(points[labels == y], k)[:, k:-k] for y in (0, 1)])
-            closer, n = np.unique(_count_inside(points, settled), return_counts=True)
+            settled = [counts for y in (0, 1) for counts in _settled_counts(points, points[labels == y], k)]
+            closer, n = np.unique(np.concatenate(settled), return_counts=True)
             yield _batch(feature_no=feature_no, row_no=_SETTLED, closer=closer, n=n)
             parts = _count_inside(points, unsettled[feature_no])
             yield _batch(feature_no=feature_no, row_no=np.flatnonzero(parts), closer=parts[parts > 0], n=1)
@@ -115,6 +118,12 @@ def _sorted_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.nd
             yield int(feature_no), points[run], labels[run]
 
 
+def _settled_counts(points: np.ndarray, classmates: np.ndarray, k: int) -> Iterator[np.ndarray]:
+    """Stretch by stretch, how many points lie inside the interval of each classmate with ``k`` more on either side."""
+    for start in range(0, len(classmates) + 1, _INTERVALS_AT_ONCE):
+        yield _count_inside(points, _intervals(classmates[start : start + _INTERVALS_AT_ONCE + 2 * k], k)[:, k:-k])
+
+
 def _unsettled_intervals(ends: pd.DataFrame, k: int) -> dict[int, np.ndarray]:
     """Per feature, the intervals of the rows at slice ends. All their nearest classmates are in ``ends``."""
     intervals: dict[int, list[np.ndarray]] = {}
