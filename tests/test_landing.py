@@ -138,3 +138,18 @@ def test_a_call_history_without_ids_is_keyed_by_content(spark, tmp_path):
     path.write_text(export_text([contact(0)], ["age", "job"]))
     with pytest.raises(MissingColumnsError, match="marital, education, default"):
         read_call_history(spark, str(path))
+
+
+def test_a_delivery_lands_as_one_plain_file_and_landing_it_again_replaces_it(spark, tmp_path):
+    folder = tmp_path / "drop box 100%"
+    for text in ("first", "会社員;b\r\n1;2"):
+        land_files(table(spark, "landing_files", [delivery(7, text)]), str(folder))
+    (landed,) = folder.iterdir()
+    assert landed.name.endswith("_7.csv") and landed.read_bytes() == f"{text}\n".encode()
+
+
+def test_a_folder_that_was_filled_through_hadoop_keeps_one_file_per_delivery(spark, warehouse, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.drop.link./data", tmp_path.as_uri())
+    for key, root in enumerate(["viewfs://drop/data", tmp_path]):
+        land_files(table(spark, "landing_files", [delivery(7, export_text([contact(key)]))]), f"{root}/landing")
+    assert [row.contact_id for row in layers.build_bronze(warehouse, f"{tmp_path}/landing").collect()] == [1]
