@@ -7,7 +7,7 @@ from callworthy.plans import layers
 from callworthy.queries import sql
 from callworthy.queries.preparation import quarantined_lines
 from callworthy.sources.flat_file import read_call_history
-from callworthy.sources.landing import check_headers, land_files
+from callworthy.sources.landing import check_headers, land_files, parse_exports, read_lines
 from callworthy.sources.tables import MissingColumnsError
 from callworthy.sources.warehouse import Warehouse
 from tests.builders import contact, delivery, export_text, table
@@ -153,3 +153,18 @@ def test_a_folder_that_was_filled_through_hadoop_keeps_one_file_per_delivery(spa
     for key, root in enumerate(["viewfs://drop/data", tmp_path]):
         land_files(table(spark, "landing_files", [delivery(7, export_text([contact(key)]))]), f"{root}/landing")
     assert [row.contact_id for row in layers.build_bronze(warehouse, f"{tmp_path}/landing").collect()] == [1]
+
+
+def test_many_small_files_are_read_by_few_tasks(spark, tmp_path):
+    context = spark.sparkContext
+    for key in range(n_files := 100 * max(8, context.defaultParallelism)):
+        (tmp_path / f"{key}.csv").write_text(export_text([contact(key)]))
+    context.addJobTag("small files")
+    try:
+        assert parse_exports(read_lines(spark, str(tmp_path))).contacts.count() == n_files
+    finally:
+        context.removeJobTag("small files")
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, context._jsc.sc().statusTracker().getJobIdsForTag("small files"))
+    stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    assert max(stage.numTasks for stage in stages) <= n_files / 50
