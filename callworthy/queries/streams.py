@@ -6,7 +6,7 @@ from callworthy.campaign import CONTACT_TYPES
 from callworthy.models.stored import Champion, stored_lookups
 from callworthy.queries.inputs import landing_folder
 from callworthy.sources.landing import stream_lines
-from callworthy.sources.tables import few_listing_tasks, read_table, stream_table
+from callworthy.sources.tables import few_listing_tasks, many_files_per_task, read_table, stream_table
 from callworthy.sources.warehouse import Warehouse
 from callworthy.streaming import contacts, monitoring, requests
 
@@ -39,7 +39,7 @@ def stream_bronze_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw contacts after all landed files have added new ones and corrected old ones."""
     warehouse = Warehouse.temporary(spark)
     lines = stream_lines(spark, landing_folder(warehouse, data_dir))
-    with few_listing_tasks(spark):
+    with few_listing_tasks(spark), many_files_per_task(spark):
         contacts.upsert_contacts(warehouse, lines, read_table(spark, data_dir, "contacts")).awaitTermination()
     return contacts.current_contacts(warehouse).read().select(*CONTACT_TYPES, "file_id")
 
