@@ -4,8 +4,11 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from callworthy.models.base import TrainingSet
 from callworthy.operators import joins
+from callworthy.queries import inputs
 from callworthy.sources.warehouse import Warehouse
+from tests import builders
 
 
 @pytest.fixture(scope="session")
@@ -31,6 +34,13 @@ def data_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def small_training_set(spark, tmp_path_factory) -> TrainingSet:
+    """A few hundred made-up contacts in five folds."""
+    folder = builders.add_rows(tmp_path_factory.mktemp("contacts"), contacts=builders.random_contacts(450))
+    return TrainingSet.of(inputs.encoded_features(spark, folder))
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
